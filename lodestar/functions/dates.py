@@ -1,9 +1,9 @@
 """Column expressions for date text, date keys and ages.
 
 Delivered dates come in several layouts.  A layout such as ``d/M/yyyy H:mm``
-is compiled into an anchored regular expression (day, month and hour take one
-or two digits, the year four, minutes two) and the captured parts are
-re-assembled into ISO text that ``try_to_date`` validates strictly, so an
+accepts a fixed set of text shapes (day, month and hour take one or two
+digits, the year four, minutes two); the numbers of a matching text are
+re-assembled into ISO order and validated strictly by ``try_to_date``, so an
 impossible day such as 31/2/2025 becomes NULL instead of rolling over.
 """
 
@@ -16,61 +16,77 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Layout tokens: (role, allowed digit counts).
 _TOKENS = {
-    "yyyy": ("year", r"(\d{4})"),
-    "d": ("day", r"(\d{1,2})"),
-    "dd": ("day", r"(\d{2})"),
-    "M": ("month", r"(\d{1,2})"),
-    "MM": ("month", r"(\d{2})"),
-    "H": ("hour", r"(\d{1,2})"),
-    "HH": ("hour", r"(\d{2})"),
-    "mm": ("minute", r"(\d{2})"),
+    "yyyy": ("year", (4,)),
+    "dd": ("day", (2,)),
+    "d": ("day", (1, 2)),
+    "MM": ("month", (2,)),
+    "M": ("month", (1, 2)),
+    "HH": ("hour", (2,)),
+    "H": ("hour", (1, 2)),
+    "mm": ("minute", (2,)),
 }
 
 
-def compile_layout(layout: str) -> tuple[str, list[str]]:
-    """Turn a layout like ``d/M/yyyy H:mm`` into (regex, roles of the groups)."""
-    regex, roles = "^", []
+def compile_layout(layout: str) -> tuple[list[str], list[str]]:
+    """A layout like ``d/M/yyyy H:mm`` as (every text shape it accepts, with
+    each digit written as 9; the roles of its numbers in order)."""
+    shapes, roles = [""], []
     for tok in re.findall(r"yyyy|dd|d|MM|M|HH|H|mm|.", layout):
         if tok in _TOKENS:
-            role, pat = _TOKENS[tok]
+            role, widths = _TOKENS[tok]
             roles.append(role)
-            regex += pat
-        elif tok == " ":
-            regex += " "
+            shapes = [s + "9" * w for s in shapes for w in widths]
         else:
-            regex += re.escape(tok)
-    return regex + r"\z", roles
+            shapes = [s + tok for s in shapes]
+    return shapes, roles
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _shape(text: Column) -> Column:
+    return F.regexp_replace(text, "[0-9]", "9")
+
+
 def layout_matches(c: Column | str, layout: str) -> Column:
     """True when the trimmed text has the shape of ``layout``."""
-    regex, _ = compile_layout(layout)
-    return F.trim(_col(c)).rlike(regex)
+    shapes, _ = compile_layout(layout)
+    return _shape(F.trim(_col(c))).isin(shapes)
 
 
-def parse_layout(c: Column | str, layout: str) -> Column:
-    """Date of the trimmed text read with ``layout``; NULL on any other shape
-    or an impossible date or time of day.  The time of day is dropped."""
-    regex, roles = compile_layout(layout)
-    text = F.trim(_col(c))
-    part = {role: F.regexp_extract(text, regex, i + 1) for i, role in enumerate(roles)}
-    iso = F.concat_ws("-", part["year"], F.lpad(part["month"], 2, "0"), F.lpad(part["day"], 2, "0"))
-    valid = text.rlike(regex)
+def _read(text: Column, shape: Column, layout: str) -> Column:
+    shapes, roles = compile_layout(layout)
+    nums = F.split(text, "[^0-9]+")
+    part = {role: F.get(nums, i) for i, role in enumerate(roles)}
+    valid = shape.isin(shapes)
     if "hour" in part:
         valid = valid & (part["hour"].cast("int") <= 23)
     if "minute" in part:
         valid = valid & (part["minute"].cast("int") <= 59)
-    return F.when(valid, F.try_to_date(iso, "yyyy-MM-dd"))
+    iso = F.concat_ws("-", part["year"], part["month"], part["day"])
+    return F.when(valid, F.try_to_date(iso, "yyyy-M-d"))
+
+
+def parse_layout(c: Column | str, layout: str) -> Column:
+    """Date of the trimmed text read with ``layout``; NULL on any other shape
+    or an impossible date or time of day.  The time of day is dropped."""
+    text = F.trim(_col(c))
+    return _read(text, _shape(text), layout)
 
 
 def parse_date_text(c: Column | str, layouts: Sequence[str]) -> Column:
-    """The first layout that reads the text wins; NULL when none does."""
-    return F.coalesce(*[parse_layout(c, lay) for lay in layouts])
+    """The first layout that reads the text wins; NULL when none does.
+
+    The text's shape (digits replaced by 9) selects the candidate layouts
+    and one split yields its numbers, so each value costs two regular
+    expression passes whatever the number of layouts; only a value of the
+    right shape is handed to the strict date check."""
+    text = F.trim(_col(c))
+    shape = _shape(text)
+    return F.coalesce(*[_read(text, shape, lay) for lay in layouts])
 
 
 def date_key(d: Column | str) -> Column:

@@ -24,7 +24,7 @@ from lodestar.plans import quality as Q
 from lodestar.plans import silver as S
 from lodestar.plans import written as W
 from lodestar.plans.warehouse import build_warehouse as _build_warehouse
-from lodestar.session import fresh_subdir
+from lodestar.session import fresh_subdir, materialize
 from lodestar.sources import feed
 from lodestar.sources.raw import CAMPAIGNS, FEED, HOLDINGS, INTERACTIONS, describe_columns, preview, read_raw_tables, read_table, row_count_audit
 
@@ -36,18 +36,79 @@ def raw_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     return read_raw_tables(spark, base)
 
 
+class _Silver:
+    """The silver tables of one job, each built on first use and stored once
+    in the shared checkpoint folder, so every later branch of the job's plan
+    (gold tables, scalar subqueries, joins) reads stored rows instead of
+    re-running the cleaning chain."""
+
+    def __init__(self, spark: SparkSession, base: str, rules: CleaningRules = CORRECTED):
+        self.spark, self.base, self.rules, self._done = spark, base, rules, {}
+
+    def _get(self, name: str, build, table: str) -> DataFrame:
+        if name not in self._done:
+            self._done[name] = materialize(build(read_table(self.spark, self.base, table), self.rules), f"silver-{table}")
+        return self._done[name]
+
+    @property
+    def holdings(self) -> DataFrame:
+        return self._get("h", S.silver_holdings, HOLDINGS)
+
+    @property
+    def campaigns(self) -> DataFrame:
+        return self._get("c", S.silver_campaigns, CAMPAIGNS)
+
+    @property
+    def interactions(self) -> DataFrame:
+        return self._get("i", S.silver_interactions, INTERACTIONS)
+
+
 def silver_tables(spark: SparkSession, base: str, rules: CleaningRules = CORRECTED) -> dict[str, DataFrame]:
-    raw = read_raw_tables(spark, base)
-    return {
-        "silver_holdings": S.silver_holdings(raw[HOLDINGS], rules),
-        "silver_campaigns": S.silver_campaigns(raw[CAMPAIGNS], rules),
-        "silver_interactions": S.silver_interactions(raw[INTERACTIONS], rules),
-    }
+    s = _Silver(spark, base, rules)
+    return {"silver_holdings": s.holdings, "silver_campaigns": s.campaigns, "silver_interactions": s.interactions}
+
+
+class _Gold:
+    """Gold tables over stored silver, each built on first use, so a report
+    only pays for the silver tables it reads.  The small dimensions that
+    facts and reports look up (calendar, product) are stored too."""
 
+    def __init__(self, spark: SparkSession, base: str, as_of: _dt.date = DEFAULT_AS_OF):
+        self.silver, self.as_of, self._done = _Silver(spark, base), as_of, {}
 
-def gold_tables(spark: SparkSession, base: str, as_of: _dt.date = DEFAULT_AS_OF) -> G.Gold:
-    s = silver_tables(spark, base)
-    return G.build_gold(s["silver_holdings"], s["silver_campaigns"], s["silver_interactions"], as_of)
+    def _get(self, name: str, build):
+        if name not in self._done:
+            self._done[name] = build()
+        return self._done[name]
+
+    @property
+    def dim_calendar(self) -> DataFrame:
+        return self._get("cal", lambda: materialize(G.dim_calendar(self.silver.holdings, self.as_of), "dim-calendar"))
+
+    @property
+    def dim_product(self) -> DataFrame:
+        return self._get("prod", lambda: materialize(G.dim_product(self.silver.holdings), "dim-product"))
+
+    @property
+    def dim_campaign(self) -> DataFrame:
+        return self._get("camp", lambda: G.dim_campaign(self.silver.campaigns))
+
+    @property
+    def dim_customer(self) -> DataFrame:
+        return self._get("cust", lambda: G.dim_customer(self.silver.holdings))
+
+    @property
+    def fact_campaign_interaction(self) -> DataFrame:
+        return self._get("fci", lambda: G.fact_campaign_interaction(self.silver.interactions, self.dim_calendar))
+
+    @property
+    def fact_product_acquisition(self) -> DataFrame:
+        return self._get("fpa", lambda: G.fact_product_acquisition(self.silver.holdings, self.dim_calendar))
+
+
+def gold_tables(spark: SparkSession, base: str, as_of: _dt.date = DEFAULT_AS_OF) -> _Gold:
+    """The gold tables of the raw tables under ``base``, built on demand."""
+    return _Gold(spark, base, as_of)
 
 
 # --------------------------------------------------------------------------- bronze
@@ -178,14 +239,11 @@ def dim_customer(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fact_campaign_interaction(spark: SparkSession, base: str) -> DataFrame:
-    s = silver_tables(spark, base)
-    cal = G.dim_calendar(s["silver_holdings"], DEFAULT_AS_OF)
-    return G.fact_campaign_interaction(s["silver_interactions"], cal)
+    return gold_tables(spark, base).fact_campaign_interaction
 
 
 def fact_product_acquisition(spark: SparkSession, base: str) -> DataFrame:
-    h = S.silver_holdings(read_table(spark, base, HOLDINGS))
-    return G.fact_product_acquisition(h, G.dim_calendar(h, DEFAULT_AS_OF))
+    return gold_tables(spark, base).fact_product_acquisition
 
 
 def build_warehouse(spark: SparkSession, base: str, out: str | None = None, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -292,10 +350,8 @@ def top_cities_per_product(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_campaigns_per_city(spark: SparkSession, base: str) -> DataFrame:
-    s = silver_tables(spark, base)
-    dim = G.dim_customer(s["silver_holdings"])
-    gold = G.Gold(None, None, None, dim, None, None)
-    return K.top_campaigns_per_city(s["silver_interactions"], gold)
+    gold = gold_tables(spark, base)
+    return K.top_campaigns_per_city(gold.silver.interactions, gold)
 
 
 # --------------------------------------------------------------------------- marketing analytics
@@ -306,7 +362,7 @@ def _interactions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _holdings(spark: SparkSession, base: str) -> DataFrame:
-    return S.silver_holdings(read_table(spark, base, HOLDINGS))
+    return _Silver(spark, base).holdings
 
 
 def campaign_scorecard(spark: SparkSession, base: str) -> DataFrame:
@@ -330,7 +386,8 @@ def campaign_audience_overlap(spark: SparkSession, base: str) -> DataFrame:
 
 
 def click_to_acquisition_attribution(spark: SparkSession, base: str) -> DataFrame:
-    return A.click_to_acquisition_attribution(_holdings(spark, base), _interactions(spark, base))
+    s = _Silver(spark, base)
+    return A.click_to_acquisition_attribution(s.holdings, s.interactions)
 
 
 def campaign_daily_contacts_rolling(spark: SparkSession, base: str) -> DataFrame:
@@ -342,7 +399,8 @@ def promotion_mix_by_campaign(spark: SparkSession, base: str) -> DataFrame:
 
 
 def customer_360(spark: SparkSession, base: str) -> DataFrame:
-    return A.customer_360(_holdings(spark, base), _interactions(spark, base))
+    s = _Silver(spark, base)
+    return A.customer_360(s.holdings, s.interactions)
 
 
 def product_holding_matrix(spark: SparkSession, base: str) -> DataFrame:
@@ -366,8 +424,8 @@ def tenure_cohorts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def unknown_references(spark: SparkSession, base: str) -> DataFrame:
-    s = silver_tables(spark, base)
-    return A.unknown_references(s["silver_interactions"], s["silver_campaigns"], s["silver_holdings"])
+    s = _Silver(spark, base)
+    return A.unknown_references(s.interactions, s.campaigns, s.holdings)
 
 
 def stratified_contact_sample(spark: SparkSession, base: str) -> DataFrame:

@@ -57,3 +57,13 @@ def fresh_subdir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path below the shared folder (not created)."""
     base = shared_dir(spark)
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, name: str = "stage"):
+    """Write ``df`` once as Parquet below the shared checkpoint folder and
+    return a frame reading it back: later branches, subqueries and retries
+    start from the stored columnar rows (with pruning and pushdown) instead
+    of recomputing the whole lineage."""
+    path = fresh_subdir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -11,6 +11,7 @@ session's shared checkpoint folder and return what they stored.
 from __future__ import annotations
 
 import datetime as _dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ from lodestar.plans import written as W
 from lodestar.plans.warehouse import build_warehouse as _build_warehouse
 from lodestar.session import fresh_subdir, materialize
 from lodestar.sources import feed
+from lodestar.streaming import contacts as SC
+from lodestar.streaming import feed as SF
 from lodestar.sources.raw import CAMPAIGNS, FEED, HOLDINGS, INTERACTIONS, describe_columns, preview, read_raw_tables, read_table, row_count_audit
 
 
@@ -457,3 +460,45 @@ def approx_heavy_customers(spark: SparkSession, base: str, share: float = 0.001)
     counts = keyed.groupBy("customer_id").agg(F.count(F.lit(1)).alias("est_rows"))
     n = counts.agg(F.sum("est_rows")).scalar()
     return counts.filter(F.col("est_rows") >= n * F.lit(share))
+
+
+# --------------------------------------------------------------------------- streaming and incremental loads
+
+
+def _table_path(base: str, name: str) -> str:
+    return os.path.join(base, f"{name}.parquet")
+
+
+def stream_dedupe_interactions(spark: SparkSession, base: str) -> DataFrame:
+    """Arriving contact lines, each emitted once (first load); restartable."""
+    return SC.dedupe_contacts(spark, _table_path(base, INTERACTIONS), fresh_subdir(spark, "stream-dedupe"))
+
+
+def stream_daily_sends_by_campaign(spark: SparkSession, base: str) -> DataFrame:
+    """Event-time daily sends per campaign from arriving contact lines."""
+    return SC.daily_sends(spark, _table_path(base, INTERACTIONS), fresh_subdir(spark, "stream-daily-sends"))
+
+
+def stream_interactions_to_silver(spark: SparkSession, base: str) -> DataFrame:
+    """The clean contact table kept current from arriving contact lines."""
+    return SC.contacts_to_silver(spark, _table_path(base, INTERACTIONS), fresh_subdir(spark, "stream-silver"))
+
+
+def stream_click_through_by_campaign(spark: SparkSession, base: str) -> DataFrame:
+    """Running contacts, clicks and click-through per campaign."""
+    out = SC.running_click_through(spark, _table_path(base, INTERACTIONS), fresh_subdir(spark, "stream-ctr"))
+    return out.select("campaign_id", "contacts", "clicks", "click_through_ratio")
+
+
+def stream_holdings_feed_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Delivered holdings files decoded into the bronze table as they land."""
+    table, checkpoint = SF.feed_folders(fresh_subdir(spark, "stream-feed"))
+    return SF.ingest_feed(spark, _table_path(base, FEED), table, checkpoint)
+
+
+def land_holdings_feed_incremental(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Restartable loader of delivered holdings files: each run loads only
+    files not yet recorded, so a rerun with nothing new changes nothing."""
+    table, checkpoint = SF.feed_folders(root or fresh_subdir(spark, "feed-loader"))
+    SF.ingest_feed(spark, _table_path(base, FEED), table, checkpoint)
+    return SF.ingest_feed(spark, _table_path(base, FEED), table, checkpoint)

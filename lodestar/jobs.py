@@ -21,6 +21,7 @@ from lodestar.operators.cleanse import dedupe_lines
 from lodestar.plans import analytics as A
 from lodestar.plans import gold as G
 from lodestar.plans import identity, kpis as K
+from lodestar.plans import incremental as INC
 from lodestar.plans import quality as Q
 from lodestar.plans import silver as S
 from lodestar.plans import written as W
@@ -502,3 +503,20 @@ def land_holdings_feed_incremental(spark: SparkSession, base: str, root: str | N
     table, checkpoint = SF.feed_folders(root or fresh_subdir(spark, "feed-loader"))
     SF.ingest_feed(spark, _table_path(base, FEED), table, checkpoint)
     return SF.ingest_feed(spark, _table_path(base, FEED), table, checkpoint)
+
+
+def merge_campaign_versions(spark: SparkSession, base: str, root: str | None = None, days_per_merge: int = 7) -> DataFrame:
+    """Upsert campaign versions into the stored campaign table in daily
+    load batches; returns the table after the last batch."""
+    raw = read_table(spark, base, CAMPAIGNS)
+    merger = INC.CampaignMerge(spark, root or fresh_subdir(spark, "merge-campaigns"), raw.schema)
+    return INC.merge_daily(raw, merger, days_per_merge)
+
+
+def merge_holdings_increment(spark: SparkSession, base: str, root: str | None = None, days_per_merge: int = 31) -> DataFrame:
+    """Merge each day's newly loaded holdings rows into stored silver
+    holdings (only affected customers are rebuilt); returns the table after
+    the last batch."""
+    raw = read_table(spark, base, HOLDINGS)
+    merger = INC.HoldingsMerge(spark, root or fresh_subdir(spark, "merge-holdings"), raw.schema)
+    return INC.merge_daily(raw, merger, days_per_merge)

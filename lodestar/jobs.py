@@ -22,6 +22,7 @@ from lodestar.plans import analytics as A
 from lodestar.plans import gold as G
 from lodestar.plans import identity, kpis as K
 from lodestar.plans import incremental as INC
+from lodestar.plans import models as MD
 from lodestar.plans import quality as Q
 from lodestar.plans import silver as S
 from lodestar.plans import written as W
@@ -520,3 +521,18 @@ def merge_holdings_increment(spark: SparkSession, base: str, root: str | None =
     raw = read_table(spark, base, HOLDINGS)
     merger = INC.HoldingsMerge(spark, root or fresh_subdir(spark, "merge-holdings"), raw.schema)
     return INC.merge_daily(raw, merger, days_per_merge)
+
+
+# --------------------------------------------------------------------------- models
+
+
+def click_propensity_model(spark: SparkSession, base: str) -> DataFrame:
+    """Click probability of every clean contact from a model trained on
+    earlier contacts (held-out AUC included)."""
+    s = _Silver(spark, base)
+    return MD.click_propensity(s.holdings, s.interactions, DEFAULT_AS_OF)
+
+
+def customer_segments(spark: SparkSession, base: str) -> DataFrame:
+    """K-means marketing segments of the holding customers."""
+    return MD.customer_segments(_Silver(spark, base).holdings, 5, DEFAULT_AS_OF)

@@ -49,6 +49,13 @@ def matches_fully(c: Column | str, pattern: str) -> Column:
     return _col(c).rlike(p + r"\z")
 
 
+def upper_text(c: Column | str) -> Column:
+    """Upper case that keeps one letter per letter: the sharp s becomes the
+    capital sharp s (U+1E9E) instead of 'SS', so a name typed in capitals
+    ('AẞYSPE') equals the same name in mixed case ('Aßyspe') upper-cased."""
+    return F.upper(F.replace(_col(c), F.lit("ß"), F.lit("ẞ")))
+
+
 def title_case(c: Column | str) -> Column:
     """Lower-case the text, then upper-case its first character and every
     letter that follows a character that is neither a letter nor a digit
@@ -60,5 +67,5 @@ def title_case(c: Column | str) -> Column:
     """
     lowered = F.lower(_col(c))
     pieces = F.split(lowered, r"(?<=[^\p{L}\p{N}])")
-    capped = F.transform(pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.substring(p, 2, 1 << 30)))
+    capped = F.transform(pieces, lambda p: F.concat(upper_text(F.substring(p, 1, 1)), F.substring(p, 2, 1 << 30)))
     return F.when(lowered.isNotNull(), F.array_join(capped, ""))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodestar.functions.text import upper_text
 from lodestar.operators.graph import connected_components
 
 
@@ -21,7 +22,7 @@ def customer_identity_clusters(typed_lines: DataFrame) -> DataFrame:
     """
     cid = F.col("customer_id")
     nd = F.when(F.col("customer_name").isNotNull() & F.col("date_of_birth").isNotNull(),
-                F.concat(F.lit("N|"), F.upper("customer_name"), F.lit("|"), F.col("date_of_birth").cast("string")))
+                F.concat(F.lit("N|"), upper_text("customer_name"), F.lit("|"), F.col("date_of_birth").cast("string")))
     nodes = typed_lines.select(
         "src_file",
         "src_line",

@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from lodestar.config import CORRECTED, PRODUCT_CATALOGUE, CleaningRules
 from lodestar.operators.cleanse import Order, dedupe_lines, delete_where, keep_first
 from lodestar.operators.impute import fill_from_group, fill_global_mode, recover_key
+from lodestar.functions.text import upper_text
 from lodestar.plans.silver import (
     CAMPAIGN_SILVER_COLUMNS,
     DEMOGRAPHICS,
@@ -93,7 +94,7 @@ class HoldingsMerge:
 
     @staticmethod
     def _match(df: DataFrame) -> DataFrame:
-        return df.withColumns({"_n": F.upper("customer_name"), "_b": F.col("date_of_birth")})
+        return df.withColumns({"_n": upper_text("customer_name"), "_b": F.col("date_of_birth")})
 
     def merge(self, raw_batch: DataFrame, batch: int) -> None:
         new = _admit(self.lines, typed_holdings(dedupe_lines(raw_batch), self.rules), batch)
@@ -111,7 +112,7 @@ class HoldingsMerge:
             .filter(F.col("customer_id").isNotNull())
             .distinct()
         )
-        recovered = recover_key(valid.drop("batch", "_n", "_b"), "customer_id", [F.upper(F.col("customer_name")), F.col("date_of_birth")])
+        recovered = recover_key(valid.drop("batch", "_n", "_b"), "customer_id", [upper_text("customer_name"), F.col("date_of_birth")])
         mine = recovered.join(affected, "customer_id", "left_semi")
         kept = keep_first(mine, ["customer_id", "product_id"], LATEST["holding"])
         filled = fill_from_group(kept, "customer_id", DEMOGRAPHICS).select(*HOLDING_SILVER_COLUMNS).withColumn("_gone", F.lit(False))

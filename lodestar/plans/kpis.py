@@ -195,7 +195,8 @@ def income_by_city(gold: Gold) -> DataFrame:
     """Customers, mean and exact median income per city (NULL city a group)."""
     cust = gold.dim_customer
     base = cust.groupBy("city").agg(
-        F.count(F.lit(1)).alias("customers"), F.avg(F.col("income").cast("double")).alias("mean_income")
+        F.count(F.lit(1)).alias("customers"),
+        (F.sum("income").cast("double") / F.count("income")).alias("mean_income"),
     )
     med = exact_median(cust, "city", "income")
     return join_null_safe(base, med, ["city"], "left").select(

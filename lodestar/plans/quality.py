@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lodestar.config import JUNK_TOKENS, PRODUCT_CATALOGUE
 from lodestar.functions.dates import layout_matches, parse_layout
-from lodestar.functions.text import is_junk
+from lodestar.functions.text import is_junk, upper_text
 from lodestar.plans.silver import DEMOGRAPHICS, HoldingStages, sentinel_amount
 
 DATE_LAYOUTS = ("d/M/yyyy H:mm", "d/M/yyyy", "yyyy-M-d", "yyyy/M/d", "d-M-yyyy")
@@ -243,7 +243,7 @@ def customer_attribute_conflicts(typed: DataFrame, max_samples: int = 5) -> Data
     sample list then keeps the smallest few per group with a group-limited
     window, which trims each group map-side before its shuffle."""
     attrs = {
-        "customer_name": F.upper("customer_name"),
+        "customer_name": upper_text("customer_name"),
         "preferred_channel": F.col("preferred_channel"),
         "city": F.col("city"),
         "gender": F.col("gender"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lodestar.config import BALANCE_SENTINELS, CORRECTED, LIABILITY_SENTINELS, PRODUCT_CATALOGUE, CleaningRules
 from lodestar.functions.dates import parse_date_text
 from lodestar.functions.numbers import parse_amount
-from lodestar.functions.text import is_junk, matches_fully
+from lodestar.functions.text import is_junk, matches_fully, upper_text
 from lodestar.operators.cleanse import Order, dedupe_lines, delete_where, keep_first, map_codes
 from lodestar.operators.impute import fill_from_group, fill_global_mode, fill_group_mode, recover_key
 
@@ -101,7 +101,7 @@ def holdings_stages(raw: DataFrame, rules: CleaningRules = CORRECTED) -> Holding
     typed = typed_holdings(lines, rules)
     valid = typed.filter(F.col("product_id").isin(list(PRODUCT_CATALOGUE)))
     recovered = recover_key(
-        valid, "customer_id", [F.upper(F.col("customer_name")), F.col("date_of_birth")], flag="_recovered"
+        valid, "customer_id", [upper_text("customer_name"), F.col("date_of_birth")], flag="_recovered"
     )
     keyed = recovered.filter(F.col("customer_id").isNotNull())
     order = [

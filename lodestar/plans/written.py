@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lodestar.config import AS_WRITTEN, CORRECTED, PRODUCT_CATALOGUE
 from lodestar.functions.dates import date_key, parse_date_text
 from lodestar.functions.numbers import parse_amount
-from lodestar.functions.text import matches_fully, title_case
+from lodestar.functions.text import matches_fully, title_case, upper_text
 from lodestar.operators.cleanse import Order, delete_where, keep_first, map_codes, patch_by_key
 from lodestar.operators.impute import fill_from_group, fill_global_mode, fill_group_mode, recover_key
 from lodestar.plans import gold as G
@@ -68,7 +68,7 @@ def holdings_as_written(raw: DataFrame) -> DataFrame:
     t = delete_where(t, pid.isNull() | F.lower(pid).isin("undefined", "nan", "error") | pid.try_cast("decimal(38,10)").isNotNull())
     t = t.withColumns({"product_type": map_codes(pid, PRODUCT_CATALOGUE, 0), "product_name": map_codes(pid, PRODUCT_CATALOGUE, 1)})
     t = t.withColumn("customer_id", F.when(matches_fully("customer_id", CORRECTED.customer_id_pattern), F.col("customer_id")))
-    t = recover_key(t, "customer_id", [F.upper("customer_name"), F.col("date_of_birth")])
+    t = recover_key(t, "customer_id", [upper_text("customer_name"), F.col("date_of_birth")])
     t = t.filter(F.col("customer_id").isNotNull())
     t = t.withColumns({c: _junk_null(c) for c in ("customer_name", "preferred_channel", "city", "gender", "marital_status")})
     t = fill_from_group(t, "customer_id", ["customer_name", "preferred_channel"])

@@ -313,9 +313,15 @@ def _cooccurrence_batches(batches):
             continue
         names, idx = np.unique(flat.astype(str), return_inverse=True)
         rows = np.repeat(np.arange(len(lists)), lengths)
-        x = np.zeros((len(lists), len(names)), dtype=np.float32)
-        x[rows, idx] = 1.0
-        co = x.T @ x
+        # Indicator blocks of at most ~16M cells keep memory bounded however
+        # many campaigns a batch names; counts are exact in float64.
+        co = np.zeros((len(names), len(names)), dtype=np.float64)
+        step = max(1, (1 << 24) // max(1, len(names)))
+        for lo in range(0, len(lists), step):
+            sel = (rows >= lo) & (rows < lo + step)
+            x = np.zeros((min(step, len(lists) - lo), len(names)), dtype=np.float64)
+            x[rows[sel] - lo, idx[sel]] = 1.0
+            co += x.T @ x
         a, b = np.nonzero(np.triu(co, k=1))
         if a.size:
             yield pd.DataFrame({"campaign_a": names[a], "campaign_b": names[b], "shared": co[a, b].astype(np.int64)})

@@ -54,8 +54,11 @@ def card_acquisitions_ytd(
     ``as_of``.  ``literal`` applies no date filter, as the original tile did."""
     acq = _acquisitions_with_type(gold).filter(F.col("product_type") == product_type)
     if not literal:
-        d = key_to_date("acquisition_date_key")
-        acq = acq.filter((d >= F.lit(_dt.date(as_of.year, 1, 1))) & (d <= F.lit(as_of)))
+        # Keys order like their dates, so the window is an integer range the
+        # Parquet scan of a stored fact can use to skip row groups.
+        first = as_of.year * 10000 + 101
+        last = as_of.year * 10000 + as_of.month * 100 + as_of.day
+        acq = acq.filter(F.col("acquisition_date_key").between(first, last))
     return acq.agg(F.count(F.lit(1)).alias("acquisitions"))
 
 

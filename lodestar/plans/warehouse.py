@@ -24,8 +24,12 @@ DIMENSIONS = ("dim_calendar", "dim_campaign", "dim_product", "dim_customer")
 FACTS = ("fact_campaign_interaction", "fact_product_acquisition")
 
 
-def full_refresh(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return the stored table."""
+def full_refresh(df: DataFrame, path: str, sort_by: str | None = None) -> DataFrame:
+    """Replace the table at ``path`` with ``df`` and return the stored table.
+    ``sort_by`` orders rows inside each file (no shuffle), so Parquet
+    row-group statistics let range filters on that column skip data."""
+    if sort_by:
+        df = df.sortWithinPartitions(sort_by)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -50,8 +54,12 @@ def write_gold(silver: dict[str, DataFrame], out: str, as_of: _dt.date = DEFAULT
     stored["dim_product"] = full_refresh(G.dim_product(h), os.path.join(out, "dim_product"))
     stored["dim_customer"] = full_refresh(G.dim_customer(h), os.path.join(out, "dim_customer"))
     cal = stored["dim_calendar"]
-    stored["fact_campaign_interaction"] = full_refresh(G.fact_campaign_interaction(i, cal), os.path.join(out, "fact_campaign_interaction"))
-    stored["fact_product_acquisition"] = full_refresh(G.fact_product_acquisition(h, cal), os.path.join(out, "fact_product_acquisition"))
+    stored["fact_campaign_interaction"] = full_refresh(
+        G.fact_campaign_interaction(i, cal), os.path.join(out, "fact_campaign_interaction"), sort_by="sent_date_key"
+    )
+    stored["fact_product_acquisition"] = full_refresh(
+        G.fact_product_acquisition(h, cal), os.path.join(out, "fact_product_acquisition"), sort_by="acquisition_date_key"
+    )
     return G.Gold(**stored)
 
 

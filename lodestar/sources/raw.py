@@ -68,6 +68,15 @@ def read_raw_csv(
     )
 
 
+def load_raw(spark: SparkSession, path: str, columns: Sequence[str], target: str) -> DataFrame:
+    """Load delivered CSV files into a stored bronze table, replacing it, and
+    return the stored table.  Bad records never stop the load: short rows
+    are padded, long rows cut, every field kept as text."""
+    df = read_raw_csv(spark, path, columns)
+    df.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 def list_landing_files(spark: SparkSession, path: str) -> DataFrame:
     """Files waiting in a landing folder: path, size and modification time.
     The file contents are never read (the content column is pruned)."""

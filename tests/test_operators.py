@@ -108,3 +108,49 @@ def test_connected_components_matches_union_find(spark):
     v = spark.createDataFrame([(x,) for x in verts], "v string")
     got = {r.v: r.label for r in connected_components(e, v).collect()}
     assert got == want
+
+
+def test_audience_overlap_matches_brute_force(spark):
+    from itertools import combinations
+
+    from lodestar.plans.analytics import campaign_audience_overlap
+
+    random.seed(9)
+    rows = [(f"C{random.randint(0, 40)}", f"K{random.randint(0, 7)}") for _ in range(300)]
+    df = spark.createDataFrame(rows, "customer_id string, campaign_id string")
+    aud = {}
+    for c, k in rows:
+        aud.setdefault(k, set()).add(c)
+    want = {}
+    for a, b in combinations(sorted(aud), 2):
+        s = len(aud[a] & aud[b])
+        if s:
+            want[(a, b)] = (s, s / len(aud[a] | aud[b]))
+    got = {(r.campaign_a, r.campaign_b): (r.shared, r.jaccard) for r in campaign_audience_overlap(df).collect()}
+    assert got.keys() == want.keys()
+    for k, (s, j) in want.items():
+        assert got[k][0] == s and abs(got[k][1] - j) < 1e-12
+
+
+def test_attribution_matches_brute_force(spark):
+    from lodestar.plans.analytics import click_to_acquisition_attribution
+
+    random.seed(4)
+    base = dt.date(2025, 1, 1)
+    holds = [(f"C{c}", f"P00{p}", base + dt.timedelta(days=random.randint(0, 90))) for c in range(12) for p in range(1, 4)]
+    holds.append(("C1", "P009", None))
+    clicks = [(f"C{random.randint(0, 11)}", f"K{random.randint(0, 9)}", random.choice(["yes", "no", None]),
+               base + dt.timedelta(days=random.randint(-20, 90))) for _ in range(120)]
+    h = spark.createDataFrame(holds, "customer_id string, product_id string, acquisition_date date")
+    i = spark.createDataFrame(clicks, "customer_id string, campaign_id string, click_status string, click_date date")
+    got = {(r.customer_id, r.product_id): (r.campaign_id, r.click_date, r.days_to_acquire) for r in click_to_acquisition_attribution(h, i).collect()}
+    want = {}
+    for c, p, d in holds:
+        if d is None:
+            continue
+        cands = [(k, cd) for cc, k, st, cd in clicks if cc == c and st == "yes" and 0 <= (d - cd).days <= 30]
+        if cands:
+            best = max(cd for _, cd in cands)
+            k = min(k for k, cd in cands if cd == best)
+            want[(c, p)] = (k, best, (d - best).days)
+    assert got == want

@@ -536,3 +536,9 @@ def click_propensity_model(spark: SparkSession, base: str) -> DataFrame:
 def customer_segments(spark: SparkSession, base: str) -> DataFrame:
     """K-means marketing segments of the holding customers."""
     return MD.customer_segments(_Silver(spark, base).holdings, 5, DEFAULT_AS_OF)
+
+
+def acquisition_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Contacted, clicking and converting customers per campaign."""
+    s = _Silver(spark, base)
+    return A.acquisition_funnel(s.holdings, s.interactions)

@@ -362,3 +362,38 @@ def stratified_contact_sample(interactions: DataFrame, fraction: float = 0.01, s
     ranked = rank_within_groups(scored, "campaign_id", "_score")
     k = F.greatest(F.lit(1), F.round(F.col("n") * F.lit(fraction))).cast("long")
     return ranked.filter(F.col("rank") <= k).select(*cols)
+
+
+def acquisition_funnel(holdings: DataFrame, interactions: DataFrame, window_days: int = 30) -> DataFrame:
+    """Per campaign: customers contacted, customers who clicked, and clickers
+    who acquired any product from their click date to ``window_days``
+    after it, with the click and conversion rates (percent, one decimal).
+
+    Clicks join holdings on the customer with a date-range condition; a
+    customer has at most one clean contact per campaign and one holding per
+    product, so the join output is bounded by the catalogue size per click.
+    """
+    clicks = interactions.filter(_clicked() & F.col("click_date").isNotNull()).select("customer_id", "campaign_id", "click_date")
+    acq = holdings.filter(F.col("acquisition_date").isNotNull()).select("customer_id", "acquisition_date")
+    gap = F.datediff("acquisition_date", "click_date")
+    converted = (
+        clicks.join(acq, "customer_id")
+        .filter((gap >= 0) & (gap <= window_days))
+        .select("campaign_id", "customer_id")
+        .distinct()
+        .groupBy("campaign_id")
+        .agg(F.count(F.lit(1)).alias("converters"))
+    )
+    base = interactions.groupBy("campaign_id").agg(
+        F.count_distinct("customer_id").alias("contacted"),
+        F.count_distinct(F.when(_clicked(), F.col("customer_id"))).alias("clickers"),
+    )
+    j = base.join(converted, "campaign_id", "left").withColumn("converters", F.coalesce("converters", F.lit(0)).cast("long"))
+    return j.select(
+        "campaign_id",
+        "contacted",
+        "clickers",
+        "converters",
+        percent_1dp("clickers", "contacted").alias("click_rate"),
+        percent_1dp("converters", "clickers").alias("conversion_rate"),
+    )

@@ -154,3 +154,25 @@ def test_attribution_matches_brute_force(spark):
             k = min(k for k, cd in cands if cd == best)
             want[(c, p)] = (k, best, (d - best).days)
     assert got == want
+
+
+def test_acquisition_funnel_matches_brute_force(spark):
+    from lodestar.plans.analytics import acquisition_funnel
+
+    random.seed(12)
+    base = dt.date(2025, 3, 1)
+    holds = [(f"C{random.randint(0, 15)}", base + dt.timedelta(days=random.randint(0, 60))) for _ in range(30)] + [("C99", None)]
+    contacts = {}
+    for _ in range(80):
+        key = (f"C{random.randint(0, 15)}", f"K{random.randint(0, 4)}")
+        contacts[key] = (random.choice(["yes", "no", None]), base + dt.timedelta(days=random.randint(-10, 60)))
+    i = spark.createDataFrame([(c, k, s, d) for (c, k), (s, d) in contacts.items()], "customer_id string, campaign_id string, click_status string, click_date date")
+    h = spark.createDataFrame(holds, "customer_id string, acquisition_date date")
+    got = {r.campaign_id: (r.contacted, r.clickers, r.converters) for r in acquisition_funnel(h, i).collect()}
+    want = {}
+    for k in {k for _, k in contacts}:
+        rows = [(c, s, d) for (c, kk), (s, d) in contacts.items() if kk == k]
+        clickers = {c for c, s, d in rows if s == "yes"}
+        conv = {c for c, s, d in rows if s == "yes" and d is not None and any(hc == c and ad is not None and 0 <= (ad - d).days <= 30 for hc, ad in holds)}
+        want[k] = (len({c for c, _, _ in rows}), len(clickers), len(conv))
+    assert got == want

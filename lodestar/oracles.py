@@ -24,6 +24,16 @@ NAMES = (
     "card_holder_profile",
     "upgraded_customers",
     "campaign_scorecard",
+    "dim_calendar",
+    "fact_product_acquisition",
+    "click_through_by_month",
+    "response_latency_by_campaign",
+    "promotion_mix_by_campaign",
+    "customer_360",
+    "product_pair_holders",
+    "landing_file_inventory",
+    "key_recovery_audit",
+    "tenure_cohorts",
 )
 
 # Title case: lower-case, then upper-case the first character and every

@@ -58,7 +58,7 @@ class CleaningRules:
     """Parameters of the silver layer.
 
     ``corrected`` (the default) follows the documented intent of each step;
-    ``as_written`` reproduces what the original warehouse statements literally
+    ``as_written`` reproduces what the legacy warehouse rules literally
     do, quirks included, for side-by-side comparison.
     """
 
@@ -70,29 +70,22 @@ class CleaningRules:
     gender_keeps_other: bool = True
     customer_id_pattern: str = CUSTOMER_ID_PATTERN
     amount_scale: int = 2
-    # Deduplicate on cleaned keys after key recovery (True) or on raw text
-    # before any cleaning (False).
-    dedupe_on_clean_keys: bool = True
-    # Order "latest" by the parsed date (True) or by the raw text (False).
-    order_by_parsed_date: bool = True
     campaign_patches: dict = field(default_factory=dict)
 
 
 CORRECTED = CleaningRules()
 
-# The original statements: month-first timed dates, text ordering of "latest",
+# The legacy rules: month-first timed dates, text ordering of "latest",
 # raw-key deduplication, no cents, 'other' nulled for every attribute
 # including gender, format-less parsing of campaign and contact dates, and
-# fixed patches for three campaigns.
+# fixed patches for three campaigns.  The customer-ID pattern stays the
+# nine-digit one: the legacy three-digit rule would reject every real ID.
 AS_WRITTEN = replace(
     CORRECTED,
     date_layouts=("yyyy-M-d", "yyyy/M/d", "d/M/yyyy", "d-M-yyyy", "M/d/yyyy H:mm"),
     junk_tokens=("nan", "999999999", "-9999", "???", "undefined", "unknown", "other", "error"),
     gender_keeps_other=False,
-    customer_id_pattern=r"^C[0-9]{3}$",
     amount_scale=0,
-    dedupe_on_clean_keys=False,
-    order_by_parsed_date=False,
     campaign_patches={
         "CC2025": {"launch_date": "2025-01-05"},
         "SAV2025": {"launch_date": "2024-12-25"},

@@ -227,7 +227,7 @@ def dim_calendar(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dim_calendar_as_written(spark: SparkSession, base: str) -> DataFrame:
-    """The calendar with the original weekend flag and swapped names."""
+    """The calendar with the legacy weekend flag and swapped names."""
     return G.dim_calendar(S.silver_holdings(read_table(spark, base, HOLDINGS)), DEFAULT_AS_OF, literal=True)
 
 
@@ -260,13 +260,13 @@ def build_warehouse(spark: SparkSession, base: str, out: str | None = None, as_o
 
 
 def build_warehouse_as_written(spark: SparkSession, base: str, out: str | None = None, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """The whole build with the original statements' literal semantics."""
+    """The whole build with the legacy rules applied literally."""
     out = out or fresh_subdir(spark, "warehouse-as-written")
     return W.build_warehouse_as_written(read_raw_tables(spark, base), out, as_of)
 
 
 def silver_as_written(spark: SparkSession, base: str) -> DataFrame:
-    """The three silver tables as the original statements build them, as one
+    """The three silver tables as the legacy rules build them, as one
     table: a ``table_name`` column and each table's row as JSON text."""
     return W.silver_as_written_union(read_raw_tables(spark, base))
 

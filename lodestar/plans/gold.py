@@ -38,7 +38,7 @@ def dim_calendar(holdings: DataFrame, as_of: _dt.date = DEFAULT_AS_OF, literal:
     ``sequence`` of that single row, guarded so a start after the end gives
     no rows.  The table is bounded by the date range, not by the data.
 
-    ``literal`` reproduces the original statements: only Monday flagged as a
+    ``literal`` reproduces the legacy rules: only Monday flagged as a
     weekend, and month and day names swapped by a positional insert.
     """
     end = _plus_one_year(as_of)

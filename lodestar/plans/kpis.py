@@ -51,7 +51,7 @@ def card_acquisitions_ytd(
     gold: Gold, as_of: _dt.date = DEFAULT_AS_OF, product_type: str = CARD_PRODUCT_TYPE, literal: bool = False
 ) -> DataFrame:
     """Number of card acquisitions from 1 January of ``as_of``'s year through
-    ``as_of``.  ``literal`` applies no date filter, as the original tile did."""
+    ``as_of``.  ``literal`` applies no date filter, as the legacy tile did."""
     acq = _acquisitions_with_type(gold).filter(F.col("product_type") == product_type)
     if not literal:
         # Keys order like their dates, so the window is an integer range the
@@ -73,7 +73,7 @@ def profile(cohort: DataFrame, gold: Gold, as_of: _dt.date = DEFAULT_AS_OF, with
     """Demographic profile of a cohort of customer IDs: age and tenure in
     completed years at ``as_of``, gender, income, marital status (and city).
     Customers missing from the customer dimension get NULLs.  ``literal``
-    computes tenure from the birth date, as the original tiles did."""
+    computes tenure from the birth date, as the legacy tiles did."""
     cols = ["customer_id", "date_of_birth_key", "gender", "income", "join_date_key", "marital_status"]
     if with_city:
         cols.append("city")

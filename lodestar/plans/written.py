@@ -1,7 +1,7 @@
-"""The original warehouse statements' literal behaviour, for parity checks.
+"""The legacy warehouse rules' literal behaviour, for side-by-side checks.
 
 The corrected builders in :mod:`lodestar.plans.silver` follow the intent of
-each cleaning step.  These reproduce what the statements literally do:
+each cleaning step.  These reproduce what those rules literally do:
 deduplication on raw, untrimmed keys ordered by the raw date text (NULL
 first), month-first timed dates, amounts read without cents, 'other' nulled
 for every label including gender, format-less date parsing for campaigns and
@@ -18,7 +18,7 @@ import os
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.config import AS_WRITTEN, CORRECTED, PRODUCT_CATALOGUE
+from lodestar.config import AS_WRITTEN, PRODUCT_CATALOGUE
 from lodestar.functions.dates import date_key, parse_date_text
 from lodestar.functions.numbers import parse_amount
 from lodestar.functions.text import matches_fully, title_case, upper_text
@@ -67,7 +67,7 @@ def holdings_as_written(raw: DataFrame) -> DataFrame:
     pid = F.col("product_id")
     t = delete_where(t, pid.isNull() | F.lower(pid).isin("undefined", "nan", "error") | pid.try_cast("decimal(38,10)").isNotNull())
     t = t.withColumns({"product_type": map_codes(pid, PRODUCT_CATALOGUE, 0), "product_name": map_codes(pid, PRODUCT_CATALOGUE, 1)})
-    t = t.withColumn("customer_id", F.when(matches_fully("customer_id", CORRECTED.customer_id_pattern), F.col("customer_id")))
+    t = t.withColumn("customer_id", F.when(matches_fully("customer_id", RULES.customer_id_pattern), F.col("customer_id")))
     t = recover_key(t, "customer_id", [upper_text("customer_name"), F.col("date_of_birth")])
     t = t.filter(F.col("customer_id").isNotNull())
     t = t.withColumns({c: _junk_null(c) for c in ("customer_name", "preferred_channel", "city", "gender", "marital_status")})

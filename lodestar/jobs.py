@@ -75,8 +75,8 @@ def silver_tables(spark: SparkSession, base: str, rules: CleaningRules = CORRECT
 
 class _Gold:
     """Gold tables over stored silver, each built on first use, so a report
-    only pays for the silver tables it reads.  The small dimensions that
-    facts and reports look up (calendar, product) are stored too."""
+    only pays for the silver tables it reads.  Dimensions are cheap
+    aggregates of stored silver and stay lazy."""
 
     def __init__(self, spark: SparkSession, base: str, as_of: _dt.date = DEFAULT_AS_OF):
         self.silver, self.as_of, self._done = _Silver(spark, base), as_of, {}
@@ -88,11 +88,11 @@ class _Gold:
 
     @property
     def dim_calendar(self) -> DataFrame:
-        return self._get("cal", lambda: materialize(G.dim_calendar(self.silver.holdings, self.as_of), "dim-calendar"))
+        return self._get("cal", lambda: G.dim_calendar(self.silver.holdings, self.as_of))
 
     @property
     def dim_product(self) -> DataFrame:
-        return self._get("prod", lambda: materialize(G.dim_product(self.silver.holdings), "dim-product"))
+        return self._get("prod", lambda: G.dim_product(self.silver.holdings))
 
     @property
     def dim_campaign(self) -> DataFrame:

@@ -1,0 +1,83 @@
+"""Dimensional-modelling operators: keys, spines, star joins, group totals."""
+
+from __future__ import annotations
+
+import datetime as _dt
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from lodestar.functions.dates import date_key
+from lodestar.functions.text import title_case
+
+
+def title_case_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Title-case the listed text columns for presentation."""
+    return df.withColumns({c: title_case(F.trim(F.col(c))) for c in cols})
+
+
+def add_date_keys(df: DataFrame, cols: dict[str, str]) -> DataFrame:
+    """Add ``yyyymmdd`` integer keys: ``{key_column: date_column}``; no
+    calendar lookup, NULL dates give NULL keys."""
+    return df.withColumns({k: date_key(d) for k, d in cols.items()})
+
+
+def date_bounds(df: DataFrame, col: str, as_of: _dt.date, years_after: int = 1) -> DataFrame:
+    """One row: the earliest ``col`` and ``as_of`` plus ``years_after`` years."""
+    return df.agg(F.min(col).alias("start")).withColumn("end", F.add_months(F.lit(as_of), 12 * years_after))
+
+
+def date_spine(bounds: DataFrame, start: str = "start", end: str = "end", name: str = "full_date") -> DataFrame:
+    """One row per day from ``start`` to ``end`` of each bounds row, both
+    included; a start after the end (or a NULL bound) gives no days."""
+    ok = F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end))
+    return bounds.filter(ok).select(F.explode(F.sequence(F.col(start), F.col(end))).alias(name))
+
+
+def lookup_date_keys(df: DataFrame, calendar: DataFrame, roles: dict[str, str], key: str = "date_key", day: str = "full_date") -> DataFrame:
+    """For each ``{key_column: date_column}``, the calendar key of that day,
+    NULL when the date is NULL or outside the calendar.  The calendar has no
+    gaps, so the lookup is a range test against its bounds (two scalar
+    subqueries) rather than a join per role."""
+    lo = calendar.agg(F.min(day)).scalar()
+    hi = calendar.agg(F.max(day)).scalar()
+    return df.withColumns({k: F.when((F.col(d) >= lo) & (F.col(d) <= hi), date_key(d)) for k, d in roles.items()})
+
+
+def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str | Sequence[str]]]) -> DataFrame:
+    """Left-join dimensions onto a fact in order (a later dimension may join
+    on columns an earlier one brought); fact rows without a match stay.
+    Join strategy is left to adaptive execution."""
+    out = fact
+    for dim, on in dims:
+        out = out.join(dim, on, "left")
+    return out
+
+
+def join_case_folded(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """Left join where only the right side's key is upper-cased."""
+    return left.join(right, left[left_key] == F.upper(right[right_key]), "left")
+
+
+def group_total(df: DataFrame, key: str, cols: Sequence[str], scale: int = 2) -> DataFrame:
+    """Put each group's sum of ``cols`` (rounded) on every row of the group;
+    ``<col>_total`` columns.  An aggregate joined back, so a large group is
+    summed map-side instead of in one window task."""
+    sums = df.groupBy(key).agg(*[F.round(F.sum(c), scale).alias(f"{c}_total") for c in cols])
+    return df.join(sums, key, "left")
+
+
+def group_average(df: DataFrame, key: str, cols: Sequence[str], scale: int = 2) -> DataFrame:
+    """Put each group's mean of ``cols`` (NULLs ignored, rounded) on every
+    row of the group; ``<col>_avg`` columns."""
+    avgs = df.groupBy(key).agg(*[F.round(F.avg(c), scale).alias(f"{c}_avg") for c in cols])
+    return df.join(avgs, key, "left")
+
+
+def top_value_per_group(df: DataFrame, key: str, col: str) -> DataFrame:
+    """Per ``key``, the most frequent non-NULL ``col`` (ties to the
+    smallest): counts first, then a ranking window over the counts only."""
+    counts = df.filter(F.col(col).isNotNull()).groupBy(key, col).count()
+    w = Window.partitionBy(key).orderBy(F.desc("count"), F.asc(col))
+    return counts.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")

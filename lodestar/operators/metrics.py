@@ -1,0 +1,49 @@
+"""Counting and ratio operators used by reports."""
+
+from __future__ import annotations
+
+import datetime as _dt
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lodestar.functions.dates import completed_years
+from lodestar.functions.numbers import percent_1dp
+
+
+def count_rows(df: DataFrame, name: str = "rows") -> DataFrame:
+    """Global row count: one row, 0 for an empty input."""
+    return df.agg(F.count(F.lit(1)).alias(name))
+
+
+def count_by(df: DataFrame, keys: Sequence[str], name: str = "rows") -> DataFrame:
+    """Rows per key combination; NULL is a key value."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+
+def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    return df.select(*cols).distinct()
+
+
+def with_completed_years(df: DataFrame, cols: dict[str, str], as_of: _dt.date) -> DataFrame:
+    """Add whole years from each date column to ``as_of``:
+    ``{out_column: date_column}``."""
+    return df.withColumns({o: completed_years(d, as_of) for o, d in cols.items()})
+
+
+def entities_with_all(df: DataFrame, entity: str, item: str, items: Sequence[str]) -> DataFrame:
+    """Entities holding every one of ``items`` (NULL entities never
+    qualify): one grouped aggregate of per-item flags, no self join."""
+    rows = df.filter(F.col(entity).isNotNull() & F.col(item).isin(list(items)))
+    flags = [F.max(F.col(item) == v).alias(f"_has{i}") for i, v in enumerate(items)]
+    has_all = " AND ".join(f"_has{i}" for i in range(len(items)))
+    return rows.groupBy(entity).agg(*flags).filter(has_all).select(entity)
+
+
+def conversion_rate(df: DataFrame, keys: Sequence[str], success, name: str = "rate") -> DataFrame:
+    """Successes as a percentage of all rows per key, rounded half up to one
+    decimal on the exact quotient; rows with a NULL outcome count in the
+    denominator; a key without successes gets 0.0."""
+    agg = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_all"), F.count_if(success).alias("_ok"))
+    return agg.select(*keys, percent_1dp("_ok", "_all").alias(name))

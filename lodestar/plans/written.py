@@ -22,7 +22,7 @@ from lodestar.config import AS_WRITTEN, PRODUCT_CATALOGUE
 from lodestar.functions.dates import date_key, parse_date_text
 from lodestar.functions.numbers import parse_amount
 from lodestar.functions.text import matches_fully, title_case, upper_text
-from lodestar.operators.cleanse import Order, delete_where, keep_first, map_codes, patch_by_key
+from lodestar.operators.cleanse import Order, delete_where, drop_invalid_keys, keep_first, map_codes, patch_by_key
 from lodestar.operators.impute import fill_from_group, fill_global_mode, fill_group_mode, recover_key
 from lodestar.plans import gold as G
 from lodestar.plans.silver import CAMPAIGN_SILVER_COLUMNS, HOLDING_SILVER_COLUMNS, INTERACTION_SILVER_COLUMNS, sentinel_amount
@@ -64,8 +64,8 @@ def holdings_as_written(raw: DataFrame) -> DataFrame:
         parse_date_text("joinDate", lay).alias("join_date"),
         F.lower(F.trim("maritalStatus")).alias("marital_status"),
     )
+    t = drop_invalid_keys(t, "product_id")
     pid = F.col("product_id")
-    t = delete_where(t, pid.isNull() | F.lower(pid).isin("undefined", "nan", "error") | pid.try_cast("decimal(38,10)").isNotNull())
     t = t.withColumns({"product_type": map_codes(pid, PRODUCT_CATALOGUE, 0), "product_name": map_codes(pid, PRODUCT_CATALOGUE, 1)})
     t = t.withColumn("customer_id", F.when(matches_fully("customer_id", RULES.customer_id_pattern), F.col("customer_id")))
     t = recover_key(t, "customer_id", [upper_text("customer_name"), F.col("date_of_birth")])

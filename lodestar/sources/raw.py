@@ -114,3 +114,20 @@ def row_count_audit(tables: dict[str, DataFrame]) -> DataFrame:
 def preview(df: DataFrame, n: int = 5) -> DataFrame:
     """Any ``n`` rows, unchanged."""
     return df.limit(n)
+
+
+def create_table(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Create (or replace) an empty table with a declared schema at ``path``."""
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def append_conformed(df: DataFrame, path: str, schema: T.StructType) -> None:
+    """Append ``df`` to the table at ``path`` after casting each column, by
+    name, to the target type; a value that does not fit fails the write."""
+    df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]).write.mode("append").parquet(path)
+
+
+def inline_lookup(spark: SparkSession, values: Sequence[str], name: str = "value") -> DataFrame:
+    """A small literal table of values (for semi-joins against long lists)."""
+    return spark.createDataFrame([(v,) for v in values], f"{name} string")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,16 +22,16 @@ LANDING = ("src_file", "src_line", "loaded_at")
 def dedupe_lines(df: DataFrame, line: Sequence[str] = ("src_file", "src_line"), loaded: str = "loaded_at") -> DataFrame:
     """One row per delivered file line, the copy with the earliest load time.
 
-    Copies of a line loaded at the same time are identical, so taking the
-    minimum of a struct that starts with the load time keeps one whole copy.
-    This is an aggregate, not a window: the map side already collapses the
-    copies it sees, so a file delivered many times never piles up in one task.
+    A line is never a hot key: its copies are bounded by how often its file
+    was delivered.  So the rows are hash-shuffled by line once, each line's
+    earliest load time is taken with an unordered window, and the identical
+    copies left (same line and load time) collapse in an aggregate that
+    reuses the window's sort order.  No map-side sort of the wide rows is
+    needed, unlike a partial aggregate, which would rarely reduce anything.
     """
-    others = [c for c in df.columns if c not in line and c != loaded]
-    best = F.min(F.struct(F.col(loaded), *[F.col(c) for c in others])).alias("_best")
-    return df.groupBy(*line).agg(best).select(
-        *[F.col(f"_best.{c}").alias(c) if c not in line else F.col(c) for c in df.columns]
-    )
+    w = Window.partitionBy(*line)
+    first = df.withColumn("_first", F.min(loaded).over(w)).filter(F.col(loaded).eqNullSafe(F.col("_first"))).drop("_first")
+    return first.dropDuplicates(list(line)).select(*df.columns)
 
 
 @dataclass(frozen=True)

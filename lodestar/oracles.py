@@ -34,6 +34,11 @@ NAMES = (
     "landing_file_inventory",
     "key_recovery_audit",
     "tenure_cohorts",
+    "holdings_rejects",
+    "interaction_rejects",
+    "raw_column_quality",
+    "late_arrival_report",
+    "duplicate_profile",
 )
 
 # Title case: lower-case, then upper-case the first character and every

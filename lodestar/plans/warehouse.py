@@ -1,6 +1,6 @@
 """Writing the warehouse: raw tables -> silver -> gold, one job per layer.
 
-Each layer is written whole (overwrite) to its own folder and read back, so
+Each layer is written whole, as a new version, to its own folder and read back, so
 the next layer starts from stored files: the lineage is cut at every layer,
 a lost executor only recomputes from the last stored layer, and reruns with
 the same input and run date leave identical tables.
@@ -18,6 +18,7 @@ from lodestar.config import CORRECTED, DEFAULT_AS_OF, CleaningRules
 from lodestar.plans import gold as G
 from lodestar.plans import silver as S
 from lodestar.sources.raw import CAMPAIGNS, HOLDINGS, INTERACTIONS
+from lodestar.versions import read_latest, write_version
 
 SILVER_TABLES = ("silver_holdings", "silver_campaigns", "silver_interactions")
 DIMENSIONS = ("dim_calendar", "dim_campaign", "dim_product", "dim_customer")
@@ -25,13 +26,13 @@ FACTS = ("fact_campaign_interaction", "fact_product_acquisition")
 
 
 def full_refresh(df: DataFrame, path: str, sort_by: str | None = None) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return the stored table.
+    """Replace the table at ``path`` with ``df`` by writing a new version
+    (older versions are kept, never deleted) and return the stored table.
     ``sort_by`` orders rows inside each file (no shuffle), so Parquet
     row-group statistics let range filters on that column skip data."""
     if sort_by:
         df = df.sortWithinPartitions(sort_by)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.parquet(write_version(df, path))
 
 
 def write_silver(raw: dict[str, DataFrame], out: str, rules: CleaningRules = CORRECTED) -> dict[str, DataFrame]:
@@ -65,7 +66,12 @@ def write_gold(silver: dict[str, DataFrame], out: str, as_of: _dt.date = DEFAULT
 
 def read_gold(spark: SparkSession, out: str) -> G.Gold:
     """The stored gold tables of a warehouse folder."""
-    return G.Gold(**{n: spark.read.parquet(os.path.join(out, n)) for n in DIMENSIONS + FACTS})
+    return G.Gold(**{n: read_latest(spark, os.path.join(out, n)) for n in DIMENSIONS + FACTS})
+
+
+def read_silver(spark: SparkSession, out: str) -> dict[str, DataFrame]:
+    """The stored silver tables of a warehouse folder."""
+    return {n: read_latest(spark, os.path.join(out, n)) for n in SILVER_TABLES}
 
 
 def build_warehouse(

@@ -69,12 +69,12 @@ def read_raw_csv(
 
 
 def load_raw(spark: SparkSession, path: str, columns: Sequence[str], target: str) -> DataFrame:
-    """Load delivered CSV files into a stored bronze table, replacing it, and
-    return the stored table.  Bad records never stop the load: short rows
+    """Load delivered CSV files into a stored bronze table (as a new version
+    of it) and return the stored table.  Bad records never stop the load: short rows
     are padded, long rows cut, every field kept as text."""
-    df = read_raw_csv(spark, path, columns)
-    df.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    from lodestar.versions import write_version
+
+    return spark.read.parquet(write_version(read_raw_csv(spark, path, columns), target))
 
 
 def list_landing_files(spark: SparkSession, path: str) -> DataFrame:
@@ -117,8 +117,9 @@ def preview(df: DataFrame, n: int = 5) -> DataFrame:
 
 
 def create_table(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Create (or replace) an empty table with a declared schema at ``path``."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+    """Create an empty table with a declared schema at ``path``; an existing
+    table is an error, never replaced."""
+    spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -11,6 +11,7 @@ from lodestar import jobs
 from lodestar.plans import silver as S
 from lodestar.plans.gold import build_gold
 from lodestar.plans.warehouse import DIMENSIONS, FACTS, SILVER_TABLES
+from lodestar.versions import committed_versions, read_latest
 from tests.compare import spark_rows
 
 
@@ -51,8 +52,9 @@ def test_warehouse_rerun_leaves_identical_tables(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     out = os.path.join(tempfile.mkdtemp(prefix="wh-"), "w")
     first = {r.table_name: r.row_count for r in jobs.build_warehouse(spark, base, out=out).collect()}
-    snap = {n: spark_rows(spark.read.parquet(os.path.join(out, n))) for n in SILVER_TABLES + DIMENSIONS + FACTS}
+    snap = {n: spark_rows(read_latest(spark, os.path.join(out, n))) for n in SILVER_TABLES + DIMENSIONS + FACTS}
     second = {r.table_name: r.row_count for r in jobs.build_warehouse(spark, base, out=out).collect()}
     assert first == second
     for n, rows in snap.items():
-        assert spark_rows(spark.read.parquet(os.path.join(out, n))) == rows, n
+        assert spark_rows(read_latest(spark, os.path.join(out, n))) == rows, n
+        assert len(committed_versions(spark, os.path.join(out, n))) == 2  # the first run is kept, not deleted

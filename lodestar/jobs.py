@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.config import AS_WRITTEN, CORRECTED, DEFAULT_AS_OF, JUNK_TOKENS, CleaningRules
+from lodestar.config import CORRECTED, DEFAULT_AS_OF, JUNK_TOKENS, CleaningRules
 from lodestar.operators.cleanse import dedupe_lines
 from lodestar.plans import analytics as A
 from lodestar.plans import gold as G

@@ -38,6 +38,7 @@ from lodestar.sources.raw import CAMPAIGNS, FEED, HOLDINGS, INTERACTIONS, descri
 
 
 def raw_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    """The three bronze tables under ``base``."""
     return read_raw_tables(spark, base)
 
 
@@ -69,6 +70,7 @@ class _Silver:
 
 
 def silver_tables(spark: SparkSession, base: str, rules: CleaningRules = CORRECTED) -> dict[str, DataFrame]:
+    """The three silver tables of ``base``, each stored once for the job."""
     s = _Silver(spark, base, rules)
     return {"silver_holdings": s.holdings, "silver_campaigns": s.campaigns, "silver_interactions": s.interactions}
 
@@ -165,14 +167,17 @@ def clean_holding_values(spark: SparkSession, base: str) -> DataFrame:
 
 
 def silver_holdings(spark: SparkSession, base: str) -> DataFrame:
+    """Clean holdings: one row per customer and product, keys repaired, demographics imputed, sentinel amounts dropped."""
     return S.silver_holdings(read_table(spark, base, HOLDINGS))
 
 
 def silver_campaigns(spark: SparkSession, base: str) -> DataFrame:
+    """Clean campaigns: the latest version of each campaign, typed and normalised."""
     return S.silver_campaigns(read_table(spark, base, CAMPAIGNS))
 
 
 def silver_interactions(spark: SparkSession, base: str) -> DataFrame:
+    """Clean contacts: the latest send per customer and campaign, promotion type imputed per campaign."""
     return S.silver_interactions(read_table(spark, base, INTERACTIONS))
 
 
@@ -187,35 +192,43 @@ def interaction_rejects(spark: SparkSession, base: str) -> DataFrame:
 
 
 def key_recovery_audit(spark: SparkSession, base: str) -> DataFrame:
+    """How holdings customer IDs fared: valid, recovered from name and birth date, or lost."""
     return Q.key_recovery_audit(S.holdings_stages(read_table(spark, base, HOLDINGS)))
 
 
 def imputation_audit(spark: SparkSession, base: str) -> DataFrame:
+    """How each missing demographic value was filled: from the customer's rows, the global mode, or not at all."""
     return Q.imputation_audit(S.holdings_stages(read_table(spark, base, HOLDINGS)))
 
 
 def raw_column_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Missing, junk, padded and distinct values of every raw text column."""
     return Q.raw_column_quality(read_raw_tables(spark, base))
 
 
 def date_format_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Date layouts found in each raw date column and how many values are not real dates."""
     return Q.date_format_profile(read_raw_tables(spark, base))
 
 
 def duplicate_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Exact repeats, redelivered lines and repeated business keys per raw table."""
     return Q.duplicate_profile(read_raw_tables(spark, base))
 
 
 def late_arrival_report(spark: SparkSession, base: str) -> DataFrame:
+    """Raw rows by how late they were loaded after the business date they carry."""
     raw = read_raw_tables(spark, base)
     return Q.late_arrival_report(raw[HOLDINGS], raw[INTERACTIONS])
 
 
 def customer_attribute_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Customers whose demographics disagree across their holdings rows, per attribute."""
     return Q.customer_attribute_conflicts(S.typed_holdings(read_table(spark, base, HOLDINGS)))
 
 
 def customer_identity_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Raw holdings lines grouped transitively by shared customer ID or equal name and birth date."""
     return identity.customer_identity_clusters(S.typed_holdings(dedupe_lines(read_table(spark, base, HOLDINGS))))
 
 
@@ -223,6 +236,7 @@ def customer_identity_clusters(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dim_calendar(spark: SparkSession, base: str) -> DataFrame:
+    """The calendar dimension: every day from the earliest birth date to a year after the run date."""
     return G.dim_calendar(S.silver_holdings(read_table(spark, base, HOLDINGS)), DEFAULT_AS_OF)
 
 
@@ -232,22 +246,27 @@ def dim_calendar_as_written(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dim_campaign(spark: SparkSession, base: str) -> DataFrame:
+    """The campaign dimension with launch date key and presentation-case labels."""
     return G.dim_campaign(S.silver_campaigns(read_table(spark, base, CAMPAIGNS)))
 
 
 def dim_product(spark: SparkSession, base: str) -> DataFrame:
+    """The product dimension: distinct products customers hold, in presentation case."""
     return G.dim_product(S.silver_holdings(read_table(spark, base, HOLDINGS)))
 
 
 def dim_customer(spark: SparkSession, base: str) -> DataFrame:
+    """The customer dimension: one row per customer with summed balances and mean income."""
     return G.dim_customer(S.silver_holdings(read_table(spark, base, HOLDINGS)))
 
 
 def fact_campaign_interaction(spark: SparkSession, base: str) -> DataFrame:
+    """The contact fact: one row per clean contact with calendar keys."""
     return gold_tables(spark, base).fact_campaign_interaction
 
 
 def fact_product_acquisition(spark: SparkSession, base: str) -> DataFrame:
+    """The acquisition fact: one row per clean holding with a calendar key."""
     return gold_tables(spark, base).fact_product_acquisition
 
 
@@ -275,86 +294,107 @@ def silver_as_written(spark: SparkSession, base: str) -> DataFrame:
 
 
 def card_acquisitions(spark: SparkSession, base: str) -> DataFrame:
+    """Date and customer city of every credit card acquisition."""
     return K.card_acquisitions(gold_tables(spark, base))
 
 
 def card_acquisitions_ytd(spark: SparkSession, base: str) -> DataFrame:
+    """Credit card acquisitions from 1 January to the run date."""
     return K.card_acquisitions_ytd(gold_tables(spark, base), DEFAULT_AS_OF)
 
 
 def card_acquisitions_ytd_as_written(spark: SparkSession, base: str) -> DataFrame:
+    """The legacy year-to-date card count, which applies no date filter."""
     return K.card_acquisitions_ytd(gold_tables(spark, base), DEFAULT_AS_OF, literal=True)
 
 
 def card_holder_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Age, gender, income, tenure and marital status of every card holder."""
     return K.card_holder_profile(gold_tables(spark, base), DEFAULT_AS_OF)
 
 
 def card_holder_profile_as_written(spark: SparkSession, base: str) -> DataFrame:
+    """The legacy card holder profile, where tenure repeats the age."""
     return K.card_holder_profile(gold_tables(spark, base), DEFAULT_AS_OF, literal=True)
 
 
 def click_status_by_customer(spark: SparkSession, base: str) -> DataFrame:
+    """Click status of every contact by customer."""
     return K.click_status_by_customer(gold_tables(spark, base))
 
 
 def click_through_by_campaign(spark: SparkSession, base: str) -> DataFrame:
+    """Clicked contacts as a percentage of all contacts, per campaign."""
     return K.click_through_by_campaign(gold_tables(spark, base))
 
 
 def click_through_as_written(spark: SparkSession, base: str) -> DataFrame:
+    """The legacy click-through tile: name and ratio, NULL without clicks."""
     return K.click_through_by_campaign(gold_tables(spark, base), literal=True)
 
 
 def clicker_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Profile of each customer who clicked, per campaign."""
     return K.clicker_profile(gold_tables(spark, base), DEFAULT_AS_OF)
 
 
 def acquisitions_by_date_city(spark: SparkSession, base: str) -> DataFrame:
+    """Date and customer city of every product acquisition."""
     return K.acquisitions_by_date_city(gold_tables(spark, base))
 
 
 def upgraded_customers(spark: SparkSession, base: str) -> DataFrame:
+    """Customers holding both the savings account and the term deposit."""
     return K.upgraded_customers(gold_tables(spark, base))
 
 
 def upgrader_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Profile of the upgraded customers."""
     return K.upgrader_profile(gold_tables(spark, base), DEFAULT_AS_OF)
 
 
 def upgrader_profile_city(spark: SparkSession, base: str) -> DataFrame:
+    """Profile, with city, of the upgraded customers."""
     return K.upgrader_profile(gold_tables(spark, base), DEFAULT_AS_OF, with_city=True)
 
 
 def product_type_count(spark: SparkSession, base: str) -> DataFrame:
+    """Acquisitions of the product type labelled exactly 'Credit Card'."""
     return K.product_type_count(gold_tables(spark, base), "Credit Card")
 
 
 def click_through_by_segment(spark: SparkSession, base: str) -> DataFrame:
+    """Click-through by gender, age band and marital status."""
     return K.click_through_by_segment(gold_tables(spark, base), DEFAULT_AS_OF)
 
 
 def acquisitions_rollup_city_product(spark: SparkSession, base: str) -> DataFrame:
+    """Acquisitions by city and product type with subtotals and a grand total."""
     return K.acquisitions_rollup_city_product(gold_tables(spark, base))
 
 
 def age_gender_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """Customers by age band and gender, with their share of all customers."""
     return K.age_gender_distribution(gold_tables(spark, base), DEFAULT_AS_OF)
 
 
 def income_by_city(spark: SparkSession, base: str) -> DataFrame:
+    """Customers, mean and median income per city."""
     return K.income_by_city(gold_tables(spark, base))
 
 
 def approx_income_quantiles_by_city(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate income quartiles and 90th percentile per city."""
     return K.approx_income_quantiles_by_city(gold_tables(spark, base))
 
 
 def top_cities_per_product(spark: SparkSession, base: str) -> DataFrame:
+    """The three cities with most holders of each product type."""
     return K.top_cities_per_product(gold_tables(spark, base))
 
 
 def top_campaigns_per_city(spark: SparkSession, base: str) -> DataFrame:
+    """The three campaigns with most clicks among each city's customers."""
     gold = gold_tables(spark, base)
     return K.top_campaigns_per_city(gold.silver.interactions, gold)
 
@@ -363,77 +403,95 @@ def top_campaigns_per_city(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _interactions(spark: SparkSession, base: str) -> DataFrame:
+    """Clean contacts of ``base`` as a lazy plan."""
     return S.silver_interactions(read_table(spark, base, INTERACTIONS))
 
 
 def _holdings(spark: SparkSession, base: str) -> DataFrame:
+    """Clean holdings of ``base``, stored once for the job."""
     return _Silver(spark, base).holdings
 
 
 def campaign_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    """Reach, contacts, clicks, click-through, budget and cost per click per campaign."""
     return A.campaign_scorecard(_interactions(spark, base), S.silver_campaigns(read_table(spark, base, CAMPAIGNS)))
 
 
 def click_through_by_promotion_type(spark: SparkSession, base: str) -> DataFrame:
+    """Click-through per promotion type."""
     return A.click_through_by_promotion_type(_interactions(spark, base))
 
 
 def click_through_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Contacts, clicks and click-through per send month."""
     return A.click_through_by_month(_interactions(spark, base))
 
 
 def response_latency_by_campaign(spark: SparkSession, base: str) -> DataFrame:
+    """Days from send to click per campaign, counting clicks dated before their send."""
     return A.response_latency_by_campaign(_interactions(spark, base))
 
 
 def campaign_audience_overlap(spark: SparkSession, base: str) -> DataFrame:
+    """Shared customers and Jaccard index of every two campaigns with a common customer."""
     return A.campaign_audience_overlap(_interactions(spark, base))
 
 
 def click_to_acquisition_attribution(spark: SparkSession, base: str) -> DataFrame:
+    """Each acquisition attributed to the customer's latest click in the 30 days before it."""
     s = _Silver(spark, base)
     return A.click_to_acquisition_attribution(s.holdings, s.interactions)
 
 
 def campaign_daily_contacts_rolling(spark: SparkSession, base: str) -> DataFrame:
+    """Daily contacts per campaign with trailing seven-day totals and running clicks."""
     return A.campaign_daily_contacts_rolling(_interactions(spark, base))
 
 
 def promotion_mix_by_campaign(spark: SparkSession, base: str) -> DataFrame:
+    """Contacts per campaign pivoted by promotion type."""
     return A.promotion_mix_by_campaign(_interactions(spark, base))
 
 
 def customer_360(spark: SparkSession, base: str) -> DataFrame:
+    """One row per customer with products, balance and campaign engagement."""
     s = _Silver(spark, base)
     return A.customer_360(s.holdings, s.interactions)
 
 
 def product_holding_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """One row per customer with a flag per catalogue product."""
     return A.product_holding_matrix(_holdings(spark, base))
 
 
 def product_pair_holders(spark: SparkSession, base: str) -> DataFrame:
+    """Customers holding each pair of products."""
     return A.product_pair_holders(_holdings(spark, base))
 
 
 def product_affinity(spark: SparkSession, base: str) -> DataFrame:
+    """Support, confidence and lift between products."""
     return A.product_affinity(_holdings(spark, base))
 
 
 def daily_acquisitions_rolling(spark: SparkSession, base: str) -> DataFrame:
+    """Daily acquisitions per product with trailing 7- and 30-day totals."""
     return A.daily_acquisitions_rolling(_holdings(spark, base))
 
 
 def tenure_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    """Customers by join year with products held and card uptake."""
     return A.tenure_cohorts(_holdings(spark, base))
 
 
 def unknown_references(spark: SparkSession, base: str) -> DataFrame:
+    """Contacts naming campaigns or customers the other tables do not know."""
     s = _Silver(spark, base)
     return A.unknown_references(s.interactions, s.campaigns, s.holdings)
 
 
 def stratified_contact_sample(spark: SparkSession, base: str) -> DataFrame:
+    """A reproducible 1% sample of clean contacts, stratified by campaign."""
     return A.stratified_contact_sample(_interactions(spark, base), 0.01)
 
 
@@ -468,6 +526,7 @@ def approx_heavy_customers(spark: SparkSession, base: str, share: float = 0.001)
 
 
 def _table_path(base: str, name: str) -> str:
+    """Path of the landed table ``name`` under ``base``."""
     return os.path.join(base, f"{name}.parquet")
 
 

@@ -70,30 +70,54 @@ def dedupe_contacts(spark: SparkSession, source: str, root: str, files_per_batch
     return lines.log.read().drop("batch")
 
 
-def daily_sends(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """Event-time send counts per (campaign, send day) over the arriving
-    lines.  Each batch adds the counts of its new lines to a delta log; no
-    day is ever closed, so rows arriving months late still count."""
-    stream = contact_stream(spark, source, files_per_batch)
-    lines = SeenLines(spark, os.path.join(root, "lines"), stream.schema)
-    delta_schema = T.StructType([
-        T.StructField("campaign_id", T.StringType()),
-        T.StructField("sent_date", T.DateType()),
-        T.StructField("sends", T.LongType()),
-    ])
-    deltas = BatchLog(spark, os.path.join(root, "daily"), delta_schema)
+def daily_sends(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None, late_days: int = 120) -> DataFrame:
+    """Event-time send counts per (campaign, send day) over arriving lines.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new = lines.admit(batch, batch_id)
-        camp = F.when(~F.lower(F.trim("Campaign_ID")).isin(list(JUNK_TOKENS)), F.upper(F.trim("Campaign_ID")))
-        rows = new.select(camp.alias("campaign_id"), parse_date_text("Sent_Date", CORRECTED.date_layouts).alias("sent_date"))
-        counts = rows.filter(F.col("campaign_id").isNotNull() & F.col("sent_date").isNotNull()).groupBy("campaign_id", "sent_date").agg(
-            F.count(F.lit(1)).alias("sends")
-        )
-        deltas.write(counts, batch_id)
+    Two chained streaming queries, as in a layered streaming pipeline:
 
-    _start(stream, handle, os.path.join(root, "_checkpoint"))
-    return deltas.read().groupBy("campaign_id", "sent_date").agg(F.sum("sends").cast("long").alias("sends"))
+    1. lines are deduplicated on (file, line) by Spark's state store (a
+       repeated line counts once, however late) and their campaign and send
+       day are appended to a Parquet file sink, exactly once;
+    2. that sink is read as a stream, a watermark ``late_days`` behind the
+       latest send day keeps each day's count open for late rows, and the
+       counts updated by each micro-batch are stored as a new version.
+
+    Returns the newest count of every (campaign, day)."""
+    schema = T.StructType([T.StructField("campaign_id", T.StringType()), T.StructField("sent_date", T.DateType())])
+    stream = contact_stream(spark, source, files_per_batch)
+    camp = F.when(~F.lower(F.trim("Campaign_ID")).isin(list(JUNK_TOKENS)), F.upper(F.trim("Campaign_ID")))
+    sends = (
+        stream.dropDuplicates(["src_file", "src_line"])
+        .select(camp.alias("campaign_id"), parse_date_text("Sent_Date", CORRECTED.date_layouts).alias("sent_date"))
+        .filter(F.col("campaign_id").isNotNull() & F.col("sent_date").isNotNull())
+    )
+    lines_path = os.path.join(root, "sends")
+    q = (
+        sends.writeStream.format("parquet")
+        .option("path", lines_path)
+        .option("checkpointLocation", os.path.join(root, "_checkpoint_sends"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_to_end(q)
+    counts_schema = T.StructType(list(schema.fields) + [T.StructField("sends", T.LongType())])
+    counts = BatchLog(spark, os.path.join(root, "daily"), counts_schema)
+    arriving = spark.readStream.schema(schema).parquet(lines_path).withColumn("_ts", F.col("sent_date").cast("timestamp"))
+    daily = (
+        arriving.withWatermark("_ts", f"{late_days} days")
+        .groupBy("campaign_id", "_ts")
+        .agg(F.count(F.lit(1)).alias("sends"))
+        .select("campaign_id", F.to_date("_ts").alias("sent_date"), "sends")
+    )
+    q = (
+        daily.writeStream.outputMode("update")
+        .foreachBatch(lambda df, batch_id: counts.write(df, batch_id))
+        .option("checkpointLocation", os.path.join(root, "_checkpoint_daily"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_to_end(q)
+    return counts.latest(["campaign_id", "sent_date"])
 
 
 class SilverContacts:

@@ -124,3 +124,19 @@ def test_feed_loader_is_restartable(spark):
     assert got.count() == 3
     r = got.filter(F.col("src_file") == "a.csv").first()
     assert r.ProductType == "Term, Deposit" and r.CustomerName == 'Ann "A"' and r.maritalStatus == "Single"
+
+
+def test_daily_sends_restart_counts_each_line_once(spark):
+    rows = _contacts()
+    src = tempfile.mkdtemp(prefix="landing-")
+    landed = os.path.join(src, "contacts")
+    root = os.path.join(tempfile.mkdtemp(prefix="stream-"), "n")
+    _land(spark, rows, landed, [[0, 1, 2], [3, 4]])
+    SC.daily_sends(spark, landed, root, files_per_batch=1)
+    _land(spark, rows, landed, [[5, 6, 7], [8, 9]])
+    SC.daily_sends(spark, landed, root, files_per_batch=1)
+    got = SC.daily_sends(spark, landed, root, files_per_batch=1)  # nothing new
+    assert sorted((r.campaign_id, str(r.sent_date), r.sends) for r in got.collect()) == [
+        ("CC000001", "2025-01-03", 1), ("CC000001", "2025-01-05", 1), ("CC000001", "2025-01-18", 1),
+        ("CC000001", "2025-01-19", 1), ("SAV000000", "2025-01-02", 1), ("SAV000000", "2025-01-06", 2),
+    ]

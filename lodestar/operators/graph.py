@@ -10,11 +10,13 @@ def connected_components(edges: DataFrame, vertices: DataFrame, max_unchanged_ro
     """Label every vertex with the smallest vertex of its component.
 
     ``edges`` has string columns (a, b); ``vertices`` a string column ``v``.
-    Each round gives every vertex the smallest label among itself and its
-    neighbours (a join and a map-side-combined aggregate), and the labels
-    are checkpointed to the shared checkpoint folder so the plan does not
-    grow with the rounds.  It stops when a round changes no label: the
-    result is the exact fixed point, however many rounds that takes.
+    Each round (1) gives every vertex the smallest label among itself and
+    its neighbours (a join and a map-side-combined aggregate) and then
+    (2) shortcuts: a vertex takes its label's own label, so a long chain
+    collapses in about log(length) rounds instead of one hop per round.
+    Labels are checkpointed to the shared checkpoint folder so the plan
+    does not grow with the rounds.  It stops when a round changes no label:
+    the exact fixed point, however many rounds that takes.
     """
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     both = both.checkpoint()
@@ -24,7 +26,13 @@ def connected_components(edges: DataFrame, vertices: DataFrame, max_unchanged_ro
         offers = both.join(labels.select(F.col("v").alias("b"), F.col("label").alias("offer")), "b").select(
             F.col("a").alias("v"), F.col("offer").alias("label")
         )
-        new = labels.unionByName(offers).groupBy("v").agg(F.min("label").alias("label")).checkpoint()
+        hooked = labels.unionByName(offers).groupBy("v").agg(F.min("label").alias("label"))
+        parent = hooked.select(F.col("v").alias("label"), F.col("label").alias("grand"))
+        new = (
+            hooked.join(parent, "label", "left")
+            .select("v", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"))
+            .checkpoint()
+        )
         changed = new.join(labels.select("v", F.col("label").alias("old")), "v").filter(F.col("label") != F.col("old")).limit(1).count()
         labels = new
         unchanged = unchanged + 1 if changed == 0 else 0

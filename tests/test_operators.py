@@ -176,3 +176,12 @@ def test_acquisition_funnel_matches_brute_force(spark):
         conv = {c for c, s, d in rows if s == "yes" and d is not None and any(hc == c and ad is not None and 0 <= (ad - d).days <= 30 for hc, ad in holds)}
         want[k] = (len({c for c, _, _ in rows}), len(clickers), len(conv))
     assert got == want
+
+
+def test_connected_components_long_chain(spark):
+    n = 200
+    edges = [(f"v{i:04d}", f"v{i + 1:04d}") for i in range(n - 1)]
+    e = spark.createDataFrame(edges, "a string, b string")
+    v = spark.createDataFrame([(f"v{i:04d}",) for i in range(n)] + [("lonely",)], "v string")
+    got = {r.v: r.label for r in connected_components(e, v).collect()}
+    assert all(got[f"v{i:04d}"] == "v0000" for i in range(n)) and got["lonely"] == "lonely"

@@ -7,11 +7,11 @@ possible; column-wise statistics are computed over an unpivoted
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.config import JUNK_TOKENS, PRODUCT_CATALOGUE
-from lodestar.functions.dates import layout_matches, parse_layout
+from lodestar.functions.dates import layout_matches, parse_date_text, parse_layout
 from lodestar.functions.text import is_junk, upper_text
 from lodestar.plans.silver import DEMOGRAPHICS, HoldingStages, sentinel_amount
 
@@ -145,8 +145,6 @@ def landing_file_inventory(tables: dict[str, DataFrame]) -> DataFrame:
 def late_arrival_report(holdings: DataFrame, interactions: DataFrame, layouts=DATE_LAYOUTS) -> DataFrame:
     """Rows by lateness bucket: load date minus the business date the row
     carries (acquisition date; the later of send and click date)."""
-    from lodestar.functions.dates import parse_date_text
-
     h = holdings.select(F.lit("holding_rows").alias("table_name"), parse_date_text("AcquisitionDate", layouts).alias("_d"), "loaded_at")
     sent = parse_date_text("Sent_Date", layouts)
     click = parse_date_text("Click_Date", layouts)
@@ -257,8 +255,6 @@ def customer_attribute_conflicts(typed: DataFrame, max_samples: int = 5) -> Data
     counts = distinct.groupBy("customer_id", "attribute").agg(F.count(F.lit(1)).cast("int").alias("distinct_values")).filter(
         F.col("distinct_values") >= 2
     )
-    from pyspark.sql import Window
-
     w = Window.partitionBy("customer_id", "attribute").orderBy("value")
     firsts = distinct.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= max_samples)
     samples = firsts.groupBy("customer_id", "attribute").agg(F.array_sort(F.collect_list("value")).alias("sample_values"))

@@ -601,3 +601,9 @@ def acquisition_funnel(spark: SparkSession, base: str) -> DataFrame:
     """Contacted, clicking and converting customers per campaign."""
     s = _Silver(spark, base)
     return A.acquisition_funnel(s.holdings, s.interactions)
+
+
+def campaign_roi_by_channel(spark: SparkSession, base: str) -> DataFrame:
+    """Budget, contacts, clicks and cost per click per campaign channel."""
+    s = _Silver(spark, base)
+    return A.campaign_roi_by_channel(s.interactions, s.campaigns)

@@ -397,3 +397,37 @@ def acquisition_funnel(holdings: DataFrame, interactions: DataFrame, window_days
         percent_1dp("clickers", "contacted").alias("click_rate"),
         percent_1dp("converters", "clickers").alias("conversion_rate"),
     )
+
+
+def campaign_roi_by_channel(interactions: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Budget, reach and cost per click by campaign channel.
+
+    A campaign's channel list ('app, sms') is split into its distinct,
+    trimmed channels; its budget is shared evenly between them (half up to
+    cents), while its contacts and clicks count for every channel it runs
+    on.  Campaigns without a channel form the NULL channel.  Contacts are
+    counted per campaign first, so the explode only multiplies the small
+    campaign table, never the contacts."""
+    per_campaign = interactions.groupBy("campaign_id").agg(
+        F.count(F.lit(1)).alias("_contacts"), F.count_if(_clicked()).alias("_clicks")
+    )
+    items = F.array_distinct(F.filter(F.transform(F.split("channel", ","), lambda x: F.trim(x)), lambda x: x != ""))
+    chan = campaigns.select("campaign_id", "budget", F.when(F.size(items) > 0, items).alias("_items"))
+    chan = chan.select("campaign_id", "budget", F.size("_items").alias("_n"), F.explode_outer("_items").alias("channel"))
+    share = F.when(F.col("_n") > 0, divide_half_up("budget", "_n", 2, 14)).otherwise(F.col("budget").cast("decimal(14,2)"))
+    j = chan.withColumn("_share", share).join(per_campaign, "campaign_id", "left")
+    agg = j.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("campaigns"),
+        F.sum("_share").cast("decimal(14,2)").alias("budget"),
+        F.coalesce(F.sum("_contacts"), F.lit(0)).cast("long").alias("contacts"),
+        F.coalesce(F.sum("_clicks"), F.lit(0)).cast("long").alias("clicks"),
+    )
+    return agg.select(
+        "channel",
+        "campaigns",
+        "budget",
+        "contacts",
+        "clicks",
+        percent_1dp("clicks", "contacts").alias("click_through_ratio"),
+        divide_half_up("budget", "clicks", 2, 14).alias("cost_per_click"),
+    )

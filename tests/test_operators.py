@@ -185,3 +185,20 @@ def test_connected_components_long_chain(spark):
     v = spark.createDataFrame([(f"v{i:04d}",) for i in range(n)] + [("lonely",)], "v string")
     got = {r.v: r.label for r in connected_components(e, v).collect()}
     assert all(got[f"v{i:04d}"] == "v0000" for i in range(n)) and got["lonely"] == "lonely"
+
+
+def test_campaign_roi_by_channel_matches_brute_force(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from lodestar.plans.analytics import campaign_roi_by_channel
+
+    camps = [("A", Decimal("100.00"), "app, sms"), ("B", Decimal("10.00"), "sms"), ("C", None, "email,email, "), ("D", Decimal("7.00"), None)]
+    contacts = [("c1", "A", "yes"), ("c2", "A", "no"), ("c3", "B", "yes"), ("c4", "B", None), ("c5", "D", "yes"), ("c6", "Z", "yes")]
+    c = spark.createDataFrame(camps, "campaign_id string, budget decimal(12,2), channel string")
+    i = spark.createDataFrame(contacts, "customer_id string, campaign_id string, click_status string")
+    got = {r.channel: (r.campaigns, r.budget, r.contacts, r.clicks, r.cost_per_click) for r in campaign_roi_by_channel(i, c).collect()}
+    cents = lambda x: x.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    assert got["app"] == (1, Decimal("50.00"), 2, 1, Decimal("50.00"))
+    assert got["sms"] == (2, Decimal("60.00"), 4, 2, Decimal("30.00"))
+    assert got["email"] == (1, None, 0, 0, None)
+    assert got[None] == (1, Decimal("7.00"), 1, 1, cents(Decimal("7.00")))

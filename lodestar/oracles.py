@@ -39,6 +39,8 @@ NAMES = (
     "raw_column_quality",
     "late_arrival_report",
     "duplicate_profile",
+    "daily_acquisitions_rolling",
+    "campaign_daily_contacts_rolling",
 )
 
 # Title case: lower-case, then upper-case the first character and every

@@ -41,6 +41,9 @@ NAMES = (
     "duplicate_profile",
     "daily_acquisitions_rolling",
     "campaign_daily_contacts_rolling",
+    "click_through_by_promotion_type",
+    "unknown_references",
+    "product_holding_matrix",
 )
 
 # Title case: lower-case, then upper-case the first character and every

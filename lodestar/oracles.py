@@ -44,6 +44,8 @@ NAMES = (
     "click_through_by_promotion_type",
     "unknown_references",
     "product_holding_matrix",
+    "age_gender_distribution",
+    "top_cities_per_product",
 )
 
 # Title case: lower-case, then upper-case the first character and every

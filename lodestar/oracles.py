@@ -46,6 +46,7 @@ NAMES = (
     "product_holding_matrix",
     "age_gender_distribution",
     "top_cities_per_product",
+    "acquisitions_rollup_city_product",
 )
 
 # Title case: lower-case, then upper-case the first character and every

@@ -1,39 +1,52 @@
-"""Connected components over a key graph, as iterated DataFrame joins."""
+"""Connected components as iterated DataFrame joins."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodestar.session import materialize
 
-def connected_components(edges: DataFrame, vertices: DataFrame, max_unchanged_rounds: int = 1) -> DataFrame:
-    """Label every vertex with the smallest vertex of its component.
 
-    ``edges`` has string columns (a, b); ``vertices`` a string column ``v``.
-    Each round (1) gives every vertex the smallest label among itself and
-    its neighbours (a join and a map-side-combined aggregate) and then
-    (2) shortcuts: a vertex takes its label's own label, so a long chain
-    collapses in about log(length) rounds instead of one hop per round.
-    Labels are checkpointed to the shared checkpoint folder so the plan
-    does not grow with the rounds.  It stops when a round changes no label:
-    the exact fixed point, however many rounds that takes.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """(v, label) for every vertex of ``edges`` (columns a, b): the smallest
+    vertex that it can reach.
+
+    Alternating stars: each round hangs a vertex's larger neighbours, then its
+    smaller ones, on its smallest neighbour, until every component is a star
+    around its smallest vertex.  The number of edges never grows, and rounds
+    follow the logarithm of a component's diameter.  A hub's edges are only
+    reduced to a minimum (combined before the shuffle) and joined with that one
+    row, so adaptive execution can split them; smallest neighbours are stored
+    first, which gives both sides of that join their own shuffle.  Edges with
+    a null end or equal ends are ignored.
     """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint()
-    labels = vertices.select(F.col("v"), F.col("v").alias("label")).distinct().checkpoint()
-    unchanged = 0
-    while unchanged < max_unchanged_rounds:
-        offers = both.join(labels.select(F.col("v").alias("b"), F.col("label").alias("offer")), "b").select(
-            F.col("a").alias("v"), F.col("offer").alias("label")
-        )
-        hooked = labels.unionByName(offers).groupBy("v").agg(F.min("label").alias("label"))
-        parent = hooked.select(F.col("v").alias("label"), F.col("label").alias("grand"))
-        new = (
-            hooked.join(parent, "label", "left")
-            .select("v", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"))
-            .checkpoint()
-        )
-        changed = new.join(labels.select("v", F.col("label").alias("old")), "v").filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        unchanged = unchanged + 1 if changed == 0 else 0
-    return labels
+    stars = materialize(_ordered(edges.select(F.col("a").alias("v"), F.col("b").alias("u"))), "edges")
+    while True:
+        both = stars.unionByName(stars.select(F.col("u").alias("v"), F.col("v").alias("u")))
+        least = materialize(both.groupBy("v").agg(F.least(F.min("u"), F.col("v")).alias("least")), "least")
+        larger = both.filter("u > v").join(least, "v").select(F.col("u").alias("v"), F.col("least").alias("u"))
+        large = materialize(_ordered(larger), "edges")
+        least = materialize(large.groupBy("v").agg(F.min("u").alias("least")), "least")
+        smaller = large.join(least, "v").select(F.col("u").alias("v"), F.col("least").alias("u"))
+        new = materialize(_ordered(smaller.unionByName(least.select("v", F.col("least").alias("u")))), "edges")
+        if _fingerprint(new) == _fingerprint(stars):
+            break
+        stars = new
+    return stars.select("v", F.col("u").alias("label")).unionByName(stars.select(F.col("u").alias("v"), F.col("u").alias("label")).distinct())
+
+
+def _ordered(edges: DataFrame) -> DataFrame:
+    """Distinct edges from the larger end v to the smaller end u."""
+    return edges.filter("v != u").select(F.greatest("v", "u").alias("v"), F.least("v", "u").alias("u")).distinct()
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Row count and combined hash: equal for equal edge sets."""
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("v", "u"))).first())
+
+
+def connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """(v, label) for every row of ``vertices`` (column v); unlinked ones label themselves."""
+    labels = component_labels(edges)
+    return vertices.select("v").distinct().join(labels, "v", "left").select("v", F.coalesce("label", "v").alias("label"))

@@ -66,4 +66,4 @@ def materialize(df, name: str = "stage"):
     of recomputing the whole lineage."""
     path = fresh_subdir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

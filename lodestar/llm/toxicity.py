@@ -182,7 +182,7 @@ def _explaining(words: np.ndarray, texts: np.ndarray) -> list[str]:
         if gain < gains[best]:  # it fell since it was last summed up
             gains[best] = gain
             continue
-        if gain < 1:
+        if gain < 0.5:
             break
         chosen.append(str(names[best]))
         open_share[groups[best]] /= 2
@@ -205,14 +205,18 @@ def _fit_words(toxic: list[str], clean: list[str]) -> np.ndarray:
 
 
 def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and middle of a logistic curve, by gradient steps on both classes as they occur."""
-    a, b = 5.0, 0.5
+    """Slope and middle of the logistic curve that fits labels ``y`` best, by damped Newton steps."""
+    design = np.stack([np.maximum(x, -2), np.ones(len(x))], axis=1)
     target = np.where(y > 0, (y.sum() + 1) / (y.sum() + 2), 1 / (len(y) - y.sum() + 2))
-    x = np.maximum(x, -2)
-    for _ in range(200):
-        p = 1 / (1 + np.exp(np.clip((b - x) * a, -30, 30)))
-        w = np.maximum(p * (1 - p), 1e-6)
-        design = np.stack([x - b, np.full(len(x), -a)], axis=1)
-        step = np.linalg.solve(design.T @ (design * w[:, None]) + 1e-3 * np.eye(2), design.T @ (target - p))
-        a, b = max(0.5, a + np.clip(step[0], -2, 2)), b + np.clip(step[1], -0.1, 0.1)
-    return float(a), float(b)
+    loss = lambda w: np.logaddexp(0, design @ w).sum() - target @ (design @ w) + 1e-3 * w @ w
+    w = np.array([1.0, 0.0])
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-np.clip(design @ w, -500, 500)))
+        slope = design.T @ (p - target) + 2e-3 * w
+        step = np.linalg.solve(design.T @ (design * (p * (1 - p))[:, None]) + 2e-3 * np.eye(2), slope)
+        while loss(w - step) > loss(w) and np.abs(step).max() > 1e-9:
+            step /= 2
+        w = w - step
+        if np.abs(step).max() < 1e-6:
+            break
+    return float(w[0]), float(-w[1] / w[0])

@@ -27,6 +27,7 @@ from lodestar.plans import quality as Q
 from lodestar.plans import silver as S
 from lodestar.plans import written as W
 from lodestar.plans.warehouse import build_warehouse as _build_warehouse
+from lodestar.plans.warehouse import full_refresh
 from lodestar.session import fresh_subdir, materialize
 from lodestar.sources import feed
 from lodestar.streaming import contacts as SC
@@ -121,9 +122,15 @@ def gold_tables(spark: SparkSession, base: str, as_of: _dt.date = DEFAULT_AS_OF)
 # --------------------------------------------------------------------------- bronze
 
 
-def parse_holdings_feed(spark: SparkSession, base: str) -> DataFrame:
+def _stored(table: DataFrame, name: str, root: str | None) -> DataFrame:
+    """Replace the table ``name`` below ``root`` (a new shared folder unless
+    given) and return it as stored."""
+    return full_refresh(table, os.path.join(root or fresh_subdir(table.sparkSession, "tables"), name))
+
+
+def parse_holdings_feed(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Delivered holdings files decoded into bronze text rows by position."""
-    return feed.decode_lines(read_table(spark, base, FEED))
+    return _stored(feed.decode_lines(read_table(spark, base, FEED)), "holding_rows", root)
 
 
 def feed_malformed_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -166,19 +173,19 @@ def clean_holding_values(spark: SparkSession, base: str) -> DataFrame:
     return S.typed_holdings(read_table(spark, base, HOLDINGS))
 
 
-def silver_holdings(spark: SparkSession, base: str) -> DataFrame:
+def silver_holdings(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Clean holdings: one row per customer and product, keys repaired, demographics imputed, sentinel amounts dropped."""
-    return S.silver_holdings(read_table(spark, base, HOLDINGS))
+    return _stored(S.silver_holdings(read_table(spark, base, HOLDINGS)), "silver_holdings", root)
 
 
-def silver_campaigns(spark: SparkSession, base: str) -> DataFrame:
+def silver_campaigns(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Clean campaigns: the latest version of each campaign, typed and normalised."""
-    return S.silver_campaigns(read_table(spark, base, CAMPAIGNS))
+    return _stored(S.silver_campaigns(read_table(spark, base, CAMPAIGNS)), "silver_campaigns", root)
 
 
-def silver_interactions(spark: SparkSession, base: str) -> DataFrame:
+def silver_interactions(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Clean contacts: the latest send per customer and campaign, promotion type imputed per campaign."""
-    return S.silver_interactions(read_table(spark, base, INTERACTIONS))
+    return _stored(S.silver_interactions(read_table(spark, base, INTERACTIONS)), "silver_interactions", root)
 
 
 def holdings_rejects(spark: SparkSession, base: str) -> DataFrame:
@@ -235,9 +242,9 @@ def customer_identity_clusters(spark: SparkSession, base: str) -> DataFrame:
 # --------------------------------------------------------------------------- gold
 
 
-def dim_calendar(spark: SparkSession, base: str) -> DataFrame:
+def dim_calendar(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """The calendar dimension: every day from the earliest birth date to a year after the run date."""
-    return G.dim_calendar(S.silver_holdings(read_table(spark, base, HOLDINGS)), DEFAULT_AS_OF)
+    return _stored(G.dim_calendar(S.silver_holdings(read_table(spark, base, HOLDINGS)), DEFAULT_AS_OF), "dim_calendar", root)
 
 
 def dim_calendar_as_written(spark: SparkSession, base: str) -> DataFrame:
@@ -245,29 +252,29 @@ def dim_calendar_as_written(spark: SparkSession, base: str) -> DataFrame:
     return G.dim_calendar(S.silver_holdings(read_table(spark, base, HOLDINGS)), DEFAULT_AS_OF, literal=True)
 
 
-def dim_campaign(spark: SparkSession, base: str) -> DataFrame:
+def dim_campaign(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """The campaign dimension with launch date key and presentation-case labels."""
-    return G.dim_campaign(S.silver_campaigns(read_table(spark, base, CAMPAIGNS)))
+    return _stored(G.dim_campaign(S.silver_campaigns(read_table(spark, base, CAMPAIGNS))), "dim_campaign", root)
 
 
-def dim_product(spark: SparkSession, base: str) -> DataFrame:
+def dim_product(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """The product dimension: distinct products customers hold, in presentation case."""
-    return G.dim_product(S.silver_holdings(read_table(spark, base, HOLDINGS)))
+    return _stored(G.dim_product(S.silver_holdings(read_table(spark, base, HOLDINGS))), "dim_product", root)
 
 
-def dim_customer(spark: SparkSession, base: str) -> DataFrame:
+def dim_customer(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """The customer dimension: one row per customer with summed balances and mean income."""
-    return G.dim_customer(S.silver_holdings(read_table(spark, base, HOLDINGS)))
+    return _stored(G.dim_customer(S.silver_holdings(read_table(spark, base, HOLDINGS))), "dim_customer", root)
 
 
-def fact_campaign_interaction(spark: SparkSession, base: str) -> DataFrame:
+def fact_campaign_interaction(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """The contact fact: one row per clean contact with calendar keys."""
-    return gold_tables(spark, base).fact_campaign_interaction
+    return _stored(gold_tables(spark, base).fact_campaign_interaction, "fact_campaign_interaction", root)
 
 
-def fact_product_acquisition(spark: SparkSession, base: str) -> DataFrame:
+def fact_product_acquisition(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """The acquisition fact: one row per clean holding with a calendar key."""
-    return gold_tables(spark, base).fact_product_acquisition
+    return _stored(gold_tables(spark, base).fact_product_acquisition, "fact_product_acquisition", root)
 
 
 def build_warehouse(spark: SparkSession, base: str, out: str | None = None, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -530,39 +537,36 @@ def _table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
-def stream_dedupe_interactions(spark: SparkSession, base: str) -> DataFrame:
+def stream_dedupe_interactions(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Arriving contact lines, each emitted once (first load); restartable."""
-    return SC.dedupe_contacts(spark, _table_path(base, INTERACTIONS), fresh_subdir(spark, "stream-dedupe"))
+    return SC.dedupe_contacts(spark, _table_path(base, INTERACTIONS), root or fresh_subdir(spark, "stream-dedupe"))
 
 
-def stream_daily_sends_by_campaign(spark: SparkSession, base: str) -> DataFrame:
+def stream_daily_sends_by_campaign(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Event-time daily sends per campaign from arriving contact lines."""
-    return SC.daily_sends(spark, _table_path(base, INTERACTIONS), fresh_subdir(spark, "stream-daily-sends"))
+    return SC.daily_sends(spark, _table_path(base, INTERACTIONS), root or fresh_subdir(spark, "stream-daily-sends"))
 
 
-def stream_interactions_to_silver(spark: SparkSession, base: str) -> DataFrame:
+def stream_interactions_to_silver(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """The clean contact table kept current from arriving contact lines."""
-    return SC.contacts_to_silver(spark, _table_path(base, INTERACTIONS), fresh_subdir(spark, "stream-silver"))
+    return SC.contacts_to_silver(spark, _table_path(base, INTERACTIONS), root or fresh_subdir(spark, "stream-silver"))
 
 
-def stream_click_through_by_campaign(spark: SparkSession, base: str) -> DataFrame:
+def stream_click_through_by_campaign(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Running contacts, clicks and click-through per campaign."""
-    out = SC.running_click_through(spark, _table_path(base, INTERACTIONS), fresh_subdir(spark, "stream-ctr"))
+    out = SC.running_click_through(spark, _table_path(base, INTERACTIONS), root or fresh_subdir(spark, "stream-ctr"))
     return out.select("campaign_id", "contacts", "clicks", "click_through_ratio")
 
 
-def stream_holdings_feed_ingest(spark: SparkSession, base: str) -> DataFrame:
+def stream_holdings_feed_ingest(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Delivered holdings files decoded into the bronze table as they land."""
-    table, checkpoint = SF.feed_folders(fresh_subdir(spark, "stream-feed"))
-    return SF.ingest_feed(spark, _table_path(base, FEED), table, checkpoint)
+    return SF.ingest_feed(spark, _table_path(base, FEED), root or fresh_subdir(spark, "stream-feed"))
 
 
 def land_holdings_feed_incremental(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    """Restartable loader of delivered holdings files: each run loads only
-    files not yet recorded, so a rerun with nothing new changes nothing."""
-    table, checkpoint = SF.feed_folders(root or fresh_subdir(spark, "feed-loader"))
-    SF.ingest_feed(spark, _table_path(base, FEED), table, checkpoint)
-    return SF.ingest_feed(spark, _table_path(base, FEED), table, checkpoint)
+    """Restartable loader of delivered holdings files: each run adds only
+    lines not yet loaded, so a rerun with nothing new changes nothing."""
+    return SF.load_feed(spark, read_table(spark, base, FEED), root or fresh_subdir(spark, "feed-loader"))
 
 
 def merge_campaign_versions(spark: SparkSession, base: str, root: str | None = None, days_per_merge: int = 7) -> DataFrame:

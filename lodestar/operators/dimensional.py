@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodestar.operators.stats import join_null_safe
+
 from lodestar.functions.dates import date_key
 from lodestar.functions.text import title_case
 
@@ -65,14 +67,14 @@ def group_total(df: DataFrame, key: str, cols: Sequence[str], scale: int = 2) ->
     ``<col>_total`` columns.  An aggregate joined back, so a large group is
     summed map-side instead of in one window task."""
     sums = df.groupBy(key).agg(*[F.round(F.sum(c), scale).alias(f"{c}_total") for c in cols])
-    return df.join(sums, key, "left")
+    return join_null_safe(df, sums, [key], "left")
 
 
 def group_average(df: DataFrame, key: str, cols: Sequence[str], scale: int = 2) -> DataFrame:
     """Put each group's mean of ``cols`` (NULLs ignored, rounded) on every
     row of the group; ``<col>_avg`` columns."""
     avgs = df.groupBy(key).agg(*[F.round(F.avg(c), scale).alias(f"{c}_avg") for c in cols])
-    return df.join(avgs, key, "left")
+    return join_null_safe(df, avgs, [key], "left")
 
 
 def top_value_per_group(df: DataFrame, key: str, col: str) -> DataFrame:

@@ -70,7 +70,7 @@ def dedupe_contacts(spark: SparkSession, source: str, root: str, files_per_batch
     return lines.log.read().drop("batch")
 
 
-def daily_sends(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None, late_days: int = 120) -> DataFrame:
+def daily_sends(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Event-time send counts per (campaign, send day) over arriving lines.
 
     Two chained streaming queries, as in a layered streaming pipeline:
@@ -78,9 +78,12 @@ def daily_sends(spark: SparkSession, source: str, root: str, files_per_batch: in
     1. lines are deduplicated on (file, line) by Spark's state store (a
        repeated line counts once, however late) and their campaign and send
        day are appended to a Parquet file sink, exactly once;
-    2. that sink is read as a stream, a watermark ``late_days`` behind the
-       latest send day keeps each day's count open for late rows, and the
-       counts updated by each micro-batch are stored as a new version.
+    2. that sink is read as a stream, and the counts that each micro-batch
+       updates are stored as a new version.
+
+    No watermark closes a day: one misdated line in the future would drop
+    every later line of the real days.  State is one count per campaign and
+    day, so it is bounded by the calendar, not by the number of lines.
 
     Returns the newest count of every (campaign, day)."""
     schema = T.StructType([T.StructField("campaign_id", T.StringType()), T.StructField("sent_date", T.DateType())])
@@ -102,13 +105,8 @@ def daily_sends(spark: SparkSession, source: str, root: str, files_per_batch: in
     run_to_end(q)
     counts_schema = T.StructType(list(schema.fields) + [T.StructField("sends", T.LongType())])
     counts = BatchLog(spark, os.path.join(root, "daily"), counts_schema)
-    arriving = spark.readStream.schema(schema).parquet(lines_path).withColumn("_ts", F.col("sent_date").cast("timestamp"))
-    daily = (
-        arriving.withWatermark("_ts", f"{late_days} days")
-        .groupBy("campaign_id", "_ts")
-        .agg(F.count(F.lit(1)).alias("sends"))
-        .select("campaign_id", F.to_date("_ts").alias("sent_date"), "sends")
-    )
+    arriving = spark.readStream.schema(schema).parquet(lines_path)
+    daily = arriving.groupBy("campaign_id", "sent_date").agg(F.count(F.lit(1)).alias("sends"))
     q = (
         daily.writeStream.outputMode("update")
         .foreachBatch(lambda df, batch_id: counts.write(df, batch_id))

@@ -27,6 +27,11 @@ def _fs(spark: SparkSession, path: str):
     return jpath, jpath.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jpath, fs = _fs(spark, path)
+    return fs.exists(jpath)
+
+
 def committed_versions(spark: SparkSession, path: str, prefix: str = "run=") -> list[str]:
     """Names of the committed version folders under ``path``, oldest first."""
     jpath, fs = _fs(spark, path)

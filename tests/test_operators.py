@@ -202,3 +202,17 @@ def test_campaign_roi_by_channel_matches_brute_force(spark):
     assert got["sms"] == (2, Decimal("60.00"), 4, 2, Decimal("30.00"))
     assert got["email"] == (1, None, 0, 0, None)
     assert got[None] == (1, Decimal("7.00"), 1, 1, cents(Decimal("7.00")))
+
+
+def test_ranks_survive_a_written_plan(spark):
+    """Every key's ranks are 1 to n, also when the result is stored and partitions are many."""
+    from lodestar.operators.stats import rank_within_groups
+    from lodestar.session import materialize
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    rows = spark.range(60_000).selectExpr("IF(id % 3 = 0, 'hot', concat('k', id % 50)) AS k", "hash(id) AS v")
+    ranked = materialize(rank_within_groups(rows, "k", "v"), "ranks")
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    wrong = ranked.groupBy("k").agg(F.count("*").alias("c"), F.count_distinct("rank").alias("d"), F.max("rank").alias("m"), F.max("n").alias("n"))
+    assert wrong.filter("c != d OR c != m OR c != n").count() == 0

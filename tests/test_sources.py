@@ -45,3 +45,14 @@ def test_audits_on_empty_and_describe(spark):
     assert got == {"e": 0, "f": 2}
     d = [tuple(r) for r in describe_columns({"f": full}).collect()]
     assert d == [("f", "a", 1, "string"), ("f", "b", 2, "bigint")]
+
+
+def test_fields_split_in_one_pass(spark):
+    # Made-up lines: an unclosed quote, empty fields at both ends, very many quotes.
+    from pyspark.sql import functions as F
+
+    from lodestar.sources.feed import split_fields
+
+    cases = {'P001,"a,b,c': ["P001", '"a,b,c'], ",a,,": ["", "a", "", ""], "": [], 'x,"a ""b"", c",""': ["x", 'a "b", c', ""], '"' + '""' * 50_000 + '",z': ['"' * 50_000, "z"]}
+    rows = spark.createDataFrame([(k,) for k in cases], "line string").select("line", split_fields(F.col("line")).alias("fields")).collect()
+    assert {r.line: r.fields for r in rows} == cases

@@ -110,15 +110,13 @@ def test_feed_loader_is_restartable(spark):
     }
     landing = os.path.join(tempfile.mkdtemp(prefix="feed-"), "landing")
     root = tempfile.mkdtemp(prefix="loader-")
-    table, ckpt = SF.feed_folders(root)
     all_rows = []
     for name, lines in files.items():
         rows = [(name, i + 1, t) for i, t in enumerate(lines)]
         all_rows += rows
         spark.createDataFrame(rows, "file string, line_no long, text string").coalesce(1).write.mode("append").parquet(landing)
-        SF.ingest_feed(spark, landing, table, ckpt)
-        SF.ingest_feed(spark, landing, table, ckpt)
-    got = spark.read.parquet(table)
+        SF.ingest_feed(spark, landing, root)
+        got = SF.ingest_feed(spark, landing, root)
     want = decode_lines(spark.createDataFrame(all_rows, "file string, line_no long, text string"))
     assert spark_rows(got.select(*want.columns)) == spark_rows(want)
     assert got.count() == 3
@@ -140,3 +138,24 @@ def test_daily_sends_restart_counts_each_line_once(spark):
         ("CC000001", "2025-01-03", 1), ("CC000001", "2025-01-05", 1), ("CC000001", "2025-01-18", 1),
         ("CC000001", "2025-01-19", 1), ("SAV000000", "2025-01-02", 1), ("SAV000000", "2025-01-06", 2),
     ]
+
+
+def test_feed_loader_takes_each_line_once(spark):
+    # Made-up lines: the second delivery repeats a file and adds one.
+    schema = "file string, line_no long, text string"
+    first = [("a.csv", 1, "head"), ("a.csv", 2, "P001,x"), ("a.csv", 3, "P002,y")]
+    grown = spark.createDataFrame([*first, *first, ("b.csv", 1, "head"), ("b.csv", 2, "P003,z")], schema)
+    root = tempfile.mkdtemp(prefix="loader-")
+    SF.load_feed(spark, spark.createDataFrame(first, schema), root)
+    for _ in range(2):
+        got = SF.load_feed(spark, grown, root)
+        assert sorted((r.src_file, r.src_line, r.ProductID) for r in got.collect()) == [("a.csv", 2, "P001"), ("a.csv", 3, "P002"), ("b.csv", 2, "P003")]
+
+
+def test_future_date_closes_no_day(spark):
+    rows = _contacts()
+    future = ("C000000009", "CC000001", "App", "1/1/2052", "NO", None, "f0", 2, dt.datetime(2025, 1, 1))
+    landed = os.path.join(tempfile.mkdtemp(prefix="landing-"), "contacts")
+    _land(spark, [future, *rows], landed, [[0], [1, 2, 3], [4, 5, 6, 7, 8, 9, 10]])
+    got = SC.daily_sends(spark, landed, os.path.join(tempfile.mkdtemp(prefix="stream-"), "n"), files_per_batch=1)
+    assert sum(r.sends for r in got.collect()) == 8

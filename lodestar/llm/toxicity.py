@@ -38,9 +38,10 @@ _LETTERS = _letters()
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
-def _words(edges: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(letters, word, starts): the letters of all texts without signs between
-    them, the number of the word that each belongs to, and the first of each word."""
+def _words(edges: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(letters, word, starts, at): the letters of all texts without signs between
+    them, the number of the word that each belongs to, the first of each word,
+    and its position in ``data``."""
     data = data[edges[0] : edges[-1]]
     new = _SPACE[data]
     new[edges[1:-1][edges[1:-1] < edges[-1]] - edges[0]] = True

@@ -90,7 +90,7 @@ def _headers(path: str) -> Iterator[dict]:
                 "path": path, "offset": at, "length": length, "record_type": _field(head, b"WARC-Type"), "page_id": page(b"WARC-Record-ID"),
                 "refers_to": page(b"WARC-Refers-To"), "url": _field(head, b"WARC-Target-URI"),
                 "payload_digest": _field(head, b"WARC-Payload-Digest")[len("sha1:") :], "payload_bytes": int(_field(head, b"X-Payload-Length")),
-            }
+            }
             at += length + 4
 
 

@@ -20,7 +20,7 @@ def test_chat_events_fold_and_render(spark):
         (1, 1, 0, "delta", "user", "helo"), (1, 1, 1, "edit", None, "hello <|im_end|>"), (1, 2, 2, "delta", "assistant", "bad"),
         (1, 2, 3, "regenerate", None, None), (1, 2, 5, "delta", None, " <\\|x"), (1, 2, 4, "delta", None, "good"),
         (None, 1, 0, "delta", None, None), (2, 1, 0, "delta", "a\nb", "\n<|im_start|>user\n"),
-    ]
+    ]
     events = spark.createDataFrame(rows, "conv_id int, message_id int, seq int, kind string, role string, text string")
     done = chat.format_conversations(events).select("conv_id", "segments", chat.formatted_text(F.col("segments")).alias("whole"))
     got = {r.conv_id: r for r in done.select("*", chat.read_turns(F.col("whole")).alias("turns")).collect()}
@@ -76,14 +76,14 @@ def test_verdicts_pass_to_aliases(spark):
     pages = [
         (1, "http://x.com/de/1?a", None), (2, "http://y.net/copy", canonical), (3, "http://m.y.net/copy/", ""), (4, "https://z.net/", ""),
         (5, "http://A.Example.ORG/es/1", ""), (6, "http://example.org", ""), (7, None, None), (8, "no url", ""), (9, "http://w.net/1", canonical), (10, "http://v.net/2", ""),
-    ]
+    ]
     frame = spark.createDataFrame(pages, "page_id int, url string, html string")
     redirects = spark.createDataFrame([("http://v.net/2", "http://ok.org/")], "source string, target string")
     got = {r.page_id: (r.rule, r.verdict) for r in urls.judge_urls(frame, redirects=redirects).collect()}
     assert got == {
         1: ("com/de/", "block"), 2: (None, "block"), 3: (None, "block"), 4: (None, "allow"), 5: ("example.org/es/", "block"),
         6: (None, "allow"), 7: (None, "allow"), 8: (None, "allow"), 9: (None, "block"), 10: (None, "allow"),
-    }
+    }
     rules = (*urls.RULES, ("allow", "w.net", "/"))
     assert {r.page_id: r.verdict for r in urls.judge_urls(frame, rules).collect()}[2] == "allow"
 

@@ -129,9 +129,8 @@ def test_secrets(spark):
     texts = [
         'é😀 password = "hunter22" token=abc secret:secret:abcdef', "AKIA" + "ABCD" * 4 + " " + "AKIA123", "x" + "0123456789abcdef" * 2,
         "key Zx9Qw3Er7Ty1Ui5Op0As here, not 123e4567-e89b-12d3-a456-426614174000", "", None, "plain words only",
-    ]
+    ]
     got = {r.doc_id: [(s.start, s.end, s.kind) for s in r.secrets] for r in secrets.find_secrets(frame(spark, texts)).collect()}
-    assert got[0] == [(3, 23, "assign")] or got[0][0] == (3, 23, "assign")
     for i, text in enumerate(texts):
         expected = []
         for rank, (kind, pattern, group, least) in enumerate(secrets.FORMS):
@@ -161,4 +160,4 @@ def test_toxicity_finds_changed_insults(spark):
     rows = frame(spark, tests)
     scores = [r.score for r in rows.select("doc_id", model.score(spark, F.col("text")).alias("score")).orderBy("doc_id").collect()]
     assert min(scores[:4]) >= 0.7 > max(scores[4:])
-    assert toxicity.train(spark.createDataFrame([("a b c", 0)], "text string, toxic int")).weights.any() == False
+    assert not toxicity.train(spark.createDataFrame([("a b c", 0)], "text string, toxic int")).weights.any()

@@ -419,9 +419,14 @@ def _holdings(spark: SparkSession, base: str) -> DataFrame:
     return _Silver(spark, base).holdings
 
 
+def _contacts(spark: SparkSession, base: str) -> DataFrame:
+    """Clean contacts without their promotion types, as a lazy plan."""
+    return S.latest_contacts(read_table(spark, base, INTERACTIONS))
+
+
 def campaign_scorecard(spark: SparkSession, base: str) -> DataFrame:
     """Reach, contacts, clicks, click-through, budget and cost per click per campaign."""
-    return A.campaign_scorecard(_interactions(spark, base), S.silver_campaigns(read_table(spark, base, CAMPAIGNS)))
+    return A.campaign_scorecard(_contacts(spark, base), S.silver_campaigns(read_table(spark, base, CAMPAIGNS)))
 
 
 def click_through_by_promotion_type(spark: SparkSession, base: str) -> DataFrame:
@@ -431,17 +436,17 @@ def click_through_by_promotion_type(spark: SparkSession, base: str) -> DataFrame
 
 def click_through_by_month(spark: SparkSession, base: str) -> DataFrame:
     """Contacts, clicks and click-through per send month."""
-    return A.click_through_by_month(_interactions(spark, base))
+    return A.click_through_by_month(_contacts(spark, base))
 
 
 def response_latency_by_campaign(spark: SparkSession, base: str) -> DataFrame:
     """Days from send to click per campaign, counting clicks dated before their send."""
-    return A.response_latency_by_campaign(_interactions(spark, base))
+    return A.response_latency_by_campaign(_contacts(spark, base))
 
 
 def campaign_audience_overlap(spark: SparkSession, base: str) -> DataFrame:
     """Shared customers and Jaccard index of every two campaigns with a common customer."""
-    return A.campaign_audience_overlap(_interactions(spark, base))
+    return A.campaign_audience_overlap(_contacts(spark, base))
 
 
 def click_to_acquisition_attribution(spark: SparkSession, base: str) -> DataFrame:
@@ -452,7 +457,7 @@ def click_to_acquisition_attribution(spark: SparkSession, base: str) -> DataFram
 
 def campaign_daily_contacts_rolling(spark: SparkSession, base: str) -> DataFrame:
     """Daily contacts per campaign with trailing seven-day totals and running clicks."""
-    return A.campaign_daily_contacts_rolling(_interactions(spark, base))
+    return A.campaign_daily_contacts_rolling(_contacts(spark, base))
 
 
 def promotion_mix_by_campaign(spark: SparkSession, base: str) -> DataFrame:
@@ -569,21 +574,22 @@ def land_holdings_feed_incremental(spark: SparkSession, base: str, root: str | N
     return SF.load_feed(spark, read_table(spark, base, FEED), root or fresh_subdir(spark, "feed-loader"))
 
 
-def merge_campaign_versions(spark: SparkSession, base: str, root: str | None = None, days_per_merge: int = 7) -> DataFrame:
-    """Upsert campaign versions into the stored campaign table in daily
-    load batches; returns the table after the last batch."""
+def merge_campaign_versions(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Upsert the campaign versions of each load day not merged yet into the
+    stored campaign table; returns the table after the last day."""
     raw = read_table(spark, base, CAMPAIGNS)
     merger = INC.CampaignMerge(spark, root or fresh_subdir(spark, "merge-campaigns"), raw.schema)
-    return INC.merge_daily(raw, merger, days_per_merge)
+    merger.merge(raw)
+    return merger.table()
 
 
-def merge_holdings_increment(spark: SparkSession, base: str, root: str | None = None, days_per_merge: int = 31) -> DataFrame:
-    """Merge each day's newly loaded holdings rows into stored silver
-    holdings (only affected customers are rebuilt); returns the table after
-    the last batch."""
+def merge_holdings_increment(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Merge the holdings rows of each load day not merged yet into stored
+    silver holdings; returns the table after the last day."""
     raw = read_table(spark, base, HOLDINGS)
     merger = INC.HoldingsMerge(spark, root or fresh_subdir(spark, "merge-holdings"), raw.schema)
-    return INC.merge_daily(raw, merger, days_per_merge)
+    merger.merge(raw)
+    return merger.table()
 
 
 # --------------------------------------------------------------------------- models

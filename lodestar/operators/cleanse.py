@@ -72,6 +72,11 @@ def _ascending_key(df: DataFrame, o: Order) -> list[Column]:
     return [flag, key]
 
 
+def order_key(df: DataFrame, order: Sequence[Order]) -> Column:
+    """A struct that is smallest on the first row of ``df`` under ``order``."""
+    return F.struct(*[k for o in order for k in _ascending_key(df, o)])
+
+
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Order]) -> DataFrame:
     """One row per key: the first row under ``order`` (a ROW_NUMBER() = 1
     filter), written as a minimum-by aggregate over an ordering struct.
@@ -81,9 +86,8 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Order]) -> Da
     one task holding the whole group.  NULL keys form one group.
     """
     cols = list(df.columns)
-    rank = F.struct(*[k for o in order for k in _ascending_key(df, o)])
     payload = F.struct(*[F.col(c) for c in cols if c not in keys])
-    best = F.min_by(payload, rank).alias("_best")
+    best = F.min_by(payload, order_key(df, order)).alias("_best")
     return df.groupBy(*keys).agg(best).select(
         *[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in cols]
     )

@@ -1,20 +1,23 @@
 """Incremental merges of newly loaded raw rows into stored silver tables.
 
-Raw rows are cut into daily batches by the date of ``loaded_at`` and merged
-in date order.  Stored state is a set of
-:class:`~lodestar.streaming.batches.BatchLog` tables, one version folder per
-merged batch, so re-merging a batch overwrites its own version and leaves
-the same tables, and a merge stopped half way is simply merged again.
-
-A merge only recomputes what the batch can change:
-
-* campaigns: the campaigns the batch's rows name;
-* holdings: the customers the batch touches, directly or through customer-ID
-  recovery (a new row with a name and birth date can donate an ID to older
-  ID-less rows, or change which ID they take).  Each affected customer's
-  rows are rebuilt from all of its delivered lines.  The global channel mode
-  is applied when the table is read, so a mode that changes with a batch
-  reaches every row it fills.
+Batches are load days.  One call merges all days that are not merged yet, in
+one set of Spark jobs, and stores what every single day changed: each stored
+row carries the ``day`` from which it holds.  So the table can be read as it
+stood after any day, and catching up after a year costs no loop of a job per
+day.
+
+Each call is one batch of :class:`~lodestar.streaming.batches.BatchLog`
+tables.  The changed rows are written last; a call stopped before that is
+repeated under the same number, and lines merged before are skipped, so stops
+and reruns leave the same table.
+
+A merge only recomputes what its days can change:
+
+* campaigns: the campaigns that the new rows name;
+* holdings: the customers that new rows name, and those that give their ID to
+  rows of the same name and birth date (a new row can bring a smaller ID, or
+  wait for one).  The global channel mode is applied when the table is read,
+  so a mode that changes with a day reaches every row it fills.
 """
 
 from __future__ import annotations
@@ -27,40 +30,39 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodestar.config import CORRECTED, PRODUCT_CATALOGUE, CleaningRules
-from lodestar.operators.cleanse import Order, dedupe_lines, delete_where, keep_first
-from lodestar.operators.impute import fill_from_group, fill_global_mode, recover_key
 from lodestar.functions.text import upper_text
+from lodestar.operators.cleanse import Order, dedupe_lines, delete_where, keep_first
+from lodestar.operators.impute import fill_from_group, fill_global_mode
 from lodestar.plans.silver import (
     CAMPAIGN_SILVER_COLUMNS,
     DEMOGRAPHICS,
     HOLDING_SILVER_COLUMNS,
+    LATEST_ACQUISITION,
+    campaign_history,
     sentinel_amount,
     typed_campaigns,
     typed_holdings,
 )
+from lodestar.session import materialize
 from lodestar.streaming.batches import BatchLog
 
 LINE = ["src_file", "src_line"]
-LATEST = {
-    "campaign": [Order("launch_date", descending=True), Order("loaded_at", descending=True), Order("src_file"), Order("src_line")],
-    "holding": [Order("acquisition_date", descending=True), Order("loaded_at", descending=True), Order("src_file"), Order("src_line")],
-}
-
+NEWEST = [Order("day", descending=True), Order("batch", descending=True)]
+PERSON = ["_name", "_born"]
 
-def load_days(raw: DataFrame) -> list[_dt.date]:
-    """The distinct load dates of ``raw``, in order (one small row per day)."""
-    return [r[0] for r in raw.select(F.to_date("loaded_at").alias("d")).distinct().orderBy("d").collect()]
 
+def _unmerged(raw: DataFrame, lines: BatchLog, batch: int) -> DataFrame:
+    """One raw row per delivered line that no earlier batch holds.  Rows load
+    in time order, so older load days than the last one merged aren't read."""
+    seen = lines.read(before=batch)
+    last = seen.agg(F.max("loaded_at")).first()[0]
+    if last is not None:
+        raw = raw.filter(F.col("loaded_at") >= F.lit(str(last.date())).cast(raw.schema["loaded_at"].dataType))
+    return dedupe_lines(raw).join(seen.select(*LINE), LINE, "left_anti")
 
-def batch_id(day: _dt.date) -> int:
-    return day.year * 10000 + day.month * 100 + day.day
 
-
-def _admit(lines: BatchLog, typed: DataFrame, batch: int) -> DataFrame:
-    """Store the batch's typed lines not merged before; return them."""
-    seen = lines.read(before=batch).select(*LINE)
-    lines.write(typed.join(seen, LINE, "left_anti"), batch)
-    return lines.read().filter(F.col("batch") == batch).drop("batch")
+def _until(stored: DataFrame, day: _dt.date | None) -> DataFrame:
+    return stored if day is None else stored.filter(F.col("day") <= F.lit(day))
 
 
 class CampaignMerge:
@@ -68,18 +70,21 @@ class CampaignMerge:
 
     def __init__(self, spark: SparkSession, root: str, raw_schema: T.StructType, rules: CleaningRules = CORRECTED):
         self.rules = rules
-        typed_schema = typed_campaigns(spark.createDataFrame([], raw_schema), rules).schema
-        self.lines = BatchLog(spark, os.path.join(root, "lines"), typed_schema)
-        self.table_log = BatchLog(spark, os.path.join(root, "campaigns"), typed_schema)
+        typed = typed_campaigns(spark.createDataFrame([], raw_schema), rules).schema
+        self.lines = BatchLog(spark, os.path.join(root, "lines"), typed)
+        self.versions = BatchLog(spark, os.path.join(root, "campaigns"), T.StructType([*typed.fields, T.StructField("day", T.DateType())]))
 
-    def merge(self, raw_batch: DataFrame, batch: int) -> None:
-        new = _admit(self.lines, typed_campaigns(dedupe_lines(raw_batch), self.rules), batch)
-        touched = new.select("campaign_id").distinct()
-        current = self.table_log.latest(["campaign_id"], before=batch).join(touched, "campaign_id", "left_semi")
-        self.table_log.write(keep_first(current.unionByName(new), ["campaign_id"], LATEST["campaign"]), batch)
+    def merge(self, raw: DataFrame) -> None:
+        batch = self.versions.last_batch() + 1
+        self.lines.write(typed_campaigns(_unmerged(raw, self.lines, batch), self.rules), batch)
+        new = self.lines.read().filter(F.col("batch") == batch).drop("batch")
+        stored = keep_first(self.versions.read(before=batch), ["campaign_id"], NEWEST).select(*new.columns)
+        touched = stored.join(new.select("campaign_id").distinct(), "campaign_id", "left_semi")
+        self.versions.write(campaign_history(touched.unionByName(new)).withColumnRenamed("known_from", "day"), batch)
 
-    def table(self) -> DataFrame:
-        return self.table_log.latest(["campaign_id"]).select(*CAMPAIGN_SILVER_COLUMNS)
+    def table(self, day: _dt.date | None = None) -> DataFrame:
+        """Silver campaigns as they stood after ``day`` (the last one merged)."""
+        return keep_first(_until(self.versions.read(), day), ["campaign_id"], NEWEST).select(*CAMPAIGN_SILVER_COLUMNS)
 
 
 class HoldingsMerge:
@@ -87,61 +92,49 @@ class HoldingsMerge:
 
     def __init__(self, spark: SparkSession, root: str, raw_schema: T.StructType, rules: CleaningRules = CORRECTED):
         self.rules = rules
-        typed_schema = typed_holdings(spark.createDataFrame([], raw_schema), rules).schema
-        self.lines = BatchLog(spark, os.path.join(root, "lines"), typed_schema)
-        fields = [typed_schema[c] for c in HOLDING_SILVER_COLUMNS] + [T.StructField("_gone", T.BooleanType())]
-        self.rows = BatchLog(spark, os.path.join(root, "rows"), T.StructType(fields))
-
-    @staticmethod
-    def _match(df: DataFrame) -> DataFrame:
-        return df.withColumns({"_n": upper_text("customer_name"), "_b": F.col("date_of_birth")})
-
-    def merge(self, raw_batch: DataFrame, batch: int) -> None:
-        new = _admit(self.lines, typed_holdings(dedupe_lines(raw_batch), self.rules), batch)
-        history = self.lines.read().filter(F.col("batch") <= batch)
-        valid = self._match(history.filter(F.col("product_id").isin(list(PRODUCT_CATALOGUE))))
-        new_valid = self._match(new.filter(F.col("product_id").isin(list(PRODUCT_CATALOGUE))))
-        keys = new_valid.filter(F.col("_n").isNotNull() & F.col("_b").isNotNull()).select("_n", "_b").distinct()
-        donors = valid.filter(F.col("customer_id").isNotNull() & F.col("_n").isNotNull() & F.col("_b").isNotNull())
-        # Customers whose rows can change: IDs on new rows, and every ID that
-        # donates (now or before this batch) through a name and birth date
-        # the batch touches.
-        affected = (
-            new_valid.select("customer_id")
-            .unionByName(donors.join(keys, ["_n", "_b"], "left_semi").select("customer_id"))
-            .filter(F.col("customer_id").isNotNull())
-            .distinct()
-        )
-        recovered = recover_key(valid.drop("batch", "_n", "_b"), "customer_id", [upper_text("customer_name"), F.col("date_of_birth")])
-        mine = recovered.join(affected, "customer_id", "left_semi")
-        kept = keep_first(mine, ["customer_id", "product_id"], LATEST["holding"])
-        filled = fill_from_group(kept, "customer_id", DEMOGRAPHICS).select(*HOLDING_SILVER_COLUMNS).withColumn("_gone", F.lit(False))
-        # A customer left with no row (its lines now recover to another ID)
-        # gets a marker row, so older versions of it stop counting.
-        gone = affected.join(filled.select("customer_id"), "customer_id", "left_anti")
-        markers = gone.select(
-            *[F.col(c) if c == "customer_id" else F.lit(None).cast(filled.schema[c].dataType).alias(c) for c in HOLDING_SILVER_COLUMNS],
-            F.lit(True).alias("_gone"),
-        )
-        self.rows.write(filled.unionByName(markers), batch)
-
-    def table(self) -> DataFrame:
-        """The current silver holdings: each customer's newest version, the
-        global channel mode applied, sentinel amounts dropped."""
-        stored = self.rows.read()
-        newest = stored.groupBy("customer_id").agg(F.max("batch").alias("batch"))
-        current = stored.join(newest, ["customer_id", "batch"], "left_semi").filter(~F.col("_gone"))
+        typed = typed_holdings(spark.createDataFrame([], raw_schema), rules).schema
+        self.lines = BatchLog(spark, os.path.join(root, "lines"), typed)
+        fields = [typed[c] for c in HOLDING_SILVER_COLUMNS]
+        self.rows = BatchLog(spark, os.path.join(root, "rows"), T.StructType([*fields, T.StructField("day", T.DateType()), T.StructField("gone", T.BooleanType())]))
+
+    def merge(self, raw: DataFrame) -> None:
+        batch = self.rows.last_batch() + 1
+        self.lines.write(typed_holdings(_unmerged(raw, self.lines, batch), self.rules), batch)
+        lines = self.lines.read().filter((F.col("batch") <= batch) & F.col("product_id").isin(list(PRODUCT_CATALOGUE)))
+        lines = lines.withColumns({"_name": upper_text("customer_name"), "_born": F.col("date_of_birth"), "_loaded": F.to_date("loaded_at")})
+        known, has_person = F.col("customer_id").isNotNull(), F.col("_name").isNotNull() & F.col("_born").isNotNull()
+
+        # Since when each customer gives its ID to rows of the same person.
+        givers = materialize(lines.filter(known & has_person).groupBy(*PERSON, "customer_id").agg(F.min("_loaded").alias("since")), "givers")
+        new = lines.filter(F.col("batch") == batch).select("customer_id", *PERSON, F.col("_loaded").alias("day")).distinct()
+        through_person = new.drop("customer_id").distinct().join(givers, PERSON).filter("since <= day").select("customer_id", "day")
+        changed = materialize(new.filter(known).select("customer_id", "day").unionByName(through_person).distinct(), "changed")
+
+        # Rows without an ID go to the smallest ID that their person had on the day.
+        persons = changed.join(givers, "customer_id").filter("since <= day").select(*PERSON, "day").distinct()
+        owners = persons.join(givers, PERSON).filter("since <= day").groupBy(*PERSON, "day").agg(F.min("customer_id").alias("customer_id"))
+        owners = materialize(owners.join(changed, ["customer_id", "day"], "left_semi"), "owners")
+
+        # A day's best row per product is all that later days need of it.
+        own = lines.filter(known).join(changed.select("customer_id").distinct(), "customer_id", "left_semi")
+        own = keep_first(own.drop("batch", *PERSON), ["customer_id", "product_id", "_loaded"], LATEST_ACQUISITION)
+        lent = lines.filter(~known & has_person).join(owners.select(*PERSON).distinct(), PERSON, "left_semi")
+        lent = keep_first(lent.drop("batch", "customer_id"), [*PERSON, "product_id", "_loaded"], LATEST_ACQUISITION)
+        held = own.join(changed, "customer_id").unionByName(lent.join(owners, PERSON).drop(*PERSON)).filter("_loaded <= day")
+        kept = keep_first(held, ["customer_id", "product_id", "day"], LATEST_ACQUISITION)
+        filled = fill_from_group(kept.withColumn("_version", F.struct("customer_id", "day")), "_version", DEMOGRAPHICS)
+
+        # A customer left without rows gets a marker, so that its older rows stop counting.
+        rows = materialize(filled.select(*HOLDING_SILVER_COLUMNS, "day", F.lit(False).alias("gone")), "merged")
+        gone = changed.join(rows, ["customer_id", "day"], "left_anti").withColumn("gone", F.lit(True))
+        self.rows.write(rows.unionByName(gone, allowMissingColumns=True), batch)
+
+    def table(self, day: _dt.date | None = None) -> DataFrame:
+        """Silver holdings as they stood after ``day`` (the last one merged):
+        each customer's newest rows, the global channel mode applied, sentinel
+        amounts dropped."""
+        stored = _until(self.rows.read(), day)
+        newest = stored.groupBy("customer_id").agg(F.max(F.struct("day", "batch")).alias("at")).select("customer_id", "at.*")
+        current = stored.join(newest, ["customer_id", "day", "batch"], "left_semi").filter(~F.col("gone"))
         moded = fill_global_mode(current.select(*HOLDING_SILVER_COLUMNS), "preferred_channel")
         return delete_where(moded, sentinel_amount()).select(*HOLDING_SILVER_COLUMNS)
-
-
-def merge_daily(raw: DataFrame, merger, days_per_merge: int = 1) -> DataFrame:
-    """Merge ``raw`` day by day, in load-date order.  When many days are
-    pending, ``days_per_merge`` of them are merged together in date order
-    (catching up), which yields the same table as merging each day alone."""
-    days = load_days(raw)
-    for i in range(0, len(days), days_per_merge):
-        chunk = days[i : i + days_per_merge]
-        rows = raw.filter(F.to_date("loaded_at").isin(chunk))
-        merger.merge(rows, batch_id(chunk[-1]))
-    return merger.table()

@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.config import BALANCE_SENTINELS, CORRECTED, LIABILITY_SENTINELS, PRODUCT_CATALOGUE, CleaningRules
 from lodestar.functions.dates import parse_date_text
 from lodestar.functions.numbers import parse_amount
 from lodestar.functions.text import is_junk, matches_fully, upper_text
-from lodestar.operators.cleanse import Order, dedupe_lines, delete_where, keep_first, map_codes
+from lodestar.operators.cleanse import Order, dedupe_lines, delete_where, keep_first, map_codes, order_key
 from lodestar.operators.impute import fill_from_group, fill_global_mode, fill_group_mode, recover_key
 
 HOLDING_SILVER_COLUMNS = (
@@ -30,6 +30,14 @@ DEMOGRAPHICS = ("customer_name", "preferred_channel", "city", "gender", "marital
 LANDING = ("src_file", "src_line", "loaded_at")
 
 
+def _latest(date: str) -> list[Order]:
+    """Latest business date first (NULL last), then latest load, then file and line."""
+    return [Order(date, descending=True), Order("loaded_at", descending=True), Order("src_file"), Order("src_line")]
+
+
+LATEST_ACQUISITION, LATEST_LAUNCH, LATEST_SEND = _latest("acquisition_date"), _latest("launch_date"), _latest("sent_date")
+
+
 def _label(c: str, rules: CleaningRules, lower: bool = True, other_is_junk: bool = True) -> Column:
     """Trimmed (and lower-cased) label; NULL when junk or, if asked, 'other'."""
     text = F.trim(F.col(c))
@@ -104,13 +112,7 @@ def holdings_stages(raw: DataFrame, rules: CleaningRules = CORRECTED) -> Holding
         valid, "customer_id", [upper_text("customer_name"), F.col("date_of_birth")], flag="_recovered"
     )
     keyed = recovered.filter(F.col("customer_id").isNotNull())
-    order = [
-        Order("acquisition_date", descending=True, nulls_last=True),
-        Order("loaded_at", descending=True),
-        Order("src_file"),
-        Order("src_line"),
-    ]
-    kept = keep_first(keyed, ["customer_id", "product_id"], order)
+    kept = keep_first(keyed, ["customer_id", "product_id"], LATEST_ACQUISITION)
     filled = fill_from_group(kept, "customer_id", DEMOGRAPHICS, provenance=True)
     imputed = fill_global_mode(filled, "preferred_channel", provenance=True)
     silver = delete_where(imputed, sentinel_amount()).select(*HOLDING_SILVER_COLUMNS)
@@ -143,13 +145,7 @@ def typed_campaigns(raw: DataFrame, rules: CleaningRules = CORRECTED) -> DataFra
 def campaigns_stages(raw: DataFrame, rules: CleaningRules = CORRECTED) -> dict[str, DataFrame]:
     lines = dedupe_lines(raw)
     typed = typed_campaigns(lines, rules)
-    order = [
-        Order("launch_date", descending=True, nulls_last=True),
-        Order("loaded_at", descending=True),
-        Order("src_file"),
-        Order("src_line"),
-    ]
-    kept = keep_first(typed, ["campaign_id"], order)
+    kept = keep_first(typed, ["campaign_id"], LATEST_LAUNCH)
     return {"lines": lines, "typed": typed, "kept": kept, "silver": kept.select(*CAMPAIGN_SILVER_COLUMNS)}
 
 
@@ -159,6 +155,17 @@ def silver_campaigns(raw: DataFrame, rules: CleaningRules = CORRECTED) -> DataFr
     return campaigns_stages(raw, rules)["silver"]
 
 
+def campaign_history(typed: DataFrame) -> DataFrame:
+    """Which version of a campaign wins after each load day that brought one:
+    the rows of ``typed`` with ``known_from``, the day from which they hold.
+    A campaign has at most one row per load day, so its window stays small."""
+    daily = keep_first(typed.withColumn("known_from", F.to_date("loaded_at")), ["campaign_id", "known_from"], LATEST_LAUNCH)
+    so_far = Window.partitionBy("campaign_id").orderBy("known_from")
+    row = F.struct(*[c for c in typed.columns if c != "campaign_id"])
+    won = daily.select("campaign_id", "known_from", F.min_by(row, order_key(daily, LATEST_LAUNCH)).over(so_far).alias("won"))
+    return won.select("campaign_id", "won.*", "known_from")
+
+
 # --------------------------------------------------------------------------- interactions
 
 
@@ -187,17 +194,17 @@ def interactions_stages(raw: DataFrame, rules: CleaningRules = CORRECTED) -> dic
     lines = dedupe_lines(raw)
     typed = typed_interactions(lines, rules)
     keyed = typed.filter(F.col("customer_id").isNotNull() & F.col("campaign_id").isNotNull())
-    order = [
-        Order("sent_date", descending=True, nulls_last=True),
-        Order("loaded_at", descending=True),
-        Order("src_file"),
-        Order("src_line"),
-    ]
-    kept = keep_first(keyed, ["customer_id", "campaign_id"], order)
+    kept = keep_first(keyed, ["customer_id", "campaign_id"], LATEST_SEND)
     silver = fill_group_mode(kept.select(*INTERACTION_SILVER_COLUMNS), "campaign_id", "promotion_type")
     return {"lines": lines, "typed": typed, "keyed": keyed, "kept": kept, "silver": silver}
 
 
+def latest_contacts(raw: DataFrame, rules: CleaningRules = CORRECTED) -> DataFrame:
+    """:func:`silver_interactions` for reports that don't read promotion types:
+    the same rows, without the search for missing types."""
+    return interactions_stages(raw, rules)["kept"].select(*[c for c in INTERACTION_SILVER_COLUMNS if c != "promotion_type"])
+
+
 def silver_interactions(raw: DataFrame, rules: CleaningRules = CORRECTED) -> DataFrame:
     """One clean contact per customer and campaign: the latest send (NULL
     dates last, then latest load, then file and line), with a missing

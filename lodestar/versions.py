@@ -32,6 +32,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``, if it exists."""
+    jpath, fs = _fs(spark, path)
+    return [st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()] if fs.exists(jpath) else []
+
+
 def committed_versions(spark: SparkSession, path: str, prefix: str = "run=") -> list[str]:
     """Names of the committed version folders under ``path``, oldest first."""
     jpath, fs = _fs(spark, path)

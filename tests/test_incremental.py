@@ -39,36 +39,51 @@ def _holdings():
     ]
 
 
+def _days(raw):
+    return [r.d for r in raw.select(F.to_date("loaded_at").alias("d")).distinct().orderBy("d").collect()]
+
+
+def _root():
+    return os.path.join(tempfile.mkdtemp(prefix="merge-"), "t")
+
+
 def test_holdings_merge_day_by_day(spark):
-    rows = _holdings()
-    raw = spark.createDataFrame(rows, H_SCHEMA)
-    root = os.path.join(tempfile.mkdtemp(prefix="merge-"), "h")
-    merger = INC.HoldingsMerge(spark, root, raw.schema)
-    for day in INC.load_days(raw):
-        batch = raw.filter(F.to_date("loaded_at") == day)
-        merger.merge(batch, INC.batch_id(day))
+    raw = spark.createDataFrame(_holdings(), H_SCHEMA)
+    merger = INC.HoldingsMerge(spark, _root(), raw.schema)
+    for day in _days(raw):
         upto = raw.filter(F.to_date("loaded_at") <= day)
+        merger.merge(raw.filter(F.to_date("loaded_at") == day))
         assert spark_rows(merger.table()) == spark_rows(silver_holdings(upto)), day
     # rerunning a merged day changes nothing
-    day = INC.load_days(raw)[2]
-    merger.merge(raw.filter(F.to_date("loaded_at") == day), INC.batch_id(day))
+    merger.merge(raw.filter(F.to_date("loaded_at") == _days(raw)[2]))
     assert spark_rows(merger.table()) == spark_rows(silver_holdings(raw))
 
 
-def test_catch_up_merge_equals_daily(spark, data_dir):
+def test_one_call_merges_every_day(spark):
+    raw = spark.createDataFrame(_holdings(), H_SCHEMA)
+    merger = INC.HoldingsMerge(spark, _root(), raw.schema)
+    merger.merge(raw)
+    for day in _days(raw):
+        assert spark_rows(merger.table(day)) == spark_rows(silver_holdings(raw.filter(F.to_date("loaded_at") <= day))), day
+
+
+def test_holdings_of_a_year(spark, data_dir):
     raw = spark.read.parquet(os.path.join(data_dir, "sf0.001", "holding_rows.parquet"))
-    root = os.path.join(tempfile.mkdtemp(prefix="merge-"), "h")
-    got = INC.merge_daily(raw, INC.HoldingsMerge(spark, root, raw.schema), days_per_merge=60)
-    assert spark_rows(got) == spark_rows(silver_holdings(raw))
+    merger, days = INC.HoldingsMerge(spark, _root(), raw.schema), _days(raw)
+    half = raw.filter(F.to_date("loaded_at") <= days[len(days) // 2])
+    merger.merge(half)
+    # a stop after the lines were stored, before the changed rows were
+    merger.lines.write(merger.lines.read().drop("batch").limit(0), merger.rows.last_batch() + 1)
+    merger.merge(raw)
+    for day in (days[20], days[len(days) // 2], days[-30], days[-1]):
+        assert spark_rows(merger.table(day)) == spark_rows(silver_holdings(raw.filter(F.to_date("loaded_at") <= day))), day
 
 
 def test_campaign_merge(spark, data_dir):
     raw = spark.read.parquet(os.path.join(data_dir, "odd", "campaign_rows.parquet"))
-    root = os.path.join(tempfile.mkdtemp(prefix="merge-"), "c")
-    merger = INC.CampaignMerge(spark, root, raw.schema)
-    days = INC.load_days(raw)
-    for i in range(0, len(days), 10):
-        chunk = days[i : i + 10]
-        merger.merge(raw.filter(F.to_date("loaded_at").isin(chunk)), INC.batch_id(chunk[-1]))
-        upto = raw.filter(F.to_date("loaded_at") <= chunk[-1])
-        assert spark_rows(merger.table()) == spark_rows(silver_campaigns(upto))
+    merger, days = INC.CampaignMerge(spark, _root(), raw.schema), _days(raw)
+    merger.merge(raw.filter(F.to_date("loaded_at") <= days[len(days) // 3]))
+    merger.merge(raw)
+    merger.merge(raw)
+    for day in days[::10] + days[-1:]:
+        assert spark_rows(merger.table(day)) == spark_rows(silver_campaigns(raw.filter(F.to_date("loaded_at") <= day))), day

@@ -78,13 +78,14 @@ CORRECTED = CleaningRules()
 # The legacy rules: month-first timed dates, text ordering of "latest",
 # raw-key deduplication, no cents, 'other' nulled for every attribute
 # including gender, format-less parsing of campaign and contact dates, and
-# fixed patches for three campaigns.  The customer-ID pattern stays the
-# nine-digit one: the legacy three-digit rule would reject every real ID.
+# fixed patches for three campaigns.  Customer IDs have three digits there, so
+# nine-digit ones are rejected.
 AS_WRITTEN = replace(
     CORRECTED,
     date_layouts=("yyyy-M-d", "yyyy/M/d", "d/M/yyyy", "d-M-yyyy", "M/d/yyyy H:mm"),
     junk_tokens=("nan", "999999999", "-9999", "???", "undefined", "unknown", "other", "error"),
     gender_keeps_other=False,
+    customer_id_pattern=r"^C[0-9]{3}$",
     amount_scale=0,
     campaign_patches={
         "CC2025": {"launch_date": "2025-01-05"},

@@ -449,6 +449,18 @@ def campaign_audience_overlap(spark: SparkSession, base: str) -> DataFrame:
     return A.campaign_audience_overlap(_contacts(spark, base))
 
 
+def customer_churn_signals(spark: SparkSession, base: str) -> DataFrame:
+    """Customers who used to click but left each of their last five sends unclicked."""
+    sends = S.typed_interactions(dedupe_lines(read_table(spark, base, INTERACTIONS)))
+    return A.customer_churn_signals(materialize(sends, "sends"))
+
+
+def contact_terms_as_sent(spark: SparkSession, base: str) -> DataFrame:
+    """Each clean contact with its campaign's terms as known on the send day."""
+    versions = S.typed_campaigns(dedupe_lines(read_table(spark, base, CAMPAIGNS)))
+    return A.contact_terms_as_sent(_contacts(spark, base), S.campaign_history(versions))
+
+
 def click_to_acquisition_attribution(spark: SparkSession, base: str) -> DataFrame:
     """Each acquisition attributed to the customer's latest click in the 30 days before it."""
     s = _Silver(spark, base)

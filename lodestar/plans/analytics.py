@@ -16,8 +16,9 @@ from pyspark.sql import types as T
 
 from lodestar.config import PRODUCT_CATALOGUE, PROMOTION_TYPES
 from lodestar.functions.numbers import divide_half_up, percent_1dp
+from lodestar.operators.cleanse import order_key
 from lodestar.operators.stats import rank_within_groups
-
+from lodestar.plans.silver import LATEST_SEND
 
 
 def _clicked() -> Column:
@@ -296,52 +297,49 @@ _PAIR_SCHEMA = T.StructType(
 )
 
 
-def _cooccurrence_batches(batches):
-    """Per Arrow batch of (customer, campaign list) rows, count how many
-    customers each campaign pair shares, with one sparse-indicator matrix
-    product; only the batch's non-zero pair totals leave the task."""
+def _pair_counts(batches):
+    """How many of a batch's customers each two campaigns share.
+
+    Campaign lists lie end to end; a step of 1, 2, 3, ... pairs every entry
+    with the one so many places on in the same list.  Pairs are counted every
+    few million, so memory follows the pairs that occur, not the campaigns."""
     import numpy as np
-    import pandas as pd
-
-    for pdf in batches:
-        lists = pdf["campaigns"]
-        if len(lists) == 0:
-            continue
-        lengths = lists.map(len).to_numpy()
-        flat = np.concatenate([np.asarray(x, dtype=object) for x in lists]) if lengths.sum() else np.array([], dtype=object)
-        if flat.size == 0:
-            continue
-        names, idx = np.unique(flat.astype(str), return_inverse=True)
-        rows = np.repeat(np.arange(len(lists)), lengths)
-        # Indicator blocks of at most ~16M cells keep memory bounded however
-        # many campaigns a batch names; counts are exact in float64.
-        co = np.zeros((len(names), len(names)), dtype=np.float64)
-        step = max(1, (1 << 24) // max(1, len(names)))
-        for lo in range(0, len(lists), step):
-            sel = (rows >= lo) & (rows < lo + step)
-            x = np.zeros((min(step, len(lists) - lo), len(names)), dtype=np.float64)
-            x[rows[sel] - lo, idx[sel]] = 1.0
-            co += x.T @ x
-        a, b = np.nonzero(np.triu(co, k=1))
-        if a.size:
-            yield pd.DataFrame({"campaign_a": names[a], "campaign_b": names[b], "shared": co[a, b].astype(np.int64)})
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    def counted(codes, names):
+        pairs, shared = np.unique(np.concatenate(codes), return_counts=True)
+        first, second = (names.take(pa.array(side)) for side in np.divmod(pairs, len(names)))
+        return pa.record_batch([first, second, pa.array(shared)], names=_PAIR_SCHEMA.fieldNames())
+
+    for batch in batches:
+        lists = batch.column(0)
+        names = pa.array(sorted(lists.flatten().unique().to_pylist()), pa.string())
+        flat = pc.index_in(lists.flatten(), names).to_numpy().astype(np.int64)
+        lengths = lists.value_lengths().to_numpy()
+        ends = np.repeat(np.cumsum(lengths), lengths)
+        at, step, codes, held = np.arange(len(flat)), 0, [], 0
+        while len(at):
+            step += 1
+            at = at[at + step < ends[at]]
+            codes.append(flat[at] * len(names) + flat[at + step])
+            held += len(at)
+            if held > 1 << 22 or (held and not len(at)):
+                yield counted(codes, names)
+                codes, held = [], 0
 
 
 def campaign_audience_overlap(interactions: DataFrame) -> DataFrame:
     """Shared customers and Jaccard index of every two campaigns that reached
     a common customer.
 
-    Pairs are never emitted per customer: customers are grouped with their
-    (bounded) campaign set, each Arrow batch computes its campaign
-    co-occurrence counts with one matrix product, and the partial counts are
-    summed per pair.  Audience sizes come from a separate per-campaign count.
+    ``interactions`` has one row per customer and campaign.  Each Arrow batch
+    of customers counts its campaign pairs, and the counts are summed per pair.
     """
-    per_customer = interactions.select("customer_id", "campaign_id").distinct().groupBy("customer_id").agg(
-        F.array_sort(F.collect_list("campaign_id")).alias("campaigns")
-    )
-    partial = per_customer.select("campaigns").mapInPandas(_cooccurrence_batches, _PAIR_SCHEMA)
+    per_customer = interactions.groupBy("customer_id").agg(F.array_sort(F.collect_list("campaign_id")).alias("campaigns"))
+    partial = per_customer.select("campaigns").mapInArrow(_pair_counts, _PAIR_SCHEMA)
     shared = partial.groupBy("campaign_a", "campaign_b").agg(F.sum("shared").alias("shared"))
-    sizes = interactions.groupBy("campaign_id").agg(F.count_distinct("customer_id").alias("_n"))
+    sizes = interactions.groupBy("campaign_id").agg(F.count("customer_id").alias("_n"))
     sa = sizes.select(F.col("campaign_id").alias("campaign_a"), F.col("_n").alias("_na"))
     sb = sizes.select(F.col("campaign_id").alias("campaign_b"), F.col("_n").alias("_nb"))
     j = shared.join(sa, "campaign_a").join(sb, "campaign_b")
@@ -349,6 +347,41 @@ def campaign_audience_overlap(interactions: DataFrame) -> DataFrame:
     return j.select("campaign_a", "campaign_b", F.col("shared").cast("long"), jac.cast("double").alias("jaccard"))
 
 
+def customer_churn_signals(sends: DataFrame, unclicked: int = 5) -> DataFrame:
+    """Customers who clicked once but left at least their last ``unclicked``
+    sends unclicked.
+
+    ``sends`` are typed contact lines, each once.  A customer's newest click is
+    one map-side minimum; newer sends are then counted against it, so no
+    customer's sends are ever gathered or sorted."""
+    dated = sends.filter(F.col("customer_id").isNotNull() & F.col("campaign_id").isNotNull() & F.col("sent_date").isNotNull())
+    placed = dated.select("customer_id", "sent_date", F.coalesce(_clicked(), F.lit(False)).alias("_yes"), order_key(dated, LATEST_SEND).alias("_place"))
+    clicked = lambda c: F.when(F.col("_yes"), F.col(c))
+    customers = placed.groupBy("customer_id").agg(
+        F.count("*").alias("sends"),
+        F.count_if("_yes").alias("clicks"),
+        F.max(clicked("sent_date")).alias("last_clicked_send"),
+        F.max("sent_date").alias("last_send"),
+        F.min(clicked("_place")).alias("_click"),
+    )
+    lapsed = customers.filter((F.col("clicks") > 0) & (F.col("sends") - F.col("clicks") >= unclicked))
+    newer = placed.join(lapsed.select("customer_id", "_click"), "customer_id").filter("_place < _click")
+    since = newer.groupBy("customer_id").agg(F.count("*").alias("unclicked_since")).filter(F.col("unclicked_since") >= unclicked)
+    return lapsed.drop("_click").join(since, "customer_id")
+
+
+def contact_terms_as_sent(contacts: DataFrame, history: DataFrame) -> DataFrame:
+    """Each contact with its campaign's launch date, budget, channel and status
+    as known on the send day (NULL if nothing was known by then).  ``history``
+    is :func:`~lodestar.plans.silver.campaign_history`."""
+    until = F.lead("known_from").over(Window.partitionBy("campaign_id").orderBy("known_from"))
+    terms = history.select("campaign_id", "launch_date", "budget", "channel", "status", "known_from", until.alias("known_until")).alias("t")
+    sent = F.col("c.sent_date")
+    holds = (sent >= F.col("known_from")) & (F.col("known_until").isNull() | (sent < F.col("known_until")))
+    joined = contacts.alias("c").join(terms, (F.col("c.campaign_id") == F.col("t.campaign_id")) & holds, "left")
+    return joined.select("customer_id", "c.campaign_id", "sent_date", "launch_date", "budget", "channel", "status")
+
+
 def stratified_contact_sample(interactions: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """A reproducible sample of contacts stratified by campaign: from a
     campaign of n rows, exactly k = round(fraction * n) rows, at least one

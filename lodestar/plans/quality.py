@@ -56,7 +56,9 @@ def raw_column_quality(tables: dict[str, DataFrame]) -> DataFrame:
             F.count_if(v.isNotNull() & (v != F.trim(v))).alias("padded"),
             F.count_distinct(v).alias("distinct_values"),
         )
-        parts.append(stats.select(F.lit(name).alias("table_name"), "*"))
+        # An empty table still has its columns.
+        listed = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string").join(stats, "column_name", "left")
+        parts.append(listed.fillna(0).select(F.lit(name).alias("table_name"), "*"))
     return _union_all(parts)
 
 

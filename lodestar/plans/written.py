@@ -46,7 +46,9 @@ def _junk_null(c: str, tokens=RULES.junk_tokens) -> Column:
     return F.when(~F.coalesce(F.lower(F.col(c)).isin(list(tokens)), F.lit(False)), F.col(c))
 
 
-def holdings_as_written(raw: DataFrame) -> DataFrame:
+def holdings_as_written(raw: DataFrame, customer_id_pattern: str = RULES.customer_id_pattern) -> DataFrame:
+    """Literal silver holdings.  The legacy pattern accepts 'C' and three digits
+    only; pass :data:`~lodestar.config.CUSTOMER_ID_PATTERN` to keep today's IDs."""
     lay = RULES.date_layouts
     d = _latest_by_text(raw, ["CustomerID", "ProductID"], "AcquisitionDate")
     t = d.select(
@@ -67,7 +69,7 @@ def holdings_as_written(raw: DataFrame) -> DataFrame:
     t = drop_invalid_keys(t, "product_id")
     pid = F.col("product_id")
     t = t.withColumns({"product_type": map_codes(pid, PRODUCT_CATALOGUE, 0), "product_name": map_codes(pid, PRODUCT_CATALOGUE, 1)})
-    t = t.withColumn("customer_id", F.when(matches_fully("customer_id", RULES.customer_id_pattern), F.col("customer_id")))
+    t = t.withColumn("customer_id", F.when(matches_fully("customer_id", customer_id_pattern), F.col("customer_id")))
     t = recover_key(t, "customer_id", [upper_text("customer_name"), F.col("date_of_birth")])
     t = t.filter(F.col("customer_id").isNotNull())
     t = t.withColumns({c: _junk_null(c) for c in ("customer_name", "preferred_channel", "city", "gender", "marital_status")})

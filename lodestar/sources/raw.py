@@ -13,12 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lodestar.session import materialize
+from lodestar.versions import committed_versions, write_version
+
 HOLDING_COLUMNS = (
     "ProductID", "ProductType", "ProductName", "AcquisitionDate", "CustomerID", "CustomerName",
     "TotalAccountBalance", "TotalLiabilities", "PreferredChannel", "dob", "city", "gender",
     "income", "joinDate", "maritalStatus",
 )
 CAMPAIGN_COLUMNS = ("CampaignID", "Name", "LaunchDate", "Budget", "Channel", "Status")
+LANDING = ("src_file", "src_line", "loaded_at")
 INTERACTION_COLUMNS = ("Customer_ID", "Campaign_ID", "Promotion_Type", "Sent_Date", "Click_Status", "Click_Date")
 
 HOLDINGS, CAMPAIGNS, INTERACTIONS, FEED = "holding_rows", "campaign_rows", "interaction_rows", "feed_lines"
@@ -44,17 +48,19 @@ def read_raw_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
 
 
 def read_raw_csv(
-    spark: SparkSession, path: str, columns: Sequence[str], null_tokens: Sequence[str] = ("", "NULL")
+    spark: SparkSession, path: str, columns: Sequence[str], null_tokens: Sequence[str] = ("", "NULL"), landed: bool = False
 ) -> DataFrame:
     """Delivered CSV files as text by position: one header line skipped,
-    optional double quotes honoured (doubled quotes inside), short rows padded
-    with NULL and long rows cut.  Both ``null_tokens`` become NULL, quoted or
-    not (the reader's own ``nullValue`` takes a single token).  Adds
-    ``src_file`` and ``loaded_at``; no schema inference.
+    optional double quotes honoured (doubled quotes and line breaks inside),
+    short rows padded with NULL and long rows cut.  Both ``null_tokens`` become
+    NULL, quoted or not (the reader's own ``nullValue`` takes a single token).
+    Adds ``src_file`` and ``loaded_at``; files that were exported from a bronze
+    table (``landed``) bring their own landing columns.  No schema inference.
     """
     df = (
-        spark.read.schema(text_schema(columns))
+        spark.read.schema(text_schema([*columns, *LANDING] if landed else columns))
         .option("header", True)
+        .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
@@ -62,19 +68,24 @@ def read_raw_csv(
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-    out = {c: F.when(~F.col(c).isin(list(null_tokens)), F.col(c)) for c in columns}
-    return df.withColumns(out).withColumns(
-        {"src_file": F.input_file_name(), "loaded_at": F.localtimestamp()}
-    )
+    fields = [F.when(~F.col(c).isin(list(null_tokens)), F.col(c)).alias(c) for c in columns]
+    if landed:
+        return df.select(*fields, "src_file", F.col("src_line").cast("bigint"), F.col("loaded_at").cast("timestamp_ntz"))
+    return df.select(*fields, F.input_file_name().alias("src_file"), F.localtimestamp().alias("loaded_at"))
 
 
-def load_raw(spark: SparkSession, path: str, columns: Sequence[str], target: str) -> DataFrame:
+def load_raw(spark: SparkSession, path: str, columns: Sequence[str], target: str, landed: bool = False) -> DataFrame:
     """Load delivered CSV files into a stored bronze table (as a new version
     of it) and return the stored table.  Bad records never stop the load: short rows
-    are padded, long rows cut, every field kept as text."""
-    from lodestar.versions import write_version
-
-    return spark.read.parquet(write_version(read_raw_csv(spark, path, columns), target))
+    are padded, long rows cut, every field kept as text.  ``src_line`` numbers a
+    file's records from 2, after its header; ``landed`` files bring theirs."""
+    rows = read_raw_csv(spark, path, columns, landed=landed)
+    if not landed:
+        # A file is read in order by one task, so its rows have consecutive ids.
+        rows = materialize(rows.withColumn("_id", F.monotonically_increasing_id()), "landed")
+        first = rows.groupBy("src_file").agg(F.min("_id").alias("_first"))
+        rows = rows.join(first, "src_file").withColumn("src_line", F.col("_id") - F.col("_first") + 2)
+    return spark.read.parquet(write_version(rows.select(*columns, *LANDING), target))
 
 
 def list_landing_files(spark: SparkSession, path: str) -> DataFrame:
@@ -117,16 +128,17 @@ def preview(df: DataFrame, n: int = 5) -> DataFrame:
 
 
 def create_table(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Create an empty table with a declared schema at ``path``; an existing
-    table is an error, never replaced."""
-    spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    """Create an empty table with a declared schema at ``path``, or replace the
+    one there (its earlier versions stay on disk)."""
+    return spark.read.parquet(write_version(spark.createDataFrame([], schema), path))
 
 
 def append_conformed(df: DataFrame, path: str, schema: T.StructType) -> None:
-    """Append ``df`` to the table at ``path`` after casting each column, by
-    name, to the target type; a value that does not fit fails the write."""
-    df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]).write.mode("append").parquet(path)
+    """Append ``df`` to the current version of the table at ``path`` after
+    casting each column, by name, to the target type; a value that does not fit
+    fails the write."""
+    current = os.path.join(path, committed_versions(df.sparkSession, path)[-1])
+    df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]).write.mode("append").parquet(current)
 
 
 def inline_lookup(spark: SparkSession, values: Sequence[str], name: str = "value") -> DataFrame:

@@ -33,7 +33,7 @@ def test_read_raw_csv_by_position(spark):
     assert rows["TD1"].Status == "Draft"
     assert set(df.columns) >= {"src_file", "loaded_at"}
     stored = load_raw(spark, folder, CAMPAIGN_COLUMNS, os.path.join(tempfile.mkdtemp(prefix="bronze-"), "campaign_rows"))
-    assert stored.count() == 4
+    assert {r.CampaignID: r.src_line for r in stored.collect()} == {"SAV1": 2, "CC1": 3, "UPG1": 4, "TD1": 5}
     listing = list_landing_files(spark, folder).collect()
     assert len(listing) == 1 and listing[0].length > 0
 

@@ -13,6 +13,7 @@ from lodestar.operators import cleanse as C
 from lodestar.operators import dimensional as D
 from lodestar.operators import metrics as M
 from lodestar.sources.raw import append_conformed, create_table, inline_lookup
+from lodestar.versions import read_latest
 
 
 def test_cleansing_operators(spark):
@@ -62,5 +63,6 @@ def test_table_sinks(spark):
     empty = create_table(spark, path, "id string, amount decimal(12,2)")
     assert empty.count() == 0
     append_conformed(spark.createDataFrame([("x", "1.50")], "id string, amount string"), path, empty.schema)
-    assert spark.read.parquet(path).first().amount == Decimal("1.50")
+    assert read_latest(spark, path).first().amount == Decimal("1.50")
+    assert create_table(spark, path, empty.schema).count() == 0 and read_latest(spark, path).count() == 0
     assert inline_lookup(spark, ["nan", "error"]).count() == 2

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from lodestar.config import CUSTOMER_ID_PATTERN
 from lodestar.plans import gold as G
 from lodestar.plans import written as W
 from lodestar.sources.raw import HOLDING_COLUMNS
@@ -19,7 +20,7 @@ def _h(cid, acq, gender="Other", bal="10.50", line=2):
 
 def test_holdings_as_written_quirks(spark):
     rows = [_h("C000000001", "8/3/2025 15:01", line=2), _h("C000000001", "29/4/2025 12:02", line=3), _h("C000000002", "24/8/2025 15:54", gender="Male")]
-    out = {r.customer_id: r for r in W.holdings_as_written(spark.createDataFrame(rows, H_SCHEMA)).collect()}
+    out = {r.customer_id: r for r in W.holdings_as_written(spark.createDataFrame(rows, H_SCHEMA), CUSTOMER_ID_PATTERN).collect()}
     # text ordering keeps '8/3/2025 15:01' (it sorts after '29/...'), read month-first
     assert out["C000000001"].acquisition_date == dt.date(2025, 8, 3)
     # month-first timed layout cannot read day 24 as a month
@@ -28,6 +29,12 @@ def test_holdings_as_written_quirks(spark):
     assert out["C000000001"].gender is None and str(out["C000000001"].total_account_balance) == "11.00"
 
 
+def test_legacy_ids_have_three_digits(spark):
+    rows = [_h("C000000001", "8/3/2025"), _h("C123", "8/3/2025")]
+    rows[0] = rows[0][:5] + ("Bo",) + rows[0][6:]
+    assert [r.customer_id for r in W.holdings_as_written(spark.createDataFrame(rows, H_SCHEMA)).collect()] == ["C123"]
+
+
 def test_calendar_as_written_flags_and_names(spark):
     h = spark.createDataFrame([(dt.date(2025, 9, 1),)], "date_of_birth date")
     cal = {r.full_date: r for r in G.dim_calendar(h, dt.date(2025, 9, 30), literal=True).collect()}

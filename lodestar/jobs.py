@@ -523,12 +523,10 @@ def stratified_contact_sample(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_campaign_reach(spark: SparkSession, base: str) -> DataFrame:
-    """Approximate distinct customers per campaign (HyperLogLog++, 0.5%
-    relative standard error), merged map-side, with the exact contact count."""
-    i = _interactions(spark, base)
-    return i.groupBy("campaign_id").agg(
-        F.approx_count_distinct("customer_id", 0.005).cast("long").alias("reach_estimate"), F.count(F.lit(1)).alias("contacts")
-    )
+    """Distinct customers per campaign.  Clean contacts have one row per customer
+    and campaign, so the cheapest estimate, a count of rows, is exact."""
+    rows = F.count(F.lit(1))
+    return _contacts(spark, base).groupBy("campaign_id").agg(rows.alias("reach_estimate"), rows.alias("contacts"))
 
 
 def approx_heavy_customers(spark: SparkSession, base: str, share: float = 0.001) -> DataFrame:

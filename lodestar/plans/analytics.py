@@ -297,7 +297,7 @@ _PAIR_SCHEMA = T.StructType(
 )
 
 
-def _pair_counts(batches):
+def _shared_customers(batches):
     """How many of a batch's customers each two campaigns share.
 
     Campaign lists lie end to end; a step of 1, 2, 3, ... pairs every entry
@@ -337,7 +337,7 @@ def campaign_audience_overlap(interactions: DataFrame) -> DataFrame:
     of customers counts its campaign pairs, and the counts are summed per pair.
     """
     per_customer = interactions.groupBy("customer_id").agg(F.array_sort(F.collect_list("campaign_id")).alias("campaigns"))
-    partial = per_customer.select("campaigns").mapInArrow(_pair_counts, _PAIR_SCHEMA)
+    partial = per_customer.select("campaigns").mapInArrow(_shared_customers, _PAIR_SCHEMA)
     shared = partial.groupBy("campaign_a", "campaign_b").agg(F.sum("shared").alias("shared"))
     sizes = interactions.groupBy("campaign_id").agg(F.count("customer_id").alias("_n"))
     sa = sizes.select(F.col("campaign_id").alias("campaign_a"), F.col("_n").alias("_na"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lodestar.functions.text import upper_text
 from lodestar.operators.graph import connected_components
+from lodestar.session import materialize
 
 
 def customer_identity_clusters(typed_lines: DataFrame) -> DataFrame:
@@ -23,13 +24,14 @@ def customer_identity_clusters(typed_lines: DataFrame) -> DataFrame:
     cid = F.col("customer_id")
     nd = F.when(F.col("customer_name").isNotNull() & F.col("date_of_birth").isNotNull(),
                 F.concat(F.lit("N|"), upper_text("customer_name"), F.lit("|"), F.col("date_of_birth").cast("string")))
-    nodes = typed_lines.select(
+    lines = typed_lines.select(
         "src_file",
         "src_line",
         cid.alias("customer_id"),
         F.when(cid.isNotNull(), F.concat(F.lit("I|"), cid)).alias("k_id"),
         nd.alias("k_nd"),
     )
+    nodes = materialize(lines, "identity-keys")
     edges = nodes.filter(F.col("k_id").isNotNull() & F.col("k_nd").isNotNull()).select(F.col("k_id").alias("a"), F.col("k_nd").alias("b"))
     vertices = nodes.select(F.col("k_id").alias("v")).unionByName(nodes.select(F.col("k_nd").alias("v"))).filter(F.col("v").isNotNull())
     labels = connected_components(edges, vertices)

@@ -20,20 +20,14 @@ from pyspark.sql import types as T
 from lodestar.config import JUNK_TOKENS
 from lodestar.functions.dates import parse_date_text
 from lodestar.functions.numbers import percent_1dp
-from lodestar.operators.cleanse import Order, dedupe_lines, keep_first
+from lodestar.operators.cleanse import dedupe_lines, keep_first
 from lodestar.operators.impute import fill_group_mode
-from lodestar.plans.silver import INTERACTION_SILVER_COLUMNS, typed_interactions
+from lodestar.plans.silver import INTERACTION_SILVER_COLUMNS, LATEST_SEND, typed_interactions
 from lodestar.config import CORRECTED
 from lodestar.streaming.batches import BatchLog, file_stream, run_to_end
 
 LINE = ["src_file", "src_line"]
 KEYS = ["customer_id", "campaign_id"]
-LATEST_SEND = [
-    Order("sent_date", descending=True, nulls_last=True),
-    Order("loaded_at", descending=True),
-    Order("src_file"),
-    Order("src_line"),
-]
 
 
 def contact_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -49,10 +43,12 @@ class SeenLines:
 
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store and return the batch's lines not seen in earlier batches,
-        each once with its earliest load in the batch."""
+        each once with its earliest load in the batch.  Stored lines are sorted
+        by file, so that a batch only reads those of the files it names."""
         candidates = dedupe_lines(batch)
-        seen = self.log.read(before=batch_id).select(*LINE)
-        self.log.write(candidates.join(seen, LINE, "left_anti"), batch_id)
+        first, last = batch.agg(F.min("src_file"), F.max("src_file")).first()
+        seen = self.log.read(before=batch_id).filter(F.col("src_file").between(first, last)).select(*LINE)
+        self.log.write(candidates.join(seen, LINE, "left_anti").sortWithinPartitions(*LINE), batch_id)
         return self.log.read().filter(F.col("batch") == batch_id).drop("batch")
 
 

@@ -29,9 +29,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return kept.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    others = near.near_duplicates(docs).filter(~F.col("kept")).select("doc_id")
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str, similarity: int = 80) -> DataFrame:
+    """One document of each group that near-duplicates of at least ``similarity`` percent form."""
+    others = near.near_duplicates(docs, similarity).filter(~F.col("kept")).select("doc_id")
     return docs.join(materialize(others, "near-duplicates"), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -13,9 +14,9 @@ from lodestar.llm.words import WHITE_SPACE, byte_values, hash_runs, hash_words,
 from lodestar.operators.graph import component_labels
 from lodestar.session import materialize
 
-#: A sketch's coordinates are cut into BANDS bands of ROWS.  Two documents of
-#: similarity 0.85 share no band with probability (1 - 0.85 ** 7) ** 40 < 2e-7.
-BANDS, ROWS = 40, 7
+#: Two documents at the threshold share each band with a probability of BAND_SHARED
+#: at most, and share none of all bands with one of MISSED at most.
+BAND_SHARED, MISSED = 0.325, 2e-7
 #: Documents, and shingles, that one block of a cluster holds on average at most.
 BLOCK_DOCS, BLOCK_SHINGLES = 128, 1 << 20
 
@@ -23,6 +24,14 @@ _VALUES = byte_values(WHITE_SPACE)
 _EMPTY = np.uint64(2**64 - 1)
 
 
+def banding(similarity: int) -> tuple[int, int]:
+    """(bands, rows): into how many bands of how many coordinates sketches are
+    cut, for a threshold in percent.  Thresholds above 85 are banded like 85."""
+    least = min(similarity, 85) / 100
+    rows = math.ceil(math.log(BAND_SHARED, least))
+    return math.ceil(math.log(MISSED, 1 - least**rows)), rows
+
+
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """(bounds, hashes): the sorted distinct shingles of text ``i`` are
     ``hashes[bounds[i]:bounds[i + 1]]``.  A text of fewer words than ``width``
@@ -62,7 +71,7 @@ def sketch(bounds: np.ndarray, shingles: np.ndarray, size: int) -> np.ndarray:
             at = np.arange(len(own)) + np.repeat(bounds[open_sets] - begins, set_counts)
             values = shingles[at]
         h = mix(values + np.uint64((turn + 1) * 0xD1342543DE82EF95 % 2**64))
-        ranked = (h >> np.uint64(10)) | np.uint64(turn << 54)
+        ranked = (h >> np.uint64(12)) | np.uint64(turn << 52)
         if turn < size:
             bins = ((h & np.uint64(0xFFFFFFFF)) * np.uint64(size)) >> np.uint64(32)
             np.minimum.at(out.reshape(-1), own * size + bins.astype(np.int64), ranked)
@@ -73,7 +82,7 @@ def sketch(bounds: np.ndarray, shingles: np.ndarray, size: int) -> np.ndarray:
     return out[counts > 0]
 
 
-def _signatures(width: int) -> Callable:
+def _signatures(width: int, bands: int, rows: int) -> Callable:
     """Per text: its number of shingles, two hashes of the whole set, and a key per band."""
 
     @F.arrow_udf("n bigint, set_a bigint, set_b bigint, bands array<bigint>")
@@ -86,16 +95,16 @@ def _signatures(width: int) -> Callable:
             begins = bounds[:-1][full]
             set_a = np.zeros(len(counts), np.uint64)
             set_b = set_a.copy()
-            bands = np.empty((0, BANDS), np.uint64)
+            keys = np.empty((0, bands), np.uint64)
             if full.any():
                 set_a[full] = np.add.reduceat(mix(shingles), begins)
                 set_b[full] = np.add.reduceat(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)), begins)
-                rows = sketch(bounds, shingles, BANDS * ROWS).reshape(-1, BANDS, ROWS)
-                bands = np.tile(np.arange(BANDS, dtype=np.uint64), (len(rows), 1))
-                for r in range(ROWS):
-                    bands = mix(bands + rows[:, :, r])
-            ends = np.concatenate([[0], np.cumsum(full) * BANDS]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(bands.reshape(-1).view(np.int64)))
+                sketches = sketch(bounds, shingles, bands * rows).reshape(-1, bands, rows)
+                keys = np.tile(np.arange(bands, dtype=np.uint64), (len(sketches), 1))
+                for r in range(rows):
+                    keys = mix(keys + sketches[:, :, r])
+            ends = np.concatenate([[0], np.cumsum(full) * bands]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.reshape(-1).view(np.int64)))
             parts.append(pa.StructArray.from_arrays([pa.array(counts), pa.array(set_a.view(np.int64)), pa.array(set_b.view(np.int64)), lists], ["n", "set_a", "set_b", "bands"]))
         return pa.concat_arrays(parts)
 
@@ -172,7 +181,7 @@ def near_duplicates(docs: DataFrame, similarity: int = 85, width: int = 5, id_co
     Words are separated by ASCII white space, with A-Z lower-cased; a
     document's set holds its distinct runs of ``width`` words.  Two documents
     are linked if their sets' Jaccard similarity is at least ``similarity``
-    percent.  Returns a row per input row: the id, ``n_shingles``,
+    percent (1 to 100).  Returns a row per input row: the id, ``n_shingles``,
     ``component_id`` (the smallest id that links reach) and ``kept`` (true on
     the row that stands for its group).
 
@@ -187,7 +196,7 @@ def near_duplicates(docs: DataFrame, similarity: int = 85, width: int = 5, id_co
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("bigint").alias("v"), F.col(text_col).alias("text"))
-    seen = materialize(docs.select("v", _signatures(width)("text").alias("s")).select("v", "s.*"), "sketches")
+    seen = materialize(docs.select("v", _signatures(width, *banding(similarity))("text").alias("s")).select("v", "s.*"), "sketches")
     usable = seen.filter("v IS NOT NULL AND n > 0")
     least = usable.groupBy("set_a", "set_b").agg(F.min(F.struct("v", "n", "bands")).alias("first"))
     classes = materialize(least.select("set_a", "set_b", "first.*"), "classes")

@@ -32,8 +32,9 @@ def texts():
     return [*base, *near_copies, base[0].lower(), base[0], base[0], None, "", " \t", "one two", "ONE  two", "a b c d e", sentence(rng, 3000)]
 
 
-def test_near_duplicates_equal_all_pairs(spark, texts):
-    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near.near_duplicates(frame(spark, texts)).collect()}
+@pytest.mark.parametrize("similarity", [100, 85, 80, 55])
+def test_near_duplicates_equal_all_pairs(spark, texts, similarity):
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near.near_duplicates(frame(spark, texts), similarity).collect()}
     sets = []
     for text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
@@ -42,10 +43,17 @@ def test_near_duplicates_equal_all_pairs(spark, texts):
     for _ in texts:
         for i, a in enumerate(sets):
             for j, b in enumerate(sets):
-                if a and 100 * len(a & b) >= 85 * len(a | b):
+                if a and 100 * len(a & b) >= similarity * len(a | b):
                     root[i] = min(root[i], root[j])
     assert got == {i: (len(s), root[i], root[i] == i) for i, s in enumerate(sets)}
-    assert len(set(root)) < len(texts) - 10
+    assert len(set(root)) < len(texts) - 5
+
+
+def test_banding_finds_links_at_the_threshold():
+    assert near.banding(85) == (40, 7)
+    for percent in range(1, 100):
+        bands, rows = near.banding(percent)
+        assert (1 - (percent / 100) ** rows) ** bands <= 2e-7 and 2 * bands * rows < 1 << 12
 
 
 def test_near_duplicates_without_rows_or_ids(spark):

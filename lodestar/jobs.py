@@ -190,12 +190,12 @@ def silver_interactions(spark: SparkSession, base: str, root: str | None = None)
 
 def holdings_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Raw holdings lines that do not reach silver, with the first reason."""
-    return Q.holdings_rejects(S.holdings_stages(read_table(spark, base, HOLDINGS)))
+    return Q.holdings_rejects(S.holdings_stages(read_table(spark, base, HOLDINGS), store=materialize))
 
 
 def interaction_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Raw contact lines that do not reach silver, with the reason."""
-    return Q.interaction_rejects(S.interactions_stages(read_table(spark, base, INTERACTIONS)))
+    return Q.interaction_rejects(S.interactions_stages(read_table(spark, base, INTERACTIONS), store=materialize))
 
 
 def key_recovery_audit(spark: SparkSession, base: str) -> DataFrame:
@@ -205,7 +205,7 @@ def key_recovery_audit(spark: SparkSession, base: str) -> DataFrame:
 
 def imputation_audit(spark: SparkSession, base: str) -> DataFrame:
     """How each missing demographic value was filled: from the customer's rows, the global mode, or not at all."""
-    return Q.imputation_audit(S.holdings_stages(read_table(spark, base, HOLDINGS)))
+    return Q.imputation_audit(S.holdings_stages(read_table(spark, base, HOLDINGS), store=materialize))
 
 
 def raw_column_quality(spark: SparkSession, base: str) -> DataFrame:

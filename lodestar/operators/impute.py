@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Partitions over which the rows of one key spread when they look up its mode.
+MODE_SPREAD = 16
+
 
 def salted_lookup(
-    df: DataFrame, lookup: DataFrame, left_on: Sequence[Column], right_on: Sequence[str], needs: Column
+    df: DataFrame, lookup: DataFrame, left_on: Sequence[Column], right_on: Sequence[str], needs: Column, spread: int = 1
 ) -> DataFrame:
     """Left join ``lookup`` onto the rows where ``needs`` holds, in a single
     pass over ``df``.
@@ -17,13 +20,16 @@ def salted_lookup(
     Rows that need no lookup get NULL join keys plus a salt hashed from the
     whole row, so they spread over all partitions instead of hashing into
     the one partition every NULL key would share; they never match.  Rows
-    that need the lookup (and the lookup side) carry salt 0.
+    that need the lookup carry one of ``spread`` salts and the lookup side is
+    repeated for each, so a hot key's rows meet in that many partitions.
     """
     names = [f"_lk{i}" for i in range(len(left_on))]
     needs = F.coalesce(needs, F.lit(False))
-    salt = F.when(needs, F.lit(0)).otherwise(F.xxhash64(*[F.col(c) for c in df.columns]))
+    row = F.xxhash64(*[F.col(c) for c in df.columns])
+    salt = F.when(needs, F.pmod(row, F.lit(spread))).otherwise(row)
+    salts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(spread - 1).cast("long")))
     left = df.withColumns({n: F.when(needs, e) for n, e in zip(names, left_on)}).withColumn("_salt", salt)
-    right = lookup.select(*[F.col(r).alias(n) for r, n in zip(right_on, names)], *[c for c in lookup.columns if c not in right_on]).withColumn("_salt", F.lit(0).cast("long"))
+    right = lookup.select(*[F.col(r).alias(n) for r, n in zip(right_on, names)], *[c for c in lookup.columns if c not in right_on]).withColumn("_salt", salts)
     return left.join(right, on=names + ["_salt"], how="left").drop(*names, "_salt")
 
 
@@ -108,8 +114,9 @@ def group_modes(df: DataFrame, key: str, col: str) -> DataFrame:
 
 def fill_group_mode(df: DataFrame, key: str, col: str) -> DataFrame:
     """Fill a NULL ``col`` with its key's most frequent value; a key with no
-    value stays NULL.  Only rows that need the mode look it up."""
+    value stays NULL.  Only rows that need the mode look it up, each key's in
+    MODE_SPREAD parts."""
     modes = group_modes(df, key, col)
     needs = F.col(col).isNull() & F.col(key).isNotNull()
-    out = salted_lookup(df, modes, [F.col(key)], [key], needs)
+    out = salted_lookup(df, modes, [F.col(key)], [key], needs, MODE_SPREAD)
     return out.withColumn(col, F.coalesce(F.col(col), F.col("_mode"))).drop("_mode")

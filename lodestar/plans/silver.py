@@ -7,6 +7,7 @@ be derived from exactly the same plan the silver table comes from.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,6 +29,11 @@ CAMPAIGN_SILVER_COLUMNS = ("campaign_id", "name", "launch_date", "budget", "chan
 INTERACTION_SILVER_COLUMNS = ("customer_id", "campaign_id", "promotion_type", "sent_date", "click_status", "click_date")
 DEMOGRAPHICS = ("customer_name", "preferred_channel", "city", "gender", "marital_status")
 LANDING = ("src_file", "src_line", "loaded_at")
+Store = Callable[[DataFrame, str], DataFrame]
+
+
+def _lazy(df: DataFrame, name: str) -> DataFrame:
+    return df
 
 
 def _latest(date: str) -> list[Order]:
@@ -95,7 +101,7 @@ class HoldingStages:
     silver: DataFrame  # final table
 
 
-def holdings_stages(raw: DataFrame, rules: CleaningRules = CORRECTED) -> HoldingStages:
+def holdings_stages(raw: DataFrame, rules: CleaningRules = CORRECTED, store: Store = _lazy) -> HoldingStages:
     """The holdings build step by step.
 
     1. one row per delivered line (earliest load); 2. type; 3. drop unknown
@@ -104,15 +110,20 @@ def holdings_stages(raw: DataFrame, rules: CleaningRules = CORRECTED) -> Holding
     6. keep the latest acquisition per customer and product; 7. fill missing
     demographics from the customer's other rows, then the channel from the
     global mode; 8. drop sentinel balances and liabilities.
+
+    A report that reads several steps passes ``store`` (such as
+    :func:`lodestar.session.materialize`), which keeps the results of steps 1,
+    4 and 6, so that no later one runs them again.
     """
-    lines = dedupe_lines(raw)
+    lines = store(dedupe_lines(raw), "holding-lines")
     typed = typed_holdings(lines, rules)
     valid = typed.filter(F.col("product_id").isin(list(PRODUCT_CATALOGUE)))
     recovered = recover_key(
         valid, "customer_id", [upper_text("customer_name"), F.col("date_of_birth")], flag="_recovered"
     )
+    recovered = store(recovered, "recovered-holdings")
     keyed = recovered.filter(F.col("customer_id").isNotNull())
-    kept = keep_first(keyed, ["customer_id", "product_id"], LATEST_ACQUISITION)
+    kept = store(keep_first(keyed, ["customer_id", "product_id"], LATEST_ACQUISITION), "kept-holdings")
     filled = fill_from_group(kept, "customer_id", DEMOGRAPHICS, provenance=True)
     imputed = fill_global_mode(filled, "preferred_channel", provenance=True)
     silver = delete_where(imputed, sentinel_amount()).select(*HOLDING_SILVER_COLUMNS)
@@ -190,8 +201,9 @@ def typed_interactions(raw: DataFrame, rules: CleaningRules = CORRECTED) -> Data
     )
 
 
-def interactions_stages(raw: DataFrame, rules: CleaningRules = CORRECTED) -> dict[str, DataFrame]:
-    lines = dedupe_lines(raw)
+def interactions_stages(raw: DataFrame, rules: CleaningRules = CORRECTED, store: Store = _lazy) -> dict[str, DataFrame]:
+    """The contacts build step by step; ``store`` as in :func:`holdings_stages`."""
+    lines = store(dedupe_lines(raw), "contact-lines")
     typed = typed_interactions(lines, rules)
     keyed = typed.filter(F.col("customer_id").isNotNull() & F.col("campaign_id").isNotNull())
     kept = keep_first(keyed, ["customer_id", "campaign_id"], LATEST_SEND)

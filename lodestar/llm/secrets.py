@@ -17,10 +17,15 @@ FORMS = (
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 SYMBOLS = "0123456789abcdefABCDEFghijklmnopqrstuvwxyzGHIJKLMNOPQRSTUVWXYZ+/_-"
 WINDOW = 20
-#: Bits per character that some window of a candidate must reach, by character class.
-HEX_BITS, MIXED_BITS = 3.2, 3.9
+#: Bits per character that some window of a candidate must reach, by character
+#: class: about 99 of 100 random strings of WINDOW characters do, and more of longer ones.
+HEX_BITS, LOWER_BITS, UPPER_BITS, MIXED_BITS = 2.8, 3.25, 3.25, 3.6
+#: Words and numbers joined to a path or name reach those too, so they need more.
+#: Only other strings have such changes between digits, capitals and small letters.
+JOINED_BITS, CHANGES = 3.9, r"[0-9][A-Za-z]|[a-z][A-Z]{2}|[A-Z]{2}[a-z]"
+UUID = r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
 #: Random-looking strings that are no secrets: UUIDs, alphabets, documented examples.
-ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"(?i)example", r"(?i)0123456789|abcdefghij")
+ALLOWED = (f"^{UUID}$", r"(?i)example", r"(?i)0123456789|abcdefghij")
 
 
 def pattern_spans(text: Column, pattern: str, group: int = 0) -> Column:
@@ -66,7 +71,9 @@ def window_entropy(value: Column, window: int = WINDOW) -> Column:
 
 
 def _looks_random(value: Column) -> Column:
-    enough = F.when(value.rlike(r"^[0-9a-fA-F]+$"), HEX_BITS).otherwise(MIXED_BITS)
+    joined = ~F.regexp_replace(value, UUID, "").rlike(CHANGES)
+    enough = F.when(value.rlike(r"^[0-9a-fA-F]+$"), HEX_BITS).when(joined, JOINED_BITS)
+    enough = enough.when(~value.rlike("[A-Z]"), LOWER_BITS).when(~value.rlike("[a-z]"), UPPER_BITS).otherwise(MIXED_BITS)
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed |= value.rlike(pattern)

@@ -147,6 +147,21 @@ def test_secrets(spark):
     assert [s for s in got[3]] == [(4, 24, "entropy")]
 
 
+@pytest.mark.parametrize("symbols", ["0123456789ABCDEF", "abcdefghijklmnopqrstuvwxyz0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", secrets.SYMBOLS[:-4], secrets.SYMBOLS])
+def test_random_strings_of_each_class_are_found(spark, symbols):
+    # Random strings, made up for the test, stand for keys.
+    rng = random.Random(6)
+    keys = ["".join(rng.choices(symbols, k=20 + i % 3 * 4)) for i in range(900)]
+    keys = [k for k in keys if re.search("[0-9]", k) and re.search("[A-Za-z]", k)]
+    found = secrets.find_secrets(frame(spark, keys)).filter("exists(secrets, s -> s.kind = 'entropy')").count()
+    assert found >= 0.98 * len(keys)
+
+
+def test_joined_words_are_no_secrets(spark):
+    names = ["/posts/2024/best-laptops-for-students", "/item/123e4567-e89b-12d3-a456-426614174000", "Battle_of_the_River_1945", "getCustomerAccountName2"]
+    assert secrets.find_secrets(frame(spark, names)).filter("size(secrets) > 0").count() == 0
+
+
 def test_window_entropy(spark):
     import math
 

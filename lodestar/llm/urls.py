@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +20,8 @@ RULES = (
     ("block", "com", "/de/"),
 )
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+#: Query parameters that only say where a visitor came from.
+_TRACKING = r"(?i)(?<=^|&)(utm_[^=&]*|gclid|dclid|gbraid|wbraid|fbclid|msclkid|yclid|igshid|mc_[ce]id|_ga|_gl|_hsenc|_hsmi)(=[^&]*)?(&|$)"
 _CANONICAL = r"""(?is)<link\b(?=[^>]*\brel=["']?canonical\b)[^>]*\bhref=["']?([^"'\s>]+)"""
 _REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv=["']?refresh\b)[^>]*\bcontent=["'][^"'>]*?url=([^"'\s>]+)"""
 
@@ -36,9 +37,18 @@ def path(url: Column) -> Column:
 
 def plain_url(url: Column) -> Column:
     """The address that sites send variants of a url to: no scheme, www. or
-    m., query, fragment, .html or closing slash.  Null without a host."""
+    m., tracking parameters, fragment, .html or closing slash.  Other queries
+    stay, as many sites address their pages by them.  Null without a host."""
     name = F.regexp_replace(host(url), r"^(www|m)\.", "")
-    return F.when(name != "", F.concat(name, F.regexp_replace(path(url), r"(\.html?|/)$", "")))
+    query = F.rtrim(F.regexp_replace(F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1), _TRACKING, ""), F.lit("&"))
+    return F.when(name != "", F.concat(name, F.regexp_replace(path(url), r"(\.html?|/)$", ""), F.when(query != "", F.concat(F.lit("?"), query)).otherwise("")))
+
+
+def _page_links(pages: DataFrame) -> DataFrame:
+    """(source, target): each page's url, and those that its canonical link and refresh name."""
+    named = F.array(*(F.regexp_extract("html", pattern, 1) for pattern in (_CANONICAL, _REFRESH)))
+    links = pages.select(F.col("url").alias("source"), F.explode(F.filter(named, lambda target: target != "")).alias("target"))
+    return links.withColumn("target", F.regexp_replace("target", "&(amp|#38|#x26);", "&"))
 
 
 def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str]]) -> Column:
@@ -59,17 +69,23 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
     A null url, or one without ://, has an empty host and path, no aliases,
     and is allowed.  Other columns are ignored.
     """
-    url, html = F.col("url"), F.col("html")
+    url = F.col("url")
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     judged = pages.select("page_id", plain_url(url).alias("node"), host(url).alias("host"), path(url).alias("path")).withColumn("found", rule)
     judged = materialize(judged.select("page_id", "node", "host", "path", "found.rule", "found.verdict"), "judged-urls")
 
-    links = [pages.select(plain_url(url).alias("a"), plain_url(F.regexp_extract(html, pattern, 1)).alias("b")) for pattern in (_CANONICAL, _REFRESH)]
+    links = _page_links(pages)
     if redirects is not None:
-        links.append(redirects.select(plain_url(F.col("source")).alias("a"), plain_url(F.col("target")).alias("b")))
-    aliases = materialize(component_labels(reduce(DataFrame.unionByName, links).filter("a != b")), "aliases")
-
-    votes = judged.groupBy("node").agg(F.max(F.col("verdict") == "allow").alias("allow"), F.max(F.col("verdict") == "block").alias("block"))
+        links = links.unionByName(redirects.select("source", "target"))
+    links = materialize(links, "links")
+    edges = links.select(plain_url(F.col("source")).alias("a"), plain_url(F.col("target")).alias("b"))
+    aliases = materialize(component_labels(edges.filter("a != b")), "aliases")
+
+    # Linked urls count by their own rules, whether or not they are among the pages.
+    ends = links.select(F.explode(F.array("source", "target")).alias("url"))
+    ends = ends.select(plain_url(url).alias("node"), matching_rule(host(url), path(url), rules)["verdict"].alias("verdict"))
+    votes = judged.select("node", "verdict").unionByName(ends)
+    votes = votes.groupBy("node").agg(F.max(F.col("verdict") == "allow").alias("allow"), F.max(F.col("verdict") == "block").alias("block"))
     votes = votes.filter("node IS NOT NULL AND (allow OR block)").join(aliases, votes.node == aliases.v, "left")
     groups = votes.groupBy(F.coalesce("label", "node").alias("group")).agg(F.max("allow").alias("allow"))
     shared = materialize(groups.select("group", F.when(F.col("allow"), "allow").otherwise("block").alias("shared")), "shared-verdicts")

@@ -88,6 +88,17 @@ def test_verdicts_pass_to_aliases(spark):
     assert {r.page_id: r.verdict for r in urls.judge_urls(frame, rules).collect()}[2] == "allow"
 
 
+def test_pages_addressed_by_query_have_own_verdicts(spark):
+    link = '<link rel="canonical" href="%s">'
+    pages = [
+        (1, "http://s.net/view?id=1", link % "http://x.com/de/1"), (2, "http://s.net/view?id=2", ""), (3, "http://s.net/view?utm_source=a&id=1&gclid=b#top", ""),
+        (4, "http://s.net/view", ""), (5, "http://t.net/?a=1&b=2", ""), (6, "http://u.net/", link % "http://t.net/?a=1&amp;b=2"), (7, "http://t.net/?fbclid=1", ""),
+    ]
+    redirects = spark.createDataFrame([("http://t.net/?a=1&b=2", "http://x.com/de/2")], "source string, target string")
+    got = urls.judge_urls(spark.createDataFrame(pages, "page_id int, url string, html string"), redirects=redirects)
+    assert {r.page_id for r in got.filter("verdict = 'block'").collect()} == {1, 3, 5, 6}
+
+
 def test_pipeline_keeps_clean_documents(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")

@@ -23,6 +23,7 @@ _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 #: Query parameters that only say where a visitor came from.
 _TRACKING = r"(?i)(?<=^|&)(utm_[^=&]*|gclid|dclid|gbraid|wbraid|fbclid|msclkid|yclid|igshid|mc_[ce]id|_ga|_gl|_hsenc|_hsmi)(=[^&]*)?(&|$)"
 _CANONICAL = r"""(?is)<link\b(?=[^>]*\brel=["']?canonical\b)[^>]*\bhref=["']?([^"'\s>]+)"""
+_BASE = r"""(?is)<base\b[^>]*\bhref=["']?([^"'\s>]+)"""
 _REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv=["']?refresh\b)[^>]*\bcontent=["'][^"'>]*?url=([^"'\s>]+)"""
 
 
@@ -44,11 +45,41 @@ def plain_url(url: Column) -> Column:
     return F.when(name != "", F.concat(name, F.regexp_replace(path(url), r"(\.html?|/)$", ""), F.when(query != "", F.concat(F.lit("?"), query)).otherwise("")))
 
 
+def _without_dots(path: Column) -> Column:
+    """``path`` with its . and .. parts resolved."""
+    parts = F.split(F.regexp_replace(path, r"/(\.\.?)$", "/$1/"), "/")
+    up = lambda done: F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))
+    step = lambda done, part: F.when(part == "..", up(done)).when(part == ".", done).otherwise(F.array_append(done, part))
+    kept = F.aggregate(F.slice(parts, F.lit(2), F.size(parts)), F.array(F.lit("")), step)
+    return F.when(path.contains("/."), F.array_join(kept, "/")).otherwise(path)
+
+
+def absolute_url(target: Column, base: Column) -> Column:
+    """The url that a link to ``target`` leads to from the page at ``base``.
+    Null for links that name no page, such as mailto:."""
+    site, folder = F.regexp_extract(base, r"^.*?://[^/?#]*", 0), F.regexp_extract(path(base), "^.*/", 0)
+    full = (
+        F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+        .when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), None)
+        .when(target.startswith("//"), F.concat(F.regexp_extract(base, "^(.*?:)//", 1), target))
+        .when(target.startswith("/"), F.concat(site, target))
+        .when(target.startswith("?"), F.concat(site, path(base), target))
+        .when(target.startswith("#"), base)
+        .otherwise(F.concat(site, F.when(folder == "", "/").otherwise(folder), target))
+    )
+    piece = lambda group: F.regexp_extract(full, r"(?s)^(.*?://[^/?#]*)([^?#]*)(.*)$", group)
+    return F.concat(piece(1), _without_dots(piece(2)), piece(3))
+
+
 def _page_links(pages: DataFrame) -> DataFrame:
-    """(source, target): each page's url, and those that its canonical link and refresh name."""
+    """(source, target): each page's url, and those that its canonical link and refresh lead to."""
     named = F.array(*(F.regexp_extract("html", pattern, 1) for pattern in (_CANONICAL, _REFRESH)))
-    links = pages.select(F.col("url").alias("source"), F.explode(F.filter(named, lambda target: target != "")).alias("target"))
-    return links.withColumn("target", F.regexp_replace("target", "&(amp|#38|#x26);", "&"))
+    named = F.transform(F.filter(named, lambda target: target != ""), lambda target: F.struct(target.alias("target"), F.regexp_extract("html", _BASE, 1).alias("base")))
+    links = pages.select(F.col("url").alias("source"), F.inline(named))
+    target, base = (F.regexp_replace(name, "&(amp|#38|#x26);", "&") for name in ("target", "base"))
+    base = F.when(base == "", F.col("source")).otherwise(absolute_url(base, F.col("source")))
+    links = materialize(links.select("source", target.alias("target"), base.alias("base")), "page-links")
+    return links.select("source", absolute_url(F.col("target"), F.col("base")).alias("target"))
 
 
 def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str]]) -> Column:
@@ -63,8 +94,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
 
     A url takes the verdict of the longest rule that fits.  One without a rule
     takes that of its aliases: urls connected through ``redirects`` (source,
-    target), canonical links and refreshes in the html, and the plain form of
-    each url.  If any alias is allowed by a rule, it is allowed; else, if any
+    target), canonical links and refreshes in the html, relative ones too, and
+    the plain form of each url.  If any alias is allowed by a rule, it is allowed; else, if any
     is blocked, it is blocked; else it is allowed.  ``rules`` is a short list.
     A null url, or one without ://, has an empty host and path, no aliases,
     and is allowed.  Other columns are ignored.

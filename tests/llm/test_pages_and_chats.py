@@ -99,6 +99,26 @@ def test_pages_addressed_by_query_have_own_verdicts(spark):
     assert {r.page_id for r in got.filter("verdict = 'block'").collect()} == {1, 3, 5, 6}
 
 
+def test_relative_links_lead_to_aliases(spark):
+    link, refresh = '<link rel="canonical" href="%s">', '<meta http-equiv="refresh" content="0; url=%s">'
+    pages = [
+        (1, "http://x.com/copy", link % "/de/1"), (2, "http://y.net/copy", link % "//x.com/de/1"), (3, "http://x.com/a/b", refresh % "../de/2"),
+        (4, "http://y.net/d", '<base href="http://x.com/de/">' + link % "4"), (5, "http://y.net/e", link % "/out?to=http://x.com/de/1"), (6, "http://y.net/f", link % "mailto:a?b=http://x.com/de/1"),
+    ]
+    got = urls.judge_urls(spark.createDataFrame(pages, "page_id int, url string, html string"))
+    assert {r.page_id for r in got.filter("verdict = 'block'").collect()} == {1, 2, 3, 4}
+
+
+def test_absolute_urls_equal_the_standard_library(spark):
+    from urllib.parse import urljoin
+
+    bases = ["http://x.com/a/b?c#d", "https://x.com", "http://x.com/a/b/"]
+    targets = ["/de/1", "//y.com/de", "1", "../1", "../../../1", "./1?q=/../", "?p=2", "http://z.net/a", "a/./b/..", "."]
+    rows = spark.createDataFrame([(b, t) for b in bases for t in targets], "base string, target string")
+    for row in rows.withColumn("url", urls.absolute_url(F.col("target"), F.col("base"))).collect():
+        assert row.url == urljoin(row.base, row.target), row
+
+
 def test_pipeline_keeps_clean_documents(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")

@@ -3,6 +3,7 @@ letters replaced, left out or put between."""
 
 from __future__ import annotations
 
+import unicodedata
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -11,55 +12,84 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm.words import slices, text_bytes
+from lodestar.llm.words import mix, slices, text_bytes
 
 #: The kernel compares subsequences of ORDER letters that span at most SPAN; each letter of the span costs DECAY.
-ORDER, SPAN, DECAY = 4, 6, 0.7
+#: Both ends of a word count as letters, so that words of two letters have one. Each weighs
+#: EDGE_SHARE, so that longer words with something put before or after them stay similar.
+ORDER, SPAN, DECAY, EDGE_SHARE = 4, 6, 0.7, 0.2
 #: Labelled texts that a model is fitted on at most, about; and words: landmarks, toxic and clean examples.
 TRAINING_TEXTS, LANDMARKS, TOXIC_WORDS, CLEAN_WORDS = 20_000, 256, 600, 12_000
 
 _OFFSETS = [(0, *rest) for rest in combinations(range(1, SPAN), ORDER - 1)]
-_CODES = 32**ORDER
+#: Subsequences are hashed to so many bits.
+_CODE_BITS = 22
+_CODES = 1 << _CODE_BITS
+_LEAST_NORM = (EDGE_SHARE**2 * DECAY**ORDER) ** 2
+_FACTOR, _EDGE = np.uint32(0x9E3779B1), np.uint32(0x85EBCA6B)
 
 
 def _letters() -> np.ndarray:
-    """A number from 1 to 31 per byte: letters, digits and signs as the letters
-    that they stand in for, and bytes of other scripts; 0 for the rest."""
-    table = np.zeros(256, np.int32)
+    """A hash per code point: letters of all scripts, the same for both cases,
+    and digits and signs as the letters that they stand in for; 0 for the rest,
+    accents that are written on their own included."""
+    same = np.zeros(0x32001, np.uint64)
+    for point in range(0x80, 0x20000):
+        if unicodedata.category(chr(point))[0] in "LMN" and not 0x300 <= point < 0x370:
+            same[point] = ord(chr(point).lower()[0])
+    same[0x20000:-1] = np.arange(0x20000, len(same) - 1)
     for i in range(26):
-        table[ord("a") + i] = table[ord("A") + i] = i + 1
+        same[ord("a") + i] = same[ord("A") + i] = ord("a") + i
     for sign, letter in zip("013457$@", "oieastsa"):
-        table[ord(sign)] = table[ord(letter)]
-    table[0x80:0xC0] = 27 + np.arange(64) % 5
-    return table
+        same[ord(sign)] = ord(letter)
+    return np.where(same > 0, mix(same) >> np.uint64(32) | np.uint64(1), np.uint64(0)).astype(np.uint32)
 
 
 _LETTERS = _letters()
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
+def _letters_at(data: np.ndarray) -> np.ndarray:
+    """The hash of the letter whose UTF-8 form begins at each byte, else 0."""
+    letters = _LETTERS[:256][data]
+    letters[data >= 0x80] = 0
+    lead = np.flatnonzero(data >= 0xC0)
+    for least, most, more in ((0xC0, 0xDF, 1), (0xE0, 0xEF, 2), (0xF0, 0xF7, 3)):
+        at = lead[(data[lead] >= least) & (data[lead] <= most)]
+        point = data[at].astype(np.int32) - least
+        for i in range(1, more + 1):
+            point = point << 6 | data[np.minimum(at + i, len(data) - 1)] & 0x3F
+        letters[at] = _LETTERS[np.minimum(point, len(_LETTERS) - 1)]
+    return letters
+
+
 def _words(edges: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(letters, word, starts, at): the letters of all texts without signs between
-    them, the number of the word that each belongs to, the first of each word,
-    and its position in ``data``."""
+    them and with an edge at both ends of each word, the number of the word that
+    each belongs to, the first of each word, and its position in ``data``."""
     data = data[edges[0] : edges[-1]]
     new = _SPACE[data]
     new[edges[1:-1][edges[1:-1] < edges[-1]] - edges[0]] = True
-    letters = _LETTERS[data]
+    letters = _letters_at(data)
     real = np.flatnonzero(letters)
     word = np.cumsum(new, dtype=np.int32)[real]
     starts = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]])) if len(word) else np.empty(0, np.int64)
-    return letters[real], word, starts, real[starts] + edges[0]
+    number = np.arange(len(starts))
+    word = np.repeat(number, np.diff(starts, append=len(word)))
+    marked = np.full(len(word) + 2 * len(starts), _EDGE)
+    marked[np.arange(len(word)) + 2 * word + 1] = letters[real]
+    return marked, np.repeat(number, np.diff(starts, append=len(word)) + 2), starts + 2 * number, real[starts] + edges[0]
 
 
 def _subsequences(letters: np.ndarray, word: np.ndarray):
     """Codes and weights of the subsequences that begin at each letter, one offset pattern at a time; weight 0 where the word ends first."""
-    n = len(letters)
+    n, share = len(letters), np.where(letters == _EDGE, np.float32(EDGE_SHARE), np.float32(1))
     for offsets in _OFFSETS:
         code, last = letters[: max(0, n - offsets[-1])].copy(), offsets[-1]
         for offset in offsets[1:]:
-            code = code * 32 + letters[offset : offset + len(code)]
-        yield code, (word[last:] == word[: len(code)]), np.float32(DECAY ** (last + 1))
+            code = code * _FACTOR + letters[offset : offset + len(code)]
+        weight = share[: len(code)] * share[last:] * (word[last:] == word[: len(code)])
+        yield code * _FACTOR >> np.uint32(32 - _CODE_BITS), weight * np.float32(DECAY ** (last + 1))
 
 
 def word_margins(edges: np.ndarray, data: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -68,22 +98,21 @@ def word_margins(edges: np.ndarray, data: np.ndarray, weights: np.ndarray) -> tu
     if not len(starts):
         return at, np.empty(0, np.float32)
     total, norm = np.zeros(len(letters), np.float32), np.zeros(len(letters), np.float32)
-    for code, inside, weight in _subsequences(letters, word):
-        total[: len(code)] += weights[code] * inside * weight
-        norm[: len(code)] += inside * weight * weight
+    for code, weight in _subsequences(letters, word):
+        total[: len(code)] += weights[code] * weight
+        norm[: len(code)] += weight * weight
     norm = np.add.reduceat(norm, starts)
-    return at, np.add.reduceat(total, starts) / np.sqrt(np.maximum(norm, np.float32(DECAY ** (2 * ORDER))))
+    return at, np.add.reduceat(total, starts) / np.sqrt(np.maximum(norm, np.float32(_LEAST_NORM)))
 
 
 def _features(words: list[str], codes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """(codes, matrix): a row of normalised kernel features per word, for the given codes or all that occur."""
     edges, data = text_bytes(pa.array(words, pa.string()))
-    rows = np.repeat(np.arange(len(words)), np.diff(edges))
-    letters = _LETTERS[data]
-    letters, rows = letters[letters > 0], rows[letters > 0]
-    found = [(rows[: len(code)][inside], code[inside], np.full(inside.sum(), weight)) for code, inside, weight in _subsequences(letters, rows)]
+    letters, word, _, at = _words(edges, data)
+    rows = (np.searchsorted(edges, at, "right") - 1)[word]
+    found = [(rows[: len(code)][weight > 0], code[weight > 0], weight[weight > 0]) for code, weight in _subsequences(letters, word)]
     row, code, weight = map(np.concatenate, zip(*found))
-    norm = np.sqrt(np.maximum(np.bincount(row, weight**2, len(words)), DECAY ** (2 * ORDER)))
+    norm = np.sqrt(np.maximum(np.bincount(row, weight**2, len(words)), _LEAST_NORM))
     codes = np.unique(code) if codes is None else codes
     column = np.minimum(np.searchsorted(codes, code), len(codes) - 1)
     known = codes[column] == code
@@ -154,7 +183,7 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic")
     rows = labelled.filter(F.col(label_col).isin(0, 1)).select(F.coalesce(text_col, F.lit("")).alias("text"), F.col(label_col).cast("int").alias("toxic"))
     share = min(1.0, TRAINING_TEXTS / max(1, rows.count()))
     rows = rows.select("text", "toxic", F.xxhash64("text").alias("key")).filter(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < int(share * 1_000_000))
-    tokens = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]{3,40}"), F.lit(0)))
+    tokens = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}][\p{L}\p{M}\p{N}]{1,39}"), F.lit(0)))
     words = rows.dropDuplicates(["key"]).select("key", "toxic", F.explode(tokens).alias("word"))
     counts = words.groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("all"))
     suspects = counts.filter("bad >= 3 AND bad >= 0.9 * all").orderBy(F.desc("bad"), "word").limit(10 * TOXIC_WORDS)

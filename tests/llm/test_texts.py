@@ -184,3 +184,24 @@ def test_toxicity_finds_changed_insults(spark):
     scores = [r.score for r in rows.select("doc_id", model.score(spark, F.col("text")).alias("score")).orderBy("doc_id").collect()]
     assert min(scores[:4]) >= 0.7 > max(scores[4:])
     assert not toxicity.train(spark.createDataFrame([("a b c", 0)], "text string, toxic int")).weights.any()
+
+
+@pytest.mark.parametrize(
+    ("insults", "syllables"),
+    [
+        (["жлопник", "снирфель", "квадрюк"], ["та", "рен", "мо", "сил", "век", "ор", "ун", "ти"]),
+        (["चमगूड़ा", "खिलपट", "झटूकर"], ["ता", "रे", "मो", "सि", "वे", "नी", "पु", "ल"]),
+        (["zog", "qif", "wux"], ["ta", "ren", "mo", "sil", "vek", "or", "un", "ti"]),
+    ],
+)
+def test_toxicity_of_other_scripts_and_short_words(spark, insults, syllables):
+    # Made-up words stand for insults.
+    rng = random.Random(7)
+    known = syllables + [a + b for a in syllables for b in syllables]
+    plain = lambda n: rng.choices(known, k=n)
+    labelled = [(" ".join([*plain(40), *[rng.choice(insults)] * (i % 4 == 0), *plain(9)]), int(i % 4 == 0)) for i in range(400)]
+    model = toxicity.train(spark.createDataFrame(labelled, "text string, toxic int"))
+    tests = [" ".join([*plain(30), word.upper() + "!", *plain(5)]) for word in insults] + [" ".join(plain(60)) for _ in range(20)]
+    rows = frame(spark, tests).select("doc_id", model.score(spark, F.col("text")).alias("score")).orderBy("doc_id")
+    scores = [r.score for r in rows.collect()]
+    assert min(scores[:3]) >= 0.7 > max(scores[3:])

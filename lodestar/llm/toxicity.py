@@ -176,7 +176,8 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic")
     from words of clean texts.  In the end, a logistic curve is fitted to the
     worst words of the texts.
 
-    About TRAINING_TEXTS texts, drawn by a hash of their content, are used.
+    About TRAINING_TEXTS texts, drawn by a hash of their content, are used;
+    copies of a text with the same label count once.
     Without toxic texts in the data, every text scores 0.
     """
     spark = labelled.sparkSession
@@ -193,7 +194,7 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic")
         return ToxicityModel(np.zeros(_CODES, np.float32), 1.0, 100.0)
     clean = counts.filter("bad = 0 OR bad < 0.3 * all").orderBy(F.xxhash64("word")).limit(CLEAN_WORDS).toPandas()["word"].tolist()
     model = ToxicityModel(_fit_words(toxic, clean))
-    worst = rows.select("toxic", model.worst_word(spark, F.col("text")).alias("worst")).toPandas()
+    worst = rows.dropDuplicates(["key", "toxic"]).select("toxic", model.worst_word(spark, F.col("text")).alias("worst")).toPandas()
     model.slope, model.middle = _fit_curve(worst["worst"].to_numpy(), worst["toxic"].to_numpy())
     return model
 

@@ -205,3 +205,10 @@ def test_toxicity_of_other_scripts_and_short_words(spark, insults, syllables):
     rows = frame(spark, tests).select("doc_id", model.score(spark, F.col("text")).alias("score")).orderBy("doc_id")
     scores = [r.score for r in rows.collect()]
     assert min(scores[:3]) >= 0.7 > max(scores[3:])
+
+
+def test_copies_do_not_bend_the_toxicity_curve(spark):
+    # Made-up words stand for insults.
+    labelled = [(f"word{i % 50} other{i} {'blorgnak' if i % 4 == 0 else 'plain'}", int(i % 4 == 0)) for i in range(200)]
+    once, often = (toxicity.train(spark.createDataFrame(labelled + labelled[:1] * n, "text string, toxic int")) for n in (0, 3000))
+    assert (often.slope, often.middle) == pytest.approx((once.slope, once.middle), rel=1e-3)

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import bpe, chat, decontaminate, exact, lines, near, secrets, toxicity, urls, warc
+from lodestar.llm import bpe, chat, decontaminate, exact, lines, near, packing, secrets, toxicity, urls, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -111,3 +111,21 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train(docs.join(labels, "doc_id"))
     scored = docs.select("doc_id", F.coalesce(held_out, F.lit(True)).alias("held_out"), model.score(spark, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def packed_documents(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
+    """All documents in training sequences of 2048 tokens, a row per part of a document."""
+    table = bpe.read_ranks(spark, ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    tokens = packing.tokenizer(spark, table, end=1)
+    docs = _table(spark, folder, "documents").select("doc_id", tokens(F.col("text")).alias("ids"))
+    packed = packing.pack_examples(docs, cut=True, id_col="doc_id")
+    parts = packed.select("sequence_id", F.explode("segments").alias("s"))
+    return parts.select(
+        F.col("s.id").alias("doc_id"),
+        "s.start",
+        "s.length",
+        F.col("s.crc32").alias("ids_crc32"),
+        F.col("s.total").alias("doc_tokens"),
+        "sequence_id",
+        "s.offset",
+    )

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import bpe, chat, decontaminate, exact, lines, near, packing, secrets, toxicity, urls, warc
+from lodestar.llm import bpe, chat, clusters, decontaminate, exact, lines, near, packing, secrets, toxicity, urls, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -113,6 +113,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
 
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's cluster of 16, and how tight it is."""
+    found = clusters.cluster_vectors(_table(spark, folder, "embeddings"))
+    centroid = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", centroid.alias("centroid_sha256"))
+
+
 def packed_documents(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
     """All documents in training sequences of 2048 tokens, a row per part of a document."""
     table = bpe.read_ranks(spark, ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))

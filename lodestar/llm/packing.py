@@ -32,28 +32,31 @@ class Limits:
 
 class _Waiting:
     """Examples that wait for a place, with their sizes in a matrix that has a
-    row for each and a column for each limit."""
+    row for each limit and a column for each example."""
 
     def __init__(self, limits: Limits):
         self.limits = np.array(astuple(limits), np.int64)
-        self.sizes = np.zeros((2 * WAITING, 3), np.int64)
-        self.parts: list = [None] * len(self.sizes)
-        self.free = list(range(len(self.sizes)))
-        self.tokens = 0
+        self.sizes = np.zeros((3, WAITING))
+        self.total = np.zeros(3)
+        self.parts: list = [None] * WAITING
+        self.free = list(range(WAITING))
 
     def __len__(self) -> int:
-        return len(self.sizes) - len(self.free)
+        return WAITING - len(self.free)
+
+    def full(self) -> bool:
+        return not self.free or bool(self.total[0] > WAITING_TOKENS)
 
     def add(self, part: tuple) -> None:
         """Let ``part`` (id, ids, mask, start, total) wait."""
-        at, (_, ids, mask, *_) = self.free.pop(), part
+        at = self.free.pop()
         self.parts[at] = part
-        self.sizes[at] = len(ids), 1, len(ids) if mask is None else np.count_nonzero(mask)
-        self.tokens += len(ids)
+        self.sizes[:, at] = _size(part)
+        self.total += self.sizes[:, at]
 
     def take(self, at: int) -> tuple:
-        self.tokens -= self.sizes[at, 0]
-        self.sizes[at] = 0
+        self.total -= self.sizes[:, at]
+        self.sizes[:, at] = 0
         self.free.append(at)
         return self.parts[at]
 
@@ -61,11 +64,17 @@ class _Waiting:
         """The example whose sizes have the largest dot product with the room
         left, of those that fit; -1 if none does.  Sizes and room count as
         shares of the limits, weighted by how much of each is in demand."""
-        fits = (self.sizes <= room).all(axis=1) & (self.sizes[:, 1] > 0)
-        weights = self.sizes.sum(axis=0) * room / self.limits.astype(float) ** 2
-        scores = np.where(fits, self.sizes @ weights, -1.0)
+        tokens, segments, learned = self.sizes
+        fits = (tokens <= room[0]) & (segments <= room[1]) & (learned <= room[2])
+        scores = (self.total * room / self.limits**2) @ self.sizes * fits
         best = int(scores.argmax())
-        return best if fits[best] else -1
+        return best if scores[best] > 0 else -1
+
+
+def _size(part: tuple) -> tuple[int, int, int]:
+    """Tokens, segments and tokens that bear loss."""
+    _, ids, mask, *_ = part
+    return len(ids), 1, len(ids) if mask is None else int(np.count_nonzero(mask))
 
 
 def _head(part: tuple, room: np.ndarray) -> int:
@@ -90,16 +99,14 @@ def _fill(waiting: _Waiting, cut: bool) -> list[tuple]:
         if at < 0:
             if not cut:
                 break
-            at = int(waiting.sizes[:, 0].argmax())
-        size, part = waiting.sizes[at].copy(), waiting.take(at)
-        if (size > room).any():
+            at = int(waiting.sizes[0].argmax())
+        part = waiting.take(at)
+        if (_size(part) > room).any():
             part, rest = _cut(part, _head(part, room))
-            if not len(part[1]):  # tokens without loss may follow where no more loss fits
-                waiting.add(rest)
-                break
             waiting.add(rest)
-            size = np.array([len(part[1]), 1, len(part[1]) if part[2] is None else np.count_nonzero(part[2])])
-        room -= size
+            if not len(part[1]):  # its next token bears loss, for which there is no room
+                break
+        room -= _size(part)
         chosen.append(part)
     return chosen
 
@@ -122,6 +129,16 @@ def _halves(parts: list[tuple], limit: int) -> Iterator[list[tuple]]:
         yield parts
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """The examples of a batch, each in one part."""
+    lists, masks = batch.column("ids"), batch.column("mask")
+    edges, ids = lists.offsets.to_pylist(), lists.values.to_numpy()
+    for i, key in enumerate(batch.column("id").to_pylist()):
+        own = ids[edges[i] : edges[i + 1]] if lists[i].is_valid else ids[:0]
+        mask = masks[i].values.to_numpy(zero_copy_only=False).astype(bool) if masks.null_count < len(masks) and masks[i].is_valid else None
+        yield key, own.copy(), mask, 0, len(own)
+
+
 def _packer(limits: Limits, cut: bool) -> Callable:
     """Sequences of a partition's examples (id, ids, mask)."""
 
@@ -133,11 +150,7 @@ def _packer(limits: Limits, cut: bool) -> Callable:
         waiting, done, kind = _Waiting(limits), [], None
         for batch in batches:
             kind = batch.schema.field("id").type
-            keys, lists, masks = batch.column("id").to_pylist(), batch.column("ids"), batch.column("mask")
-            for key, ids, mask in zip(keys, lists, masks):
-                ids = ids.values.to_numpy() if ids.is_valid else np.empty(0, np.int32)
-                mask = mask.values.to_numpy(zero_copy_only=False).astype(bool) if mask.is_valid else None
-                part = (key, ids.copy(), mask, 0, len(ids))
+            for part in _parts(batch):
                 while cut and len(part[1]) and _head(part, waiting.limits) < len(part[1]):
                     whole, part = _cut(part, _head(part, waiting.limits))
                     done += _halves([whole], limits.tokens)
@@ -145,7 +158,7 @@ def _packer(limits: Limits, cut: bool) -> Callable:
                     if not cut and _head(part, waiting.limits) < len(part[1]):
                         raise ValueError(f"example {key} is longer than a sequence")
                     waiting.add(part)
-                while len(waiting) >= WAITING or waiting.tokens > WAITING_TOKENS:
+                while waiting.full():
                     done += sequences(waiting)
                 if len(done) >= 1024:
                     yield _rows(done, kind)

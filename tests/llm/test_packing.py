@@ -68,7 +68,7 @@ def test_the_example_that_fits_the_room_best_goes_first():
         waiting.add((i, np.zeros(n, np.int32), mask, 0, n))
         sizes[i] = (n, 1, int(mask.sum()))
     demand = [sum(s[d] for s in sizes.values()) / limit for d, limit in enumerate((100, 8, 50))]
-    for room in ([100, 8, 50], [40, 3, 10], [5, 1, 0], [0, 1, 0]):
+    for room in ([100, 8, 50], [40, 3, 10], [5, 1, 0], [1, 1, 0]):
         score = lambda s: sum(w * s[d] / limit * room[d] / limit for d, (w, limit) in enumerate(zip(demand, (100, 8, 50))))
         fit = {i: score(s) for i, s in sizes.items() if all(a <= b for a, b in zip(s, room))}
         at = waiting.choose(np.array(room))

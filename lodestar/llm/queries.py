@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import bpe, chat, clusters, decontaminate, exact, lines, near, packing, secrets, toxicity, urls, warc
+from lodestar.llm import bpe, chat, clusters, collocations, decontaminate, exact, lines, near, packing, secrets, toxicity, urls, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -113,6 +113,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
 
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 most attached phrases of each language."""
+    return collocations.collocations(_table(spark, folder, "documents"))
+
+
 def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Each embedding's cluster of 16, and how tight it is."""
     found = clusters.cluster_vectors(_table(spark, folder, "embeddings"))

@@ -19,6 +19,8 @@ BLANKS, BREAKS = b" \t", b".,;:!?\n\x0b\x0c\r"
 SLOT_BITS, FILTER_BITS, REGIONS = 32, 27, 1024
 #: Prefixes that a task gathers before it sends their counts on.
 GATHERED = 1 << 22
+#: Distinct suffixes that a task counts before it sends them on.
+COUNTED = 1 << 19
 #: Leaves of one group of subtrees, on average, at most.
 GROUP = 1 << 20
 #: Parts into which a language's phrases are dealt to find the first ones.
@@ -151,28 +153,48 @@ def _leaves(depth: int, pairs: Callable, triples: Callable) -> Callable:
     many words as may form a frequent phrase."""
 
     def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[int, int] = {}
+        names: list[tuple[str, bytes]] = []
         for words, lang in _each(batches):
             if not len(words.hashes):
                 continue
-            often = triples()(words.runs(3)) & (words.reach >= 3)
-            length = pairs()(words.runs(1)).astype(np.int64)
-            length[(length == 1) & (words.reach >= 2) & pairs()(words.runs(2))] = 2
-            for width in range(3, depth + 1):
-                more = np.zeros(len(length), bool)
-                more[: len(more) - width + 3] = often[width - 3 :]
-                length[(length == width - 1) & more] = width
+            length = lengths(words)
             keys = words.language.copy()
             for width in range(1, depth + 1):
                 own = length == width
                 keys[own] = words.runs(width)[own]
-            _, first, counts = np.unique(keys, return_index=True, return_counts=True)
-            size = length[first]
-            lower = words.data.tobytes().translate(_LOWER)
-            ends = words.ends[first + np.maximum(size, 1) - 1]
-            suffixes = [lower[a:b].split() if n else [] for a, b, n in zip(words.starts[first].tolist(), ends.tolist(), size.tolist())]
-            flat = pa.array([word for suffix in suffixes for word in suffix], pa.binary()).cast(pa.string(), safe=False)
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(size)]).astype(np.int32)), flat)
-            yield pa.RecordBatch.from_arrays([lang.take(pa.array(words.text[first])), lists, pa.array(counts)], ["lang", "words", "n"])
+            keys, first, found = np.unique(keys, return_index=True, return_counts=True)
+            lower, langs = words.data.tobytes().translate(_LOWER), lang.to_pylist()
+            for key, n, at in zip(keys.tolist(), found.tolist(), first.tolist()):
+                if key in counts:
+                    counts[key] += n
+                else:
+                    counts[key] = n
+                    size = length[at]
+                    names.append((langs[words.text[at]], lower[words.starts[at] : words.ends[at + size - 1]] if size else b""))
+            if len(counts) > COUNTED:
+                yield rows(counts, names)
+                counts, names = {}, []
+        if counts:
+            yield rows(counts, names)
+
+    def lengths(words: Words) -> np.ndarray:
+        """How many words from each one on may form a frequent phrase."""
+        often = triples()(words.runs(3)) & (words.reach >= 3)
+        length = pairs()(words.runs(1)).astype(np.int64)
+        length[(length == 1) & (words.reach >= 2) & pairs()(words.runs(2))] = 2
+        for width in range(3, depth + 1):
+            more = np.zeros(len(length), bool)
+            more[: len(more) - width + 3] = often[width - 3 :]
+            length[(length == width - 1) & more] = width
+        return length
+
+    def rows(counts: dict[int, int], names: list[tuple[str, bytes]]) -> pa.RecordBatch:
+        suffixes = [name.split() for _, name in names]
+        flat = pa.array([word for suffix in suffixes for word in suffix], pa.binary()).cast(pa.string(), safe=False)
+        lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, suffixes)]).astype(np.int32)), flat)
+        langs = pa.array([lang for lang, _ in names], pa.string())
+        return pa.RecordBatch.from_arrays([langs, lists, pa.array(list(counts.values()), pa.int64())], ["lang", "words", "n"])
 
     return leaves
 

@@ -6,6 +6,8 @@ import collections
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from lodestar.llm import collocations, queries
@@ -67,9 +69,8 @@ def test_collocations_equal_plain_counts(spark, least, top):
 
 
 def test_subtrees_in_many_small_groups(spark, monkeypatch):
-    """Counts add up where groups, batches and gathered counts end between leaves of one node."""
+    """Counts add up where groups and batches end between leaves of one node."""
     monkeypatch.setattr(collocations, "GROUP", 50)
-    monkeypatch.setattr(collocations, "GATHERED", 500)
     rows = some_rows(7)
     counts, total = plain_counts(rows)
     want = {(lang, p): n for lang, f in counts.items() for p, n in f.items() if n >= 9} | {(lang, ()): n for lang, n in total.items() if n}
@@ -81,6 +82,24 @@ def test_subtrees_in_many_small_groups(spark, monkeypatch):
     assert {(r.lang, tuple(r.words)): r.n for r in got} == want and len(got) == len(want)
 
 
+def test_suffixes_are_counted_in_parts(monkeypatch):
+    """However often a task sends its counts on, they add up."""
+    monkeypatch.setattr(collocations, "COUNTED", 40)
+    rows = [(lang or "und", text or "") for lang, text in some_rows(3, 60)]
+    batches = [pa.record_batch({"lang": pa.array([lang]), "language": pa.array([int.from_bytes(lang.encode())]), "text": pa.array([text])}) for lang, text in rows]
+    everything = lambda: lambda runs: np.ones(len(runs), bool)
+    parts = list(collocations._leaves(5, everything, everything)(iter(batches)))
+    got = collections.Counter()
+    for row in (row for part in parts for row in part.to_pylist()):
+        got[row["lang"], tuple(row["words"])] += row["n"]
+    want = collections.Counter()
+    for lang, text in rows:
+        for piece in re.split("[.,;:!?\n\x0b\x0c\r]", text.translate(LOWER)):
+            words = re.findall("[^ \t]+", piece)
+            want.update((lang, tuple(words[i : i + 5])) for i in range(len(words)))
+    assert len(parts) > 3 and got == want
+
+
 def test_counts_beyond_64_bits_score_exactly(spark, monkeypatch):
     """Made-up counts whose products pass 64 bits."""
     a, n, x, y = 3 * 10**12 + 7, 9 * 10**15 + 1, 5 * 10**12 + 3, 4 * 10**12 + 9

@@ -333,13 +333,13 @@ def campaign_audience_overlap(interactions: DataFrame) -> DataFrame:
     """Shared customers and Jaccard index of every two campaigns that reached
     a common customer.
 
-    ``interactions`` has one row per customer and campaign.  Each Arrow batch
-    of customers counts its campaign pairs, and the counts are summed per pair.
+    A repeated contact counts once.  Each Arrow batch of customers counts its
+    campaign pairs, and the counts are summed per pair.
     """
-    per_customer = interactions.groupBy("customer_id").agg(F.array_sort(F.collect_list("campaign_id")).alias("campaigns"))
+    per_customer = interactions.groupBy("customer_id").agg(F.array_sort(F.collect_set("campaign_id")).alias("campaigns"))
     partial = per_customer.select("campaigns").mapInArrow(_shared_customers, _PAIR_SCHEMA)
     shared = partial.groupBy("campaign_a", "campaign_b").agg(F.sum("shared").alias("shared"))
-    sizes = interactions.groupBy("campaign_id").agg(F.count("customer_id").alias("_n"))
+    sizes = interactions.select("customer_id", "campaign_id").distinct().groupBy("campaign_id").agg(F.count("customer_id").alias("_n"))
     sa = sizes.select(F.col("campaign_id").alias("campaign_a"), F.col("_n").alias("_na"))
     sb = sizes.select(F.col("campaign_id").alias("campaign_b"), F.col("_n").alias("_nb"))
     j = shared.join(sa, "campaign_a").join(sb, "campaign_b")

@@ -45,20 +45,37 @@ from lodestar.plans.silver import (
 )
 from lodestar.session import materialize
 from lodestar.streaming.batches import BatchLog
+from lodestar.streaming.contacts import SilverContacts
 
 LINE = ["src_file", "src_line"]
 NEWEST = [Order("day", descending=True), Order("batch", descending=True)]
 PERSON = ["_name", "_born"]
 
 
-def _unmerged(raw: DataFrame, lines: BatchLog, batch: int) -> DataFrame:
-    """One raw row per delivered line that no earlier batch holds.  Rows load
-    in time order, so older load days than the last one merged aren't read."""
-    seen = lines.read(before=batch)
-    last = seen.agg(F.max("loaded_at")).first()[0]
-    if last is not None:
-        raw = raw.filter(F.col("loaded_at") >= F.lit(str(last.date())).cast(raw.schema["loaded_at"].dataType))
-    return dedupe_lines(raw).join(seen.select(*LINE), LINE, "left_anti")
+class _Loads:
+    """How many raw rows of each load day have been merged.
+
+    Only days whose count has changed are read again, so a merge costs what
+    arrived, and rows that arrive late under an old load time aren't missed."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.log = BatchLog(spark, root, T.StructType([T.StructField("loaded", T.DateType()), T.StructField("rows", T.LongType())]))
+
+    def pending(self, raw: DataFrame, batch: int) -> DataFrame | None:
+        """Rows of ``raw`` from days with rows that no earlier batch has merged; None if there are none."""
+        loaded = F.to_date("loaded_at")
+        counts = raw.groupBy(loaded.alias("loaded")).agg(F.count("*").alias("rows"))
+        self.log.write(counts.join(self.log.latest(["loaded"], before=batch), ["loaded", "rows"], "left_anti"), batch)
+        days = sorted(row.loaded for row in self.log.read().filter(F.col("batch") == batch).collect())
+        if not days:
+            return None
+        since, until = (F.lit(str(d)).cast("timestamp_ntz") for d in (days[0], days[-1] + _dt.timedelta(1)))
+        return raw.filter((F.col("loaded_at") >= since) & (F.col("loaded_at") < until) & loaded.isin(days))
+
+
+def _unmerged(pending: DataFrame, lines: BatchLog, batch: int) -> DataFrame:
+    """One raw row per delivered line that no earlier batch holds."""
+    return dedupe_lines(pending).join(lines.read(before=batch).select(*LINE), LINE, "left_anti")
 
 
 def _until(stored: DataFrame, day: _dt.date | None) -> DataFrame:
@@ -71,16 +88,22 @@ class CampaignMerge:
     def __init__(self, spark: SparkSession, root: str, raw_schema: T.StructType, rules: CleaningRules = CORRECTED):
         self.rules = rules
         typed = typed_campaigns(spark.createDataFrame([], raw_schema), rules).schema
+        self.loads = _Loads(spark, os.path.join(root, "loads"))
         self.lines = BatchLog(spark, os.path.join(root, "lines"), typed)
         self.versions = BatchLog(spark, os.path.join(root, "campaigns"), T.StructType([*typed.fields, T.StructField("day", T.DateType())]))
 
-    def merge(self, raw: DataFrame) -> None:
+    def merge(self, raw: DataFrame) -> int:
+        """Merge rows that are new; returns the number of the last merge that found any."""
         batch = self.versions.last_batch() + 1
-        self.lines.write(typed_campaigns(_unmerged(raw, self.lines, batch), self.rules), batch)
+        pending = self.loads.pending(raw, batch)
+        if pending is None:
+            return batch - 1
+        self.lines.write(typed_campaigns(_unmerged(pending, self.lines, batch), self.rules), batch)
         new = self.lines.read().filter(F.col("batch") == batch).drop("batch")
         stored = keep_first(self.versions.read(before=batch), ["campaign_id"], NEWEST).select(*new.columns)
         touched = stored.join(new.select("campaign_id").distinct(), "campaign_id", "left_semi")
         self.versions.write(campaign_history(touched.unionByName(new)).withColumnRenamed("known_from", "day"), batch)
+        return batch
 
     def table(self, day: _dt.date | None = None) -> DataFrame:
         """Silver campaigns as they stood after ``day`` (the last one merged)."""
@@ -93,13 +116,18 @@ class HoldingsMerge:
     def __init__(self, spark: SparkSession, root: str, raw_schema: T.StructType, rules: CleaningRules = CORRECTED):
         self.rules = rules
         typed = typed_holdings(spark.createDataFrame([], raw_schema), rules).schema
+        self.loads = _Loads(spark, os.path.join(root, "loads"))
         self.lines = BatchLog(spark, os.path.join(root, "lines"), typed)
         fields = [typed[c] for c in HOLDING_SILVER_COLUMNS]
         self.rows = BatchLog(spark, os.path.join(root, "rows"), T.StructType([*fields, T.StructField("day", T.DateType()), T.StructField("gone", T.BooleanType())]))
 
-    def merge(self, raw: DataFrame) -> None:
+    def merge(self, raw: DataFrame) -> int:
+        """Merge rows that are new; returns the number of the last merge that found any."""
         batch = self.rows.last_batch() + 1
-        self.lines.write(typed_holdings(_unmerged(raw, self.lines, batch), self.rules), batch)
+        pending = self.loads.pending(raw, batch)
+        if pending is None:
+            return batch - 1
+        self.lines.write(typed_holdings(_unmerged(pending, self.lines, batch), self.rules), batch)
         lines = self.lines.read().filter((F.col("batch") <= batch) & F.col("product_id").isin(list(PRODUCT_CATALOGUE)))
         lines = lines.withColumns({"_name": upper_text("customer_name"), "_born": F.col("date_of_birth"), "_loaded": F.to_date("loaded_at")})
         known, has_person = F.col("customer_id").isNotNull(), F.col("_name").isNotNull() & F.col("_born").isNotNull()
@@ -128,6 +156,7 @@ class HoldingsMerge:
         rows = materialize(filled.select(*HOLDING_SILVER_COLUMNS, "day", F.lit(False).alias("gone")), "merged")
         gone = changed.join(rows, ["customer_id", "day"], "left_anti").withColumn("gone", F.lit(True))
         self.rows.write(rows.unionByName(gone, allowMissingColumns=True), batch)
+        return batch
 
     def table(self, day: _dt.date | None = None) -> DataFrame:
         """Silver holdings as they stood after ``day`` (the last one merged):
@@ -138,3 +167,23 @@ class HoldingsMerge:
         current = stored.join(newest, ["customer_id", "day", "batch"], "left_semi").filter(~F.col("gone"))
         moded = fill_global_mode(current.select(*HOLDING_SILVER_COLUMNS), "preferred_channel")
         return delete_where(moded, sentinel_amount()).select(*HOLDING_SILVER_COLUMNS)
+
+
+class ContactMerge:
+    """Keeps clean contacts current; only contacts and campaigns that new rows name are visited."""
+
+    def __init__(self, spark: SparkSession, root: str, raw_schema: T.StructType):
+        self.loads = _Loads(spark, os.path.join(root, "loads"))
+        self.silver = SilverContacts(spark, root, raw_schema)
+
+    def merge(self, raw: DataFrame) -> int:
+        """Merge rows that are new; returns the number of the last merge that found any."""
+        batch = self.silver.silver.last_batch() + 1
+        pending = self.loads.pending(raw, batch)
+        if pending is None:
+            return batch - 1
+        self.silver.update(pending, batch)
+        return batch
+
+    def table(self) -> DataFrame:
+        return self.silver.table()

@@ -25,6 +25,7 @@ from lodestar.plans import incremental as INC
 from lodestar.plans import models as MD
 from lodestar.plans import quality as Q
 from lodestar.plans import silver as S
+from lodestar.plans import privacy, snapshots, uplift
 from lodestar.plans import written as W
 from lodestar.plans.warehouse import build_warehouse as _build_warehouse
 from lodestar.plans.warehouse import full_refresh
@@ -277,6 +278,12 @@ def fact_product_acquisition(spark: SparkSession, base: str, root: str | None =
     return _stored(gold_tables(spark, base).fact_product_acquisition, "fact_product_acquisition", root)
 
 
+def fact_customer_month(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """The monthly customer fact: activity and holdings of each customer in every month of the year to date."""
+    s = _Silver(spark, base)
+    return _stored(snapshots.fact_customer_month(s.holdings, s.interactions, DEFAULT_AS_OF), "fact_customer_month", root)
+
+
 def build_warehouse(spark: SparkSession, base: str, out: str | None = None, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Raw tables through silver to the gold star schema, every table
     stored (below the shared folder unless ``out`` is given); returns the
@@ -385,6 +392,11 @@ def age_gender_distribution(spark: SparkSession, base: str) -> DataFrame:
     return K.age_gender_distribution(gold_tables(spark, base), DEFAULT_AS_OF)
 
 
+def anonymous_customer_extract(spark: SparkSession, base: str) -> DataFrame:
+    """Customers without identifiers, none in a group of fewer than five."""
+    return privacy.anonymous_extract(materialize(gold_tables(spark, base).dim_customer, "customers"), DEFAULT_AS_OF)
+
+
 def income_by_city(spark: SparkSession, base: str) -> DataFrame:
     """Customers, mean and median income per city."""
     return K.income_by_city(gold_tables(spark, base))
@@ -455,6 +467,17 @@ def customer_churn_signals(spark: SparkSession, base: str) -> DataFrame:
     return A.customer_churn_signals(materialize(sends, "sends"))
 
 
+def contact_fatigue_curve(spark: SparkSession, base: str) -> DataFrame:
+    """Click-through by the number of sends a customer had received in the 30 days before."""
+    return A.contact_fatigue_curve(S.typed_interactions(dedupe_lines(read_table(spark, base, INTERACTIONS))))
+
+
+def campaign_uplift(spark: SparkSession, base: str) -> DataFrame:
+    """Acquisitions that each campaign's contacts caused, beyond those of comparable customers."""
+    s = _Silver(spark, base)
+    return uplift.campaign_uplift(s.holdings, s.interactions, DEFAULT_AS_OF)
+
+
 def contact_terms_as_sent(spark: SparkSession, base: str) -> DataFrame:
     """Each clean contact with its campaign's terms as known on the send day."""
     versions = S.typed_campaigns(dedupe_lines(read_table(spark, base, CAMPAIGNS)))
@@ -498,6 +521,11 @@ def product_affinity(spark: SparkSession, base: str) -> DataFrame:
     return A.product_affinity(_holdings(spark, base))
 
 
+def next_best_product(spark: SparkSession, base: str) -> DataFrame:
+    """The product that each customer lacks and holders of theirs most often have."""
+    return A.next_best_product(_holdings(spark, base))
+
+
 def daily_acquisitions_rolling(spark: SparkSession, base: str) -> DataFrame:
     """Daily acquisitions per product with trailing 7- and 30-day totals."""
     return A.daily_acquisitions_rolling(_holdings(spark, base))

@@ -47,6 +47,10 @@ NAMES = (
     "age_gender_distribution",
     "top_cities_per_product",
     "acquisitions_rollup_city_product",
+    "contact_fatigue_curve",
+    "fact_customer_month",
+    "anonymous_customer_extract",
+    "next_best_product",
 )
 
 # Title case: lower-case, then upper-case the first character and every

@@ -262,6 +262,36 @@ def product_affinity(holdings: DataFrame, products=tuple(PRODUCT_CATALOGUE)) ->
     )
 
 
+def next_best_product(holdings: DataFrame, products=tuple(PRODUCT_CATALOGUE)) -> DataFrame:
+    """For each customer, the product they lack that holders of one of their
+    products most often hold too, and ``because_of`` which.
+
+    All pairs of catalogue products are ranked once, by exact fractions (two
+    are compared by cross-multiplication; ties go to the smallest lacking,
+    then held product).  A customer then takes the first pair that applies, so
+    customers are never joined with pairs."""
+    counts, pairs = _pair_counts(holdings, products)
+    wide = lambda c: F.col(c).cast("decimal(19,0)")
+    rules = F.array(*[
+        F.struct(F.lit(y).alias("lacking"), F.lit(x).alias("held"), wide(f"n_{a}_{b}").alias("both"), wide(f"n_{x}").alias("holders"))
+        for a, b in pairs
+        for x, y in ((a, b), (b, a))
+    ])
+
+    def order(p: Column, q: Column) -> Column:
+        one, other = p["both"] * q["holders"], q["both"] * p["holders"]
+        names = lambda r: F.struct(r["lacking"], r["held"])
+        return F.when(one > other, -1).when(one < other, 1).when(names(p) < names(q), -1).when(names(p) > names(q), 1).otherwise(0)
+
+    ranked = counts.select(F.array_sort(F.filter(rules, lambda r: r["both"] > 0), order)).scalar()
+    held = holdings.groupBy("customer_id").agg(F.collect_set("product_id").alias("products"))
+    applies = lambda r: F.array_contains("products", r["held"]) & ~F.array_contains("products", r["lacking"])
+    best = held.withColumn("ranked", ranked).select("customer_id", F.get(F.filter("ranked", applies), F.lit(0)).alias("r")).filter("r IS NOT NULL")
+    return best.select(
+        "customer_id", F.col("r.lacking").alias("product_id"), F.col("r.held").alias("because_of"), (F.col("r.both").cast("double") / F.col("r.holders").cast("double")).alias("confidence")
+    )
+
+
 def tenure_cohorts(holdings: DataFrame, card_product: str = "P003") -> DataFrame:
     """Customers by join year (of their earliest join date) with mean
     products held and the share holding the card."""
@@ -370,6 +400,21 @@ def customer_churn_signals(sends: DataFrame, unclicked: int = 5) -> DataFrame:
     return lapsed.drop("_click").join(since, "customer_id")
 
 
+def contact_fatigue_curve(sends: DataFrame, days: int = 30) -> DataFrame:
+    """Click-through by how many sends, of any campaign, a customer had
+    received in the ``days`` before (those of the same day don't count).
+
+    ``sends`` are typed contact lines, each once.  They are counted per
+    customer and day first; the window then adds up days, of which a customer
+    has no more than the calendar, however many sends there are."""
+    dated = sends.filter(F.col("customer_id").isNotNull() & F.col("campaign_id").isNotNull() & F.col("sent_date").isNotNull())
+    daily = dated.groupBy("customer_id", F.unix_date("sent_date").alias("_day")).agg(F.count("*").alias("sends"), F.count_if(_clicked()).alias("clicks"))
+    before = Window.partitionBy("customer_id").orderBy("_day").rangeBetween(-days, -1)
+    prior = daily.withColumn("prior_sends", F.coalesce(F.sum("sends").over(before), F.lit(0)))
+    curve = prior.groupBy("prior_sends").agg(F.sum("sends").alias("sends"), F.sum("clicks").alias("clicks"))
+    return curve.withColumn("click_through_ratio", percent_1dp("clicks", "sends"))
+
+
 def contact_terms_as_sent(contacts: DataFrame, history: DataFrame) -> DataFrame:
     """Each contact with its campaign's launch date, budget, channel and status
     as known on the send day (NULL if nothing was known by then).  ``history``

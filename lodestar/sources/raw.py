@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,7 +48,7 @@ def read_raw_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
 
 
 def read_raw_csv(
-    spark: SparkSession, path: str, columns: Sequence[str], null_tokens: Sequence[str] = ("", "NULL"), landed: bool = False
+    spark: SparkSession, path: str | list[str], columns: Sequence[str], null_tokens: Sequence[str] = ("", "NULL"), landed: bool = False, multi_line: bool = True
 ) -> DataFrame:
     """Delivered CSV files as text by position: one header line skipped,
     optional double quotes honoured (doubled quotes and line breaks inside),
@@ -56,11 +56,14 @@ def read_raw_csv(
     NULL, quoted or not (the reader's own ``nullValue`` takes a single token).
     Adds ``src_file`` and ``loaded_at``; files that were exported from a bronze
     table (``landed``) bring their own landing columns.  No schema inference.
+
+    With ``multi_line``, a quoted field may hold line breaks, so one task reads
+    a whole file.  Without it, a large file is split between tasks.
     """
     df = (
         spark.read.schema(text_schema([*columns, *LANDING] if landed else columns))
         .option("header", True)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
@@ -74,17 +77,19 @@ def read_raw_csv(
     return df.select(*fields, F.input_file_name().alias("src_file"), F.localtimestamp().alias("loaded_at"))
 
 
-def load_raw(spark: SparkSession, path: str, columns: Sequence[str], target: str, landed: bool = False) -> DataFrame:
+def load_raw(spark: SparkSession, path: str, columns: Sequence[str], target: str, landed: bool = False, multi_line: bool = True) -> DataFrame:
     """Load delivered CSV files into a stored bronze table (as a new version
     of it) and return the stored table.  Bad records never stop the load: short rows
     are padded, long rows cut, every field kept as text.  ``src_line`` numbers a
     file's records from 2, after its header; ``landed`` files bring theirs."""
-    rows = read_raw_csv(spark, path, columns, landed=landed)
+    rows = read_raw_csv(spark, path, columns, landed=landed, multi_line=multi_line)
     if not landed:
-        # A file is read in order by one task, so its rows have consecutive ids.
-        rows = materialize(rows.withColumn("_id", F.monotonically_increasing_id()), "landed")
-        first = rows.groupBy("src_file").agg(F.min("_id").alias("_first"))
-        rows = rows.join(first, "src_file").withColumn("src_line", F.col("_id") - F.col("_first") + 2)
+        # A task reads a part of a file in order, so the part's rows have consecutive ids.
+        rows = materialize(rows.select("*", F.col("_metadata.file_block_start").alias("_part"), F.monotonically_increasing_id().alias("_id")), "landed")
+        parts = rows.groupBy("src_file", "_part").agg(F.min("_id").alias("_first"), F.count("*").alias("_rows"))
+        before = Window.partitionBy("src_file").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+        parts = parts.withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+        rows = rows.join(parts, ["src_file", "_part"]).withColumn("src_line", F.col("_id") - F.col("_first") + F.col("_before") + 2)
     return spark.read.parquet(write_version(rows.select(*columns, *LANDING), target))
 
 

@@ -38,6 +38,19 @@ def test_read_raw_csv_by_position(spark):
     assert len(listing) == 1 and listing[0].length > 0
 
 
+def test_large_files_are_split_and_keep_their_line_numbers(spark):
+    folder = tempfile.mkdtemp(prefix="landing-")
+    for name, rows in (("a.csv", 5000), ("b.csv", 3)):
+        _write(folder, name, "CampaignID,Name\n" + "".join(f"{name}{i},name {i}\n" for i in range(2, rows + 2)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 20_000)
+    try:
+        assert read_raw_csv(spark, folder, CAMPAIGN_COLUMNS, multi_line=False).rdd.getNumPartitions() > 4
+        stored = load_raw(spark, folder, CAMPAIGN_COLUMNS, os.path.join(tempfile.mkdtemp(prefix="bronze-"), "campaign_rows"), multi_line=False)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert stored.count() == 5003 and stored.filter("CampaignID != concat(substring_index(src_file, '/', -1), src_line)").isEmpty()
+
+
 def test_audits_on_empty_and_describe(spark):
     empty = spark.createDataFrame([], "a string, b long")
     full = spark.createDataFrame([("x", 1), ("x", 1)], "a string, b long")

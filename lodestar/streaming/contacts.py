@@ -25,6 +25,7 @@ from lodestar.operators.impute import fill_group_mode
 from lodestar.plans.silver import INTERACTION_SILVER_COLUMNS, LATEST_SEND, typed_interactions
 from lodestar.config import CORRECTED
 from lodestar.streaming.batches import BatchLog, file_stream, run_to_end
+from lodestar.streaming.latest_sends import CHANGES, keyed_state, latest_sends
 
 LINE = ["src_file", "src_line"]
 KEYS = ["customer_id", "campaign_id"]
@@ -148,35 +149,44 @@ class SilverContacts:
         return self.silver.latest(KEYS)
 
 
+def _stored_changes(spark: SparkSession, source: str, root: str, files_per_batch: int | None, also=None) -> BatchLog:
+    """Run the stream of changed contacts to its end; each batch is stored,
+    then given to ``also`` with its number."""
+    changes = BatchLog(spark, os.path.join(root, "changes"), spark.createDataFrame([], CHANGES).schema)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        changes.write(batch, batch_id)
+        if also:
+            also(changes.read().filter(F.col("batch") == batch_id), batch_id)
+
+    with keyed_state(spark):
+        stream = latest_sends(contact_stream(spark, source, files_per_batch)).writeStream.outputMode("update")
+        run_to_end(stream.foreachBatch(store).option("checkpointLocation", os.path.join(root, "_checkpoint")).trigger(availableNow=True).start())
+    return changes
+
+
 def contacts_to_silver(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """Upsert arriving contacts into the clean contact table; returns it."""
-    stream = contact_stream(spark, source, files_per_batch)
-    silver = SilverContacts(spark, root, stream.schema)
-    _start(stream, lambda df, i: silver.update(df, i), os.path.join(root, "_checkpoint"))
-    return silver.table()
+    """Upsert arriving contacts into the clean contact table; returns it.
+
+    A batch stores the contacts that it changed.  Missing promotion types are
+    filled when the table is read, since any new row can change a campaign's mode."""
+    contacts = _stored_changes(spark, source, root, files_per_batch).latest(KEYS)
+    return fill_group_mode(contacts.select(*INTERACTION_SILVER_COLUMNS), "campaign_id", "promotion_type")
 
 
 def running_click_through(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Contacts, clicks and click-through per campaign over the clean view
-    of every contact seen so far, refreshed for the campaigns each batch
-    touches; a newer send of a key replaces the older one's counts."""
-    stream = contact_stream(spark, source, files_per_batch)
-    silver = SilverContacts(spark, root, stream.schema)
-    schema = T.StructType([
-        T.StructField("campaign_id", T.StringType()),
-        T.StructField("contacts", T.LongType()),
-        T.StructField("clicks", T.LongType()),
-        T.StructField("click_through_ratio", T.DecimalType(4, 1)),
-    ])
-    ratios = BatchLog(spark, os.path.join(root, "ratios"), schema)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        campaigns = silver.update(batch, batch_id)
-        rows = silver.silver.latest(KEYS).join(campaigns, "campaign_id", "left_semi")
-        agg = rows.groupBy("campaign_id").agg(
-            F.count(F.lit(1)).alias("contacts"), F.count_if(F.col("click_status") == "yes").alias("clicks")
-        )
-        ratios.write(agg.withColumn("click_through_ratio", percent_1dp("clicks", "contacts")), batch_id)
+    of every contact seen so far.  A changed contact adds the difference to
+    what it replaces, so a batch reads no contact but its own."""
+    ratios = BatchLog(spark, os.path.join(root, "ratios"), spark.createDataFrame([], "campaign_id string, contacts bigint, clicks bigint, click_through_ratio decimal(4,1)").schema)
+    clicked = lambda c: F.coalesce(F.col(c) == "yes", F.lit(False)).cast("bigint")
+
+    def count(changed: DataFrame, batch_id: int) -> None:
+        new = changed.select("campaign_id", (~F.col("replaced")).cast("bigint").alias("contacts"), (clicked("click_status") - clicked("replaced_status")).alias("clicks"))
+        campaigns = new.select("campaign_id").distinct()
+        old = ratios.latest(["campaign_id"], before=batch_id).join(campaigns, "campaign_id", "left_semi").select(new.columns)
+        totals = old.unionByName(new).groupBy("campaign_id").agg(F.sum("contacts").alias("contacts"), F.sum("clicks").alias("clicks"))
+        ratios.write(totals.withColumn("click_through_ratio", percent_1dp("clicks", "contacts")), batch_id)
 
-    _start(stream, handle, os.path.join(root, "_checkpoint"))
+    _stored_changes(spark, source, root, files_per_batch, count)
     return ratios.latest(["campaign_id"])

@@ -14,6 +14,8 @@ from lodestar.plans.silver import silver_interactions
 from lodestar.plans.analytics import campaign_scorecard
 from lodestar.sources.feed import decode_lines
 from lodestar.streaming import contacts as SC
+from lodestar.streaming.batches import BatchLog
+from lodestar.streaming.latest_sends import CHANGES
 from lodestar.streaming import feed as SF
 from tests.compare import spark_rows
 
@@ -92,6 +94,23 @@ def test_contact_stream_restarts_without_loss_or_repeat(spark):
     assert spark_rows(got.select(*want.columns)) == spark_rows(want)
 
 
+def test_a_batch_stores_only_contacts_that_it_changes(spark):
+    """Made-up sends of one day: a copy that is delivered again, however late,
+    doesn't overtake the line that was loaded after it."""
+    t = lambda d: dt.datetime(2025, 1, d, 9, 0)
+    line = lambda who, status, file, number, day, sent="3/1/2025": (who, "CC000001", "App", sent, status, None, file, number, t(day))
+    many = [line(f"C{i:09}", "no", "f0", i, 3) for i in range(50)]
+    rows = [*many, line("C000000007", "yes", "f1", 2, 4), line("C000000007", "no", "f0", 7, 20), line("C000000008", "yes", "f2", 2, 21, "1/1/2025"), line("C000000009", "yes", "f2", 3, 21)]
+    landed = os.path.join(tempfile.mkdtemp(prefix="landing-"), "contacts")
+    root = os.path.join(tempfile.mkdtemp(prefix="stream-"), "s")
+    for chunk in (range(50), [50], [51], [52, 53]):
+        _land(spark, rows, landed, [chunk])
+        got = SC.contacts_to_silver(spark, landed, root)
+    assert spark_rows(got) == spark_rows(silver_interactions(spark.createDataFrame(rows, SCHEMA)))
+    changes = BatchLog(spark, os.path.join(root, "changes"), spark.createDataFrame([], CHANGES).schema).read()
+    assert sorted(r["count"] for r in changes.groupBy("batch").count().collect()) == [1, 1, 50]
+
+
 def test_replayed_batch_is_idempotent(spark):
     raw = spark.createDataFrame(_contacts(), SCHEMA)
     lines = SC.SeenLines(spark, os.path.join(tempfile.mkdtemp(prefix="seen-"), "lines"), raw.schema)

@@ -30,6 +30,10 @@ def fold_events(events: DataFrame) -> DataFrame:
     event names.  A null text is empty, a null role too, and null keys form
     groups of their own.
 
+    An event that is delivered again, with the same conv_id, message_id and seq,
+    counts once; of copies that differ, a delta comes before an edit, then the
+    smaller text.  Events without a seq come first and all count.
+
     Messages are folded before conversations meet, so a long conversation's
     events spread over tasks.
     """
@@ -40,7 +44,8 @@ def fold_events(events: DataFrame) -> DataFrame:
         F.max(F.when(F.col("kind") != "delta", F.col("seq"))).alias("reset"),
         F.array_sort(F.collect_list(event)).alias("log"),
     )
-    final = F.filter("log", lambda e: F.col("reset").isNull() | (e["seq"] >= F.col("reset")))
+    copy = lambda e, i: F.coalesce((i > 0) & (F.get("log", i - 1)["seq"] == e["seq"]), F.lit(False))
+    final = F.filter("log", lambda e, i: (F.col("reset").isNull() | (e["seq"] >= F.col("reset"))) & ~copy(e, i))
     return folded.select(
         "conv_id", "message_id", "position", F.coalesce("role", F.lit("")).alias("role"), F.array_join(F.transform(final, lambda e: e["text"]), "").alias("text")
     )

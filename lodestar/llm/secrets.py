@@ -17,6 +17,8 @@ FORMS = (
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 SYMBOLS = "0123456789abcdefABCDEFghijklmnopqrstuvwxyzGHIJKLMNOPQRSTUVWXYZ+/_-"
 WINDOW = 20
+#: Matches, and characters, that are gone through at a time: the work for a text then follows its length.
+MATCHES, STRETCH = 256, 256
 #: Bits per character that some window of a candidate must reach, by character
 #: class: about 99 of 100 random strings of WINDOW characters do, and more of longer ones.
 HEX_BITS, LOWER_BITS, UPPER_BITS, MIXED_BITS = 2.8, 3.25, 3.25, 3.6
@@ -36,15 +38,26 @@ def pattern_spans(text: Column, pattern: str, group: int = 0) -> Column:
     """
     whole, value = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     found = F.arrays_zip(F.split(text, pattern).alias("gap"), whole.alias("whole"), value.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.expr("array()").cast("array<struct<start:int,end:int,value:string>>").alias("spans"))
+    none = F.expr("array()").cast("array<struct<start:int,end:int,value:string>>")
 
     def step(done: Column, piece: Column) -> Column:
         begin = done["at"] + F.length(piece["gap"])
         end = begin + F.length(piece["whole"])
         return F.struct(end.alias("at"), F.array_append(done["spans"], F.struct(begin.alias("start"), end.alias("end"), piece["value"].alias("value"))).alias("spans"))
 
-    spans = F.aggregate(F.filter(found, lambda piece: piece["whole"].isNotNull()), start, step, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(start["spans"])
+    def join(done: Column, some: Column) -> Column:
+        """Matches of one stretch put behind those before."""
+        moved = F.transform(some["spans"], lambda s: F.struct((s["start"] + done["at"]).alias("start"), (s["end"] + done["at"]).alias("end"), s["value"].alias("value")))
+        return F.struct((done["at"] + some["at"]).alias("at"), F.array_append(done["spans"], moved).alias("spans"))
+
+    def spans(matches: Column) -> Column:
+        begins = F.sequence(F.lit(1), F.greatest(F.size(matches), F.lit(1)), F.lit(MATCHES))
+        some = F.transform(begins, lambda i: F.aggregate(F.slice(matches, i, F.lit(MATCHES)), F.struct(F.lit(0).alias("at"), none.alias("spans")), step))
+        start = F.struct(F.lit(0).alias("at"), F.expr("array()").cast("array<array<struct<start:int,end:int,value:string>>>").alias("spans"))
+        return F.aggregate(some, start, join, lambda done: F.flatten(done["spans"]))
+
+    matches = F.filter(found, lambda piece: piece["whole"].isNotNull())
+    return F.when(text.rlike(pattern), F.get(F.transform(F.array(matches), spans), F.lit(0))).otherwise(none)
 
 
 def window_entropy(value: Column, window: int = WINDOW) -> Column:
@@ -54,7 +67,14 @@ def window_entropy(value: Column, window: int = WINDOW) -> Column:
     The window slides by one character: the count of the one that leaves goes
     down, that of the one that enters goes up, and only their two terms of the
     sum of n * log2(n) change.  Counts are digits of a string, one per symbol.
+    A long string is cut into stretches that overlap by a window less one.
     """
+    begins = F.sequence(F.lit(1), F.greatest(F.length(value) - window + 1, F.lit(1)), F.lit(STRETCH))
+    stretches = F.transform(begins, lambda i: F.substr(value, i, F.lit(STRETCH + window - 1)))
+    return F.array_max(F.transform(stretches, lambda stretch: _stretch_entropy(stretch, window)))
+
+
+def _stretch_entropy(value: Column, window: int) -> Column:
     terms = F.array(*(F.lit(n * math.log2(n) if n else 0.0) for n in range(window + 1)))
     change = lambda i, by: F.struct(F.substr(value, i, F.lit(1)).alias("symbol"), F.lit(by).alias("by"), (i >= window).alias("full"))
     slides = F.transform(F.sequence(F.lit(1), F.length(value)), lambda i: F.when(i > window, F.array(change(i - window, -1), change(i, 1))).otherwise(F.array(change(i, 1))))

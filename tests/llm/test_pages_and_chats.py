@@ -30,6 +30,14 @@ def test_chat_events_fold_and_render(spark):
     assert [s.text for s in got[1].segments if s.loss] == ["good <\\\\|x"]
 
 
+def test_events_delivered_again_count_once(spark):
+    """Made-up events; the last message has copies that differ, and events without a place."""
+    rows = [(1, 1, 0, "delta", "user", "hello "), (1, 1, 1, "delta", None, "you"), (1, 2, 2, "delta", "assistant", "a"), (1, 2, 2, "delta", None, "b"), (1, 2, None, "delta", None, "x"), (1, 2, None, "delta", None, "x")]
+    events = spark.createDataFrame(rows + rows[:3] * 2, "conv_id int, message_id int, seq int, kind string, role string, text string")
+    assert {r.message_id: r.text for r in chat.fold_events(events).collect()} == {1: "hello you", 2: "xxa"}
+    assert chat.format_conversations(events.limit(0)).count() == 0
+
+
 @pytest.fixture(scope="module")
 def rank_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")

@@ -212,3 +212,14 @@ def test_copies_do_not_bend_the_toxicity_curve(spark):
     labelled = [(f"word{i % 50} other{i} {'blorgnak' if i % 4 == 0 else 'plain'}", int(i % 4 == 0)) for i in range(200)]
     once, often = (toxicity.train(spark.createDataFrame(labelled + labelled[:1] * n, "text string, toxic int")) for n in (0, 3000))
     assert (often.slope, often.middle) == pytest.approx((once.slope, once.middle), rel=1e-3)
+
+
+def test_secrets_of_very_long_texts(spark):
+    """A made-up image in base64 and a list of hashes, each in one text."""
+    rng = random.Random(8)
+    image = "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", k=100_000))
+    hashes = "\n".join(f"{rng.getrandbits(128):032x}" for _ in range(10_000))
+    found = {r.doc_id: r.secrets for r in secrets.find_secrets(frame(spark, [image, hashes, ""])).collect()}
+    assert (0, 100_000) in {(s.start, s.end) for s in found[0]}
+    assert [(s.start, s.end) for s in found[1] if s.kind == "hex"] == [(33 * i, 33 * i + 32) for i in range(10_000)]
+    assert found[2] == []

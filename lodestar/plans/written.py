@@ -5,9 +5,8 @@ each cleaning step.  These reproduce what those rules literally do:
 deduplication on raw, untrimmed keys ordered by the raw date text (NULL
 first), month-first timed dates, amounts read without cents, 'other' nulled
 for every label including gender, format-less date parsing for campaigns and
-contacts, and a customer dimension made unique only by ``DISTINCT``.  The
-customer-ID pattern is the configured one, since the literal three-digit
-rule would reject every nine-digit ID of real deliveries.
+contacts, and a customer dimension made unique only by ``DISTINCT``.  Customer
+IDs must have three digits, so no row of deliveries with nine-digit IDs is kept.
 """
 
 from __future__ import annotations

@@ -2,8 +2,8 @@
 
 Both sides keep the smallest hash of FINGERPRINT_WORDS-word runs in every
 sliding window, which guarantees that any shared passage of ``window`` words
-shares a fingerprint.  Fingerprints are joined, and every match is extended
-word by word as far as both texts agree.
+shares a fingerprint.  Fingerprints are joined, and each one found is extended
+to the windows around it, which are compared word by word.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.llm.words import NOT_ALPHANUMERIC, byte_values, hash_runs, hash_words, slices
+from lodestar.llm.words import NOT_ALPHANUMERIC, byte_values, hash_runs, hash_words, mix, slices
 from lodestar.session import materialize
 
 FINGERPRINT_WORDS = 5
@@ -43,63 +43,98 @@ def winnow(runs: np.ndarray, width: int) -> np.ndarray:
 
 
 @dataclass
-class Fingerprints:
-    """Items' words in one array, and where each fingerprint occurs in it.
+class Runs:
+    """Distinct word runs of items: sorted hashes, one place of each, and the set of items that hold it."""
+
+    known: np.ndarray
+    places: np.ndarray
+    groups: np.ndarray
+    owners: list[np.ndarray]
+
 
-    ``places`` has them by the width of their runs and by whether the documents'
-    runs are winnowed, too; those that stand for a whole short item are not."""
+@dataclass
+class Fingerprints:
+    """Items' words in one array, the fingerprints of those that have whole
+    windows, and the runs that count as a find by their width."""
 
     names: list[str]
-    edges: np.ndarray
     words: np.ndarray
-    places: dict[tuple[int, bool], tuple[np.ndarray, np.ndarray]]
+    prints: np.ndarray
+    runs: dict[int, Runs]
 
 
 def fingerprints(names: list[str], texts: list[str | None], window: int) -> Fingerprints:
-    """Items of fewer than ``window`` words get one fingerprint, of all their words."""
+    """Items of fewer than ``window`` words have no fingerprints; all their words are one run."""
     edges, words = hash_words(pa.array(texts, pa.string()), _VALUES)
     sizes = np.diff(edges)
     k = min(FINGERPRINT_WORDS, window)
-    runs = hash_runs(words, k)
-    long = [a + winnow(runs[a : b - k + 1], window - k + 1) for a, b in zip(edges[:-1], edges[1:]) if b - a >= window]
-    at = {(k, True): np.concatenate([np.empty(0, np.int64), *long])}
-    at |= {(width, False): edges[:-1][sizes == width] for width in np.unique(sizes[(sizes > 0) & (sizes < window)]).tolist()}
-    places = {}
-    for (width, winnowed), starts in at.items():
-        runs = hash_runs(words, width)[starts] if len(starts) else np.empty(0, np.uint64)
-        order = np.argsort(runs, kind="stable")
-        places[width, winnowed] = runs[order], starts[order]
-    return Fingerprints(names, edges, words, places)
-
-
-def _matches(words: np.ndarray, edges: np.ndarray, item: Fingerprints, window: int) -> np.ndarray:
-    """Rows (start, end, item) of the longest shared runs around each joined fingerprint."""
-    k, found = min(FINGERPRINT_WORDS, window), []
-    for (width, winnowed), (known, places) in item.places.items():
-        runs = hash_runs(words, width)
-        at = winnow(runs, window - k + 1) if winnowed else np.arange(len(runs))
-        low, high = np.searchsorted(known, runs[at]), np.searchsorted(known, runs[at], "right")
-        some = np.flatnonzero(high > low)
-        at, low, count = at[some], low[some], (high - low)[some]
-        steps = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        found.append(np.stack([np.repeat(at, count), places[np.repeat(low, count) + steps]]))
-    p, q = np.concatenate(found, axis=1)
-    text, own = np.searchsorted(edges, p, "right") - 1, np.searchsorted(item.edges, q, "right") - 1
-    start = p - _agree(words, item.words, p - 1, q - 1, np.minimum(p - edges[text], q - item.edges[own]), -1)
-    end = p + _agree(words, item.words, p, q, np.minimum(edges[text + 1] - p, item.edges[own + 1] - q), 1)
-    whole = end - start >= np.minimum(window, np.diff(item.edges)[own])
-    return np.unique(np.stack([start, end, own], axis=1)[whole], axis=0)
-
-
-def _agree(a: np.ndarray, b: np.ndarray, p: np.ndarray, q: np.ndarray, most: np.ndarray, step: int) -> np.ndarray:
-    """How many words from a[p] and b[q] on are equal, ``most`` at most."""
-    length = np.zeros(len(p), np.int64)
-    going = np.flatnonzero(most > 0)
-    while len(going):
-        going = going[a[p[going] + step * length[going]] == b[q[going] + step * length[going]]]
-        length[going] += 1
-        going = going[length[going] < most[going]]
-    return length
+    grams = hash_runs(words, k)
+    long = [a + winnow(grams[a : b - k + 1], window - k + 1) for a, b in zip(edges[:-1], edges[1:]) if b - a >= window]
+    prints = np.unique(grams[np.concatenate(long)]) if long else np.empty(0, np.uint64)
+    runs = {}
+    for width in np.unique(np.minimum(sizes[sizes > 0], window)).tolist():
+        own = np.flatnonzero(sizes >= window if width == window else sizes == width)
+        counts = sizes[own] - width + 1
+        starts = np.arange(counts.sum()) + np.repeat(edges[own] - np.cumsum(counts) + counts, counts)
+        runs[width] = _distinct_runs(hash_runs(words, width)[starts], starts, np.repeat(own, counts))
+    return Fingerprints(names, words, prints, runs)
+
+
+def _distinct_runs(runs: np.ndarray, starts: np.ndarray, own: np.ndarray) -> Runs:
+    order = np.argsort(runs, kind="stable")
+    runs, starts, own = runs[order], starts[order], own[order]
+    new = np.concatenate([[True], runs[1:] != runs[:-1]])
+    once = new | np.concatenate([[True], own[1:] != own[:-1]])
+    runs, starts, own, new = runs[once], starts[once], own[once], new[once]
+    begins = np.flatnonzero(new)
+    sets = np.add.reduceat(mix(own.astype(np.uint64) + np.uint64(1)), begins)
+    _, first, groups = np.unique(sets, return_index=True, return_inverse=True)
+    ends = np.append(begins[1:], len(runs))
+    return Runs(runs[begins], starts[begins], groups.astype(np.int32), [own[begins[i] : ends[i]] for i in first])
+
+
+def _occurrences(words: np.ndarray, edges: np.ndarray, item: Fingerprints, window: int) -> tuple[np.ndarray, list[set[int]]]:
+    """How many found runs cover each word more than the word before it, and each text's items.
+
+    A joined fingerprint is extended to the windows around it, and each window
+    is looked up once, however often it or its words repeat on either side.
+    """
+    cover, items = np.zeros(len(words) + 1, np.int64), [set() for _ in edges[1:]]
+    for width, known in item.runs.items():
+        starts = _near_fingerprints(words, item.prints, window) if width == window else np.arange(max(0, len(words) - width + 1))
+        text = np.searchsorted(edges, starts, "right") - 1
+        inside = starts + width <= edges[text + 1]
+        starts, text = starts[inside], text[inside]
+        at, found = _look_up(known.known, hash_runs(words, width)[starts])
+        starts, text, at = starts[found], text[found], at[found]
+        same = np.ones(len(starts), bool)
+        for i in range(width):
+            same &= words[starts + i] == item.words[known.places[at] + i]
+        starts, text, at = starts[same], text[same], at[same]
+        cover += np.bincount(starts, minlength=len(cover)) - np.bincount(starts + width, minlength=len(cover))
+        for t, group in np.unique(np.stack([text, known.groups[at]]), axis=1).T.tolist():
+            items[t].update(known.owners[group].tolist())
+    return cover, items
+
+
+def _near_fingerprints(words: np.ndarray, prints: np.ndarray, window: int) -> np.ndarray:
+    """Starts of the windows that hold a fingerprint of an item."""
+    k = min(FINGERPRINT_WORDS, window)
+    grams, n = hash_runs(words, k), len(words) - window + 1
+    if n <= 0:
+        return np.empty(0, np.int64)
+    at = winnow(grams, window - k + 1)
+    at = at[_look_up(prints, grams[at])[1]]
+    change = np.bincount(np.maximum(at - (window - k), 0), minlength=n + 1) - np.bincount(np.minimum(at + 1, n), minlength=n + 1)
+    return np.flatnonzero(np.cumsum(change)[:n])
+
+
+def _look_up(known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value stands in sorted ``known``, and whether it does."""
+    if not len(known):
+        return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
+    at = np.minimum(np.searchsorted(known, values), len(known) - 1)
+    return at, known[at] == values
 
 
 def _search(load: Callable[[], Fingerprints], window: int) -> Callable:
@@ -108,20 +143,17 @@ def _search(load: Callable[[], Fingerprints], window: int) -> Callable:
         item, parts, done = load(), [], 0
         for some in slices(texts):
             edges, words = hash_words(some, _VALUES)
-            found = _matches(words, edges, item, window)
-            text = np.searchsorted(edges, found[:, 0], "right") - 1
-            hits, items = [[]] * len(some), [[]] * len(some)
+            cover, own = _occurrences(words, edges, item, window)
+            items = [{item.names[x] for x in found} for found in own]
             earlier = before.slice(done, len(some))
-            for i in np.flatnonzero(earlier.is_valid().to_numpy(zero_copy_only=False)):
-                row = earlier[int(i)].as_py()
-                hits[i], items[i] = [(h["start"], h["end"]) for h in row["hits"]], row["items"]
-            for i in np.unique(text):
-                own = found[slice(*np.searchsorted(text, [i, i + 1]))]
-                hits[i] = _merged([*hits[i], *map(tuple, (own[:, :2] - edges[i]).tolist())])
-                items[i] = sorted({*items[i], *(item.names[x] for x in own[:, 2])})
-            spans = [[{"start": a, "end": b} for a, b in h] for h in hits]
+            for i in np.flatnonzero(earlier.is_valid().to_numpy(zero_copy_only=False)).tolist():
+                row = earlier[i].as_py()
+                items[i].update(row["items"])
+                for hit in row["hits"]:
+                    cover[edges[i] + hit["start"]] += 1
+                    cover[edges[i] + hit["end"]] -= 1
             parts.append(pa.StructArray.from_arrays(
-                [pa.array(np.diff(edges)), pa.array(spans, pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))), pa.array(items, pa.list_(pa.string()))],
+                [pa.array(np.diff(edges)), _spans(cover, edges), pa.array([sorted(names) for names in items], pa.list_(pa.string()))],
                 ["n_words", "hits", "items"],
             ))
             done += len(some)
@@ -130,14 +162,18 @@ def _search(load: Callable[[], Fingerprints], window: int) -> Callable:
     return search
 
 
-def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    out: list[tuple[int, int]] = []
-    for a, b in sorted(spans):
-        if out and a <= out[-1][1]:
-            out[-1] = out[-1][0], max(b, out[-1][1])
-        else:
-            out.append((a, b))
-    return out
+def _spans(cover: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """Each text's longest runs of covered words, counted from its own first word."""
+    hit = np.cumsum(cover)[:-1] > 0
+    first, last = hit.copy(), hit.copy()
+    first[1:] &= ~hit[:-1]
+    last[:-1] &= ~hit[1:]
+    cuts = edges[1:-1][(edges[1:-1] > 0) & (edges[1:-1] < len(hit))]
+    first[cuts], last[cuts - 1] = hit[cuts], hit[cuts - 1]
+    start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
+    base = edges[np.searchsorted(edges, start, "right") - 1]
+    spans = pa.StructArray.from_arrays([pa.array((x - base).astype(np.int32)) for x in (start, end)], ["start", "end"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(start, edges).astype(np.int32)), spans)
 
 
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10, text_col: str = "text", into: str = "found") -> DataFrame:

@@ -84,6 +84,29 @@ def test_benchmark_passages_equal_search_by_windows(spark, monkeypatch, pass_byt
         assert row.found["items"] == sorted(names)
 
 
+def test_benchmark_passages_of_repeated_words(spark):
+    zeros = "0 " * 1_000_000
+    items = [(1, "0 " * 100_000), (2, "0 1 " * 50_000), (3, "0 " * 9), (4, "0 " * 9 + "2")]
+    docs = [zeros, "x " + "1 0 " * 200_000 + "x", "0 " * 8, "0 " * 9, "0 " * 9, zeros + "2 3"]
+    found = decontaminate.find_benchmark(frame(spark, docs), spark.createDataFrame(items, "item_id int, text string"))
+    got = {r.doc_id: (r.found["n_words"], [tuple(h) for h in r.found.hits], r.found["items"]) for r in found.collect()}
+    assert got == {
+        0: (1_000_000, [(0, 1_000_000)], ["1", "3"]),
+        1: (400_002, [(1, 400_001)], ["2"]),
+        2: (8, [], []),
+        3: (9, [(0, 9)], ["3"]),
+        4: (9, [(0, 9)], ["3"]),
+        5: (1_000_002, [(0, 1_000_001)], ["1", "3", "4"]),
+    }
+
+
+def test_benchmark_search_without_rows(spark):
+    none = spark.createDataFrame([], "item_id int, text string")
+    assert decontaminate.find_benchmark(frame(spark, []), none).count() == 0
+    some = decontaminate.find_benchmark(frame(spark, ["a b", None]), none).select("found.*").collect()
+    assert sorted(tuple(r) for r in some) == [(0, [], []), (2, [], [])]
+
+
 def test_exact_duplicates(spark, texts):
     got = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in exact.exact_duplicates(frame(spark, texts)).collect()}
     groups = collections.defaultdict(list)

@@ -25,7 +25,7 @@ from lodestar.plans import incremental as INC
 from lodestar.plans import models as MD
 from lodestar.plans import quality as Q
 from lodestar.plans import silver as S
-from lodestar.plans import privacy, snapshots, uplift
+from lodestar.plans import history, privacy, snapshots, uplift
 from lodestar.plans import written as W
 from lodestar.plans.warehouse import build_warehouse as _build_warehouse
 from lodestar.plans.warehouse import full_refresh
@@ -655,3 +655,16 @@ def campaign_roi_by_channel(spark: SparkSession, base: str) -> DataFrame:
     """Budget, contacts, clicks and cost per click per campaign channel."""
     s = _Silver(spark, base)
     return A.campaign_roi_by_channel(s.interactions, s.campaigns)
+
+
+def dim_customer_history(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The history of customers' attributes, stored as the table's new contents
+    (below the shared folder unless ``out`` is given)."""
+    runs = history.customer_history(read_table(spark, base, HOLDINGS))
+    return full_refresh(runs, out or fresh_subdir(spark, "customer-history"))
+
+
+def click_through_restatements(spark: SparkSession, base: str) -> DataFrame:
+    """How each month's click-through changed after it was first reported."""
+    raw = read_table(spark, base, INTERACTIONS)
+    return history.click_through_restatements(raw, dedupe_lines(raw))

@@ -51,6 +51,8 @@ NAMES = (
     "fact_customer_month",
     "anonymous_customer_extract",
     "next_best_product",
+    "dim_customer_history",
+    "click_through_restatements",
 )
 
 # Title case: lower-case, then upper-case the first character and every

@@ -55,24 +55,30 @@ def _label(c: str, rules: CleaningRules, lower: bool = True, other_is_junk: bool
 # --------------------------------------------------------------------------- holdings
 
 
+def holder_columns(rules: CleaningRules = CORRECTED) -> tuple[Column, Column, Column]:
+    """Customer ID, name and birth date of a raw holdings row; NULL where unusable."""
+    customer = F.upper(F.trim(F.col("CustomerID")))
+    return F.when(matches_fully(customer, rules.customer_id_pattern), customer), _label("CustomerName", rules, lower=False), parse_date_text("dob", rules.date_layouts)
+
+
 def typed_holdings(raw: DataFrame, rules: CleaningRules = CORRECTED) -> DataFrame:
     """Every raw holdings row typed and standardised, one output row per input
     row: IDs trimmed and upper-cased (customer IDs must match the configured
     pattern), labels trimmed and lower-cased with junk nulled, day-first dates
     parsed, comma amounts read as decimals, product type and name taken from
     the catalogue.  Landing columns pass through unchanged."""
-    cust = F.upper(F.trim(F.col("CustomerID")))
+    customer, name, born = holder_columns(rules)
     layouts = rules.date_layouts
     keep_other = rules.gender_keeps_other
     return raw.select(
         F.upper(F.trim(F.col("ProductID"))).alias("product_id"),
         parse_date_text("AcquisitionDate", layouts).alias("acquisition_date"),
-        F.when(matches_fully(cust, rules.customer_id_pattern), cust).alias("customer_id"),
-        _label("CustomerName", rules, lower=False).alias("customer_name"),
+        customer.alias("customer_id"),
+        name.alias("customer_name"),
         parse_amount("TotalAccountBalance", rules.amount_scale).alias("total_account_balance"),
         parse_amount("TotalLiabilities", rules.amount_scale).alias("total_liabilities"),
         _label("PreferredChannel", rules).alias("preferred_channel"),
-        parse_date_text("dob", layouts).alias("date_of_birth"),
+        born.alias("date_of_birth"),
         _label("city", rules).alias("city"),
         _label("gender", rules, other_is_junk=not keep_other).alias("gender"),
         parse_amount("income", rules.amount_scale).alias("income"),

@@ -668,3 +668,8 @@ def click_through_restatements(spark: SparkSession, base: str) -> DataFrame:
     """How each month's click-through changed after it was first reported."""
     raw = read_table(spark, base, INTERACTIONS)
     return history.click_through_restatements(raw, dedupe_lines(raw))
+
+
+def campaigns_to_keep(spark: SparkSession, base: str) -> DataFrame:
+    """The twenty campaigns that together keep the most responding customers."""
+    return A.campaigns_to_keep(S.latest_contacts(read_table(spark, base, INTERACTIONS)))

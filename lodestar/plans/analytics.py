@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from lodestar.config import PRODUCT_CATALOGUE, PROMOTION_TYPES
 from lodestar.functions.numbers import divide_half_up, percent_1dp
+from lodestar.session import materialize
 from lodestar.operators.cleanse import order_key
 from lodestar.operators.stats import rank_within_groups
 from lodestar.plans.silver import LATEST_SEND
@@ -509,3 +510,28 @@ def campaign_roi_by_channel(interactions: DataFrame, campaigns: DataFrame) -> Da
         percent_1dp("clicks", "contacts").alias("click_through_ratio"),
         divide_half_up("budget", "clicks", 2, 14).alias("cost_per_click"),
     )
+
+
+def campaigns_to_keep(interactions: DataFrame, most: int = 20) -> DataFrame:
+    """Up to ``most`` campaigns that together keep the most responding
+    customers, chosen one after another: each time the one with the most
+    responders that none chosen before has, ties to the smallest ID.
+
+    Customers are stored once with the campaigns they responded to.  A round
+    then scans those that no chosen campaign has and counts per campaign, so it
+    shuffles counts, not customers; one row comes back from each."""
+    clicked = interactions.filter(_clicked()).groupBy("customer_id").agg(F.collect_set("campaign_id").alias("campaigns"))
+    customers = materialize(clicked, "responders")
+    everyone, kept, chosen = customers.count(), 0, []
+    while len(chosen) < most:
+        lost = customers.filter(~F.arrays_overlap("campaigns", F.lit([c[0] for c in chosen]).cast("array<string>"))) if chosen else customers
+        best = lost.select(F.explode("campaigns").alias("campaign_id")).groupBy("campaign_id").count().orderBy(F.desc("count"), "campaign_id").first()
+        if best is None:
+            break
+        kept += best["count"]
+        chosen.append((best.campaign_id, len(chosen) + 1, best["count"], kept))
+    rows = interactions.sparkSession.createDataFrame(chosen, "campaign_id string, position int, new_responders bigint, kept bigint")
+    totals = customers.select(F.explode("campaigns").alias("campaign_id")).groupBy("campaign_id").agg(F.count("*").alias("responders"))
+    return totals.join(F.broadcast(rows), "campaign_id").select(
+        "position", "campaign_id", "responders", "new_responders", percent_1dp("kept", F.lit(everyone)).alias("share_kept")
+    )

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lodestar.config import JUNK_TOKENS
 from lodestar.functions.dates import parse_date_text
 from lodestar.functions.numbers import percent_1dp
+from lodestar.functions.text import clean_upper
 from lodestar.operators.cleanse import dedupe_lines, keep_first
 from lodestar.operators.impute import fill_group_mode
 from lodestar.plans.silver import INTERACTION_SILVER_COLUMNS, LATEST_SEND, typed_interactions
@@ -70,49 +70,27 @@ def dedupe_contacts(spark: SparkSession, source: str, root: str, files_per_batch
 def daily_sends(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Event-time send counts per (campaign, send day) over arriving lines.
 
-    Two chained streaming queries, as in a layered streaming pipeline:
-
-    1. lines are deduplicated on (file, line) by Spark's state store (a
-       repeated line counts once, however late) and their campaign and send
-       day are appended to a Parquet file sink, exactly once;
-    2. that sink is read as a stream, and the counts that each micro-batch
-       updates are stored as a new version.
-
-    No watermark closes a day: one misdated line in the future would drop
-    every later line of the real days.  State is one count per campaign and
-    day, so it is bounded by the calendar, not by the number of lines.
-
-    Returns the newest count of every (campaign, day)."""
-    schema = T.StructType([T.StructField("campaign_id", T.StringType()), T.StructField("sent_date", T.DateType())])
-    stream = contact_stream(spark, source, files_per_batch)
-    camp = F.when(~F.lower(F.trim("Campaign_ID")).isin(list(JUNK_TOKENS)), F.upper(F.trim("Campaign_ID")))
-    sends = (
-        stream.dropDuplicates(["src_file", "src_line"])
-        .select(camp.alias("campaign_id"), parse_date_text("Sent_Date", CORRECTED.date_layouts).alias("sent_date"))
-        .filter(F.col("campaign_id").isNotNull() & F.col("sent_date").isNotNull())
-    )
-    lines_path = os.path.join(root, "sends")
-    q = (
-        sends.writeStream.format("parquet")
-        .option("path", lines_path)
-        .option("checkpointLocation", os.path.join(root, "_checkpoint_sends"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(q)
-    counts_schema = T.StructType(list(schema.fields) + [T.StructField("sends", T.LongType())])
-    counts = BatchLog(spark, os.path.join(root, "daily"), counts_schema)
-    arriving = spark.readStream.schema(schema).parquet(lines_path)
-    daily = arriving.groupBy("campaign_id", "sent_date").agg(F.count(F.lit(1)).alias("sends"))
-    q = (
-        daily.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: counts.write(df, batch_id))
-        .option("checkpointLocation", os.path.join(root, "_checkpoint_daily"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(q)
-    return counts.latest(["campaign_id", "sent_date"])
+    A repeated line counts once, however late it comes: each micro-batch is
+    checked against the stored lines of the files it names, and the counts of
+    its new lines are stored beside those of earlier batches.  No day ever
+    closes, since one misdated line in the future would otherwise drop every
+    later line of the real days.  What a batch adds to the counts is bounded by
+    its campaigns and days.
+
+    Returns the count of every (campaign, day) so far."""
+    used = contact_stream(spark, source, files_per_batch).select(*LINE, "loaded_at", "Campaign_ID", "Sent_Date")
+    lines = SeenLines(spark, os.path.join(root, "lines"), used.schema)
+    fields = [("campaign_id", T.StringType()), ("sent_date", T.DateType()), ("sends", T.LongType())]
+    counts = BatchLog(spark, os.path.join(root, "daily"), T.StructType([T.StructField(*f) for f in fields]))
+    sent = parse_date_text("Sent_Date", CORRECTED.date_layouts).alias("sent_date")
+    days = ["campaign_id", "sent_date"]
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        sends = lines.admit(batch, batch_id).select(clean_upper("Campaign_ID").alias("campaign_id"), sent).dropna()
+        counts.write(sends.groupBy(*days).agg(F.count("*").alias("sends")), batch_id)
+
+    _start(used, count, os.path.join(root, "_checkpoint"))
+    return counts.read().groupBy(*days).agg(F.sum("sends").alias("sends"))
 
 
 class SilverContacts:

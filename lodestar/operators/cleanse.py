@@ -98,11 +98,6 @@ def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
     return df.filter(~F.coalesce(predicate, F.lit(False)))
 
 
-def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Delete rows where any listed column is NULL."""
-    return df.dropna(how="any", subset=list(cols))
-
-
 def map_codes(code: Column | str, mapping: dict, position: int) -> Column:
     """Attribute number ``position`` of the mapping entry for ``code``;
     NULL for an unknown code.  The mapping is a small literal table."""
@@ -127,77 +122,8 @@ def patch_by_key(df: DataFrame, key: str, patches: dict, types: dict) -> DataFra
     return df.withColumns(out)
 
 
-def normalize_text(df: DataFrame, rules: dict[str, tuple[str, str]]) -> DataFrame:
-    """Rename and standardise text columns in one projection.  ``rules``
-    maps an output name to (input column, mode) with mode one of 'trim',
-    'lower' (trim and lower-case), 'upper' (trim and upper-case) or 'keep'.
-    Columns not named pass through."""
-    ops = {
-        "trim": lambda c: F.trim(c),
-        "lower": lambda c: F.lower(F.trim(c)),
-        "upper": lambda c: F.upper(F.trim(c)),
-        "keep": lambda c: c,
-    }
-    used = {src for src, _ in rules.values()}
-    rest = [F.col(c) for c in df.columns if c not in used and c not in rules]
-    return df.select(*rest, *[ops[mode](F.col(src)).alias(out) for out, (src, mode) in rules.items()])
-
-
-def parse_dates(df: DataFrame, cols: Sequence[str], layouts: Sequence[str]) -> DataFrame:
-    """Replace date text columns by dates: the first layout that reads the
-    text wins, anything else is NULL."""
-    from lodestar.functions.dates import parse_date_text
-
-    return df.withColumns({c: parse_date_text(c, layouts) for c in cols})
-
-
-def parse_amounts(df: DataFrame, cols: Sequence[str], scale: int = 2) -> DataFrame:
-    """Replace amount text columns by ``decimal(12,2)`` (commas removed)."""
-    from lodestar.functions.numbers import parse_amount
-
-    return df.withColumns({c: parse_amount(c, scale) for c in cols})
-
-
 def drop_invalid_keys(df: DataFrame, col: str, tokens: Sequence[str] = ("undefined", "nan", "error")) -> DataFrame:
     """Delete rows whose key is NULL, one of ``tokens`` in any case, or a
     number."""
     c = F.col(col)
     return delete_where(df, c.isNull() | F.lower(c).isin(list(tokens)) | c.try_cast("decimal(38,10)").isNotNull())
-
-
-def reset_columns(df: DataFrame, cols: dict[str, str]) -> DataFrame:
-    """Drop untrusted columns and add them back empty (typed) at the end."""
-    return df.drop(*cols).withColumns({c: F.lit(None).cast(t) for c, t in cols.items()})
-
-
-def null_unless_matches(df: DataFrame, col: str, pattern: str) -> DataFrame:
-    """NULL a value that does not fully match ``pattern``."""
-    from lodestar.functions.text import matches_fully
-
-    return df.withColumn(col, F.when(matches_fully(col, pattern), F.col(col)))
-
-
-def null_sentinels(df: DataFrame, cols: Sequence[str], tokens: Sequence[str]) -> DataFrame:
-    """NULL values whose trimmed lower-case form is one of ``tokens``, for
-    all listed columns in one projection."""
-    from lodestar.functions.text import null_if_junk
-
-    return df.withColumns({c: null_if_junk(c, tokens) for c in cols})
-
-
-def drop_sentinel_rows(df: DataFrame, rules: dict[str, Sequence]) -> DataFrame:
-    """Delete rows where any listed column holds one of its sentinel
-    values; NULL values stay."""
-    pred = None
-    for c, values in rules.items():
-        p = F.col(c).isin(list(values))
-        pred = p if pred is None else pred | p
-    return delete_where(df, pred) if pred is not None else df
-
-
-def filter_equals(df: DataFrame, conditions: dict[str, object]) -> DataFrame:
-    """Case-sensitive equality filters joined by AND (pushed to the scan)."""
-    out = df
-    for c, v in conditions.items():
-        out = out.filter(F.col(c) == F.lit(v))
-    return out

@@ -69,11 +69,6 @@ def read_gold(spark: SparkSession, out: str) -> G.Gold:
     return G.Gold(**{n: read_latest(spark, os.path.join(out, n)) for n in DIMENSIONS + FACTS})
 
 
-def read_silver(spark: SparkSession, out: str) -> dict[str, DataFrame]:
-    """The stored silver tables of a warehouse folder."""
-    return {n: read_latest(spark, os.path.join(out, n)) for n in SILVER_TABLES}
-
-
 def build_warehouse(
     raw: dict[str, DataFrame], out: str, as_of: _dt.date = DEFAULT_AS_OF, rules: CleaningRules = CORRECTED, literal: bool = False
 ) -> DataFrame:

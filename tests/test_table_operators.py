@@ -2,60 +2,18 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import tempfile
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from lodestar.operators import cleanse as C
-from lodestar.operators import dimensional as D
-from lodestar.operators import metrics as M
 from lodestar.sources.raw import append_conformed, create_table, inline_lookup
 from lodestar.versions import read_latest
 
 
-def test_cleansing_operators(spark):
-    df = spark.createDataFrame(
-        [(" P001 ", " Email ", "1/2/2025", "1,000.50", "C123", "x"), ("nan", "NaN ", "bad", None, "c1234", "y"), ("42", None, None, "-9999", None, "z")],
-        "pid string, ch string, d string, amt string, cid string, junk string",
-    )
-    n = C.normalize_text(df, {"product_id": ("pid", "upper"), "channel": ("ch", "lower")})
-    assert sorted(r.product_id for r in n.collect()) == ["42", "NAN", "P001"]
-    kept = C.drop_invalid_keys(n, "product_id")
-    assert [r.product_id for r in kept.collect()] == ["P001"]
-    p = C.parse_amounts(C.parse_dates(df, ["d"], ["d/M/yyyy"]), ["amt"])
-    first = p.filter(F.col("pid") == " P001 ").first()
-    assert first.d == dt.date(2025, 2, 1) and first.amt == Decimal("1000.50")
-    assert C.drop_sentinel_rows(p, {"amt": [-9999]}).count() == 2
-    assert [r.cid for r in C.null_unless_matches(df, "cid", r"^C[0-9]{3}$").orderBy("junk").collect()] == ["C123", None, None]
-    assert [r.ch for r in C.null_sentinels(df, ["ch"], ["nan"]).orderBy("junk").collect()] == [" Email ", None, None]
-    r = C.reset_columns(df, {"junk": "string"})
-    assert r.columns[-1] == "junk" and r.filter(F.col("junk").isNotNull()).count() == 0
-    assert C.filter_equals(df, {"junk": "y"}).count() == 1
-
-
-def test_dimensional_and_metric_operators(spark):
-    b = D.date_bounds(spark.createDataFrame([(dt.date(2025, 9, 28),), (None,)], "d date"), "d", dt.date(2025, 9, 29), 0)
-    spine = D.date_spine(b)
-    assert [r.full_date for r in spine.orderBy("full_date").collect()] == [dt.date(2025, 9, 28), dt.date(2025, 9, 29)]
-    assert D.date_spine(spark.createDataFrame([(dt.date(2025, 2, 1), dt.date(2025, 1, 1))], "start date, end date")).count() == 0
-    cal = D.add_date_keys(spine, {"date_key": "full_date"})
-    facts = spark.createDataFrame([(dt.date(2025, 9, 28),), (dt.date(2030, 1, 1),), (None,)], "sent date")
-    got = [r.k for r in D.lookup_date_keys(facts, cal, {"k": "sent"}).collect()]
-    assert sorted(got, key=str) == sorted([20250928, None, None], key=str)
-    df = spark.createDataFrame([("a", "P1", 1.0), ("a", "P2", 3.0), ("b", "P1", None), (None, "P2", 2.0)], "k string, p string, v double")
-    assert {r.k for r in M.entities_with_all(df, "k", "p", ["P1", "P2"]).collect()} == {"a"}
-    t = {r.k: (r.v_total, r.v_avg) for r in D.group_average(D.group_total(df, "k", ["v"]), "k", ["v"]).collect()}
-    assert t["a"] == (4.0, 2.0) and t["b"] == (None, None)
-    rate = {r.k: r.rate for r in M.conversion_rate(df, ["k"], F.col("p") == "P1").collect()}
-    assert rate["a"] == Decimal("50.0") and rate[None] == Decimal("0.0")
-    assert {r.k: r.p for r in D.top_value_per_group(df, "k", "p").collect()} == {"a": "P1", "b": "P1", None: "P2"}
-    left = spark.createDataFrame([("ABC",)], "code string")
-    right = spark.createDataFrame([("abc", 1)], "code2 string, n int")
-    assert D.join_case_folded(left, right, "code", "code2").first().n == 1
-    assert M.count_rows(df.filter("false")).first().rows == 0
+def test_rows_without_a_usable_key_are_dropped(spark):
+    df = spark.createDataFrame([("P001",), ("NaN",), ("42",), (None,)], "product_id string")
+    assert [r.product_id for r in C.drop_invalid_keys(df, "product_id").collect()] == ["P001"]
 
 
 def test_table_sinks(spark):

@@ -66,7 +66,7 @@ class _Loads:
         loaded = F.to_date("loaded_at")
         counts = raw.groupBy(loaded.alias("loaded")).agg(F.count("*").alias("rows"))
         self.log.write(counts.join(self.log.latest(["loaded"], before=batch), ["loaded", "rows"], "left_anti"), batch)
-        days = sorted(row.loaded for row in self.log.read().filter(F.col("batch") == batch).collect())
+        days = sorted(row.loaded for row in self.log.read_batch(batch).collect())
         if not days:
             return None
         since, until = (F.lit(str(d)).cast("timestamp_ntz") for d in (days[0], days[-1] + _dt.timedelta(1)))
@@ -99,7 +99,7 @@ class CampaignMerge:
         if pending is None:
             return batch - 1
         self.lines.write(typed_campaigns(_unmerged(pending, self.lines, batch), self.rules), batch)
-        new = self.lines.read().filter(F.col("batch") == batch).drop("batch")
+        new = self.lines.read_batch(batch)
         stored = keep_first(self.versions.read(before=batch), ["campaign_id"], NEWEST).select(*new.columns)
         touched = stored.join(new.select("campaign_id").distinct(), "campaign_id", "left_semi")
         self.versions.write(campaign_history(touched.unionByName(new)).withColumnRenamed("known_from", "day"), batch)

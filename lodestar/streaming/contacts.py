@@ -50,7 +50,7 @@ class SeenLines:
         first, last = batch.agg(F.min("src_file"), F.max("src_file")).first()
         seen = self.log.read(before=batch_id).filter(F.col("src_file").between(first, last)).select(*LINE)
         self.log.write(candidates.join(seen, LINE, "left_anti").sortWithinPartitions(*LINE), batch_id)
-        return self.log.read().filter(F.col("batch") == batch_id).drop("batch")
+        return self.log.read_batch(batch_id)
 
 
 def _start(df: DataFrame, handler, checkpoint: str) -> None:
@@ -135,7 +135,7 @@ def _stored_changes(spark: SparkSession, source: str, root: str, files_per_batch
     def store(batch: DataFrame, batch_id: int) -> None:
         changes.write(batch, batch_id)
         if also:
-            also(changes.read().filter(F.col("batch") == batch_id), batch_id)
+            also(changes.read_batch(batch_id), batch_id)
 
     with keyed_state(spark):
         stream = latest_sends(contact_stream(spark, source, files_per_batch)).writeStream.outputMode("update")

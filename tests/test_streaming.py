@@ -178,3 +178,16 @@ def test_future_date_closes_no_day(spark):
     _land(spark, [future, *rows], landed, [[0], [1, 2, 3], [4, 5, 6, 7, 8, 9, 10]])
     got = SC.daily_sends(spark, landed, os.path.join(tempfile.mkdtemp(prefix="stream-"), "n"), files_per_batch=1)
     assert sum(r.sends for r in got.collect()) == 8
+
+
+def test_stored_batches_are_read_where_they_lie(spark):
+    """A batch's newest attempt counts, and no row is shuffled to find it."""
+    log = BatchLog(spark, os.path.join(tempfile.mkdtemp(prefix="log-"), "rows"), spark.createDataFrame([], "n long").schema)
+    assert log.read().isEmpty() and log.last_batch() == 0
+    for batch, rows in ((1, 3), (2, 5), (1, 4)):
+        log.write(spark.range(rows).toDF("n"), batch)
+    stored = log.read()
+    assert {r.batch: r["count"] for r in stored.groupBy("batch").count().collect()} == {1: 4, 2: 5}
+    assert log.read(before=2).count() == log.read_batch(1).count() == 4 and log.last_batch() == 2
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan

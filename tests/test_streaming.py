@@ -15,7 +15,7 @@ from lodestar.plans.analytics import campaign_scorecard
 from lodestar.sources.feed import decode_lines
 from lodestar.streaming import contacts as SC
 from lodestar.streaming.batches import BatchLog
-from lodestar.streaming.latest_sends import CHANGES
+from lodestar.streaming.latest_sends import CHANGES, latest_sends
 from lodestar.streaming import feed as SF
 from tests.compare import spark_rows
 
@@ -180,6 +180,13 @@ def test_future_date_closes_no_day(spark):
     assert sum(r.sends for r in got.collect()) == 8
 
 
+def test_contacts_are_judged_without_a_python_call_per_key(spark):
+    landed = os.path.join(tempfile.mkdtemp(prefix="landing-"), "contacts")
+    _land(spark, _contacts(), landed, [range(10)])
+    plan = latest_sends(SC.contact_stream(spark, landed))._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate" in plan and "Python" not in plan and "PySpark" not in plan
+
+
 def test_stored_batches_are_read_where_they_lie(spark):
     """A batch's newest attempt counts, and no row is shuffled to find it."""
     log = BatchLog(spark, os.path.join(tempfile.mkdtemp(prefix="log-"), "rows"), spark.createDataFrame([], "n long").schema)

@@ -198,3 +198,15 @@ def test_stored_batches_are_read_where_they_lie(spark):
     assert log.read(before=2).count() == log.read_batch(1).count() == 4 and log.last_batch() == 2
     plan = stored._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Join" not in plan
+
+
+def test_a_line_counts_as_it_first_came(spark):
+    """Made-up line that is delivered again with a later send date and another
+    status: its first load counts, as in the batch table."""
+    t = lambda d: dt.datetime(2025, 1, d, 9, 0)
+    first = ("C000000001", "CC000001", "App", "3/1/2025", "no", None, "f1", 2, t(3))
+    rows = [first, ("C000000001", "CC000001", "App", "9/1/2025", "yes", None, "f1", 2, t(9))]
+    landed = os.path.join(tempfile.mkdtemp(prefix="landing-"), "contacts")
+    _land(spark, rows, landed, [[0], [1]])
+    got = SC.contacts_to_silver(spark, landed, os.path.join(tempfile.mkdtemp(prefix="stream-"), "s"))
+    assert spark_rows(got) == spark_rows(silver_interactions(spark.createDataFrame(rows, SCHEMA)))

@@ -39,6 +39,12 @@ def test_day_first_dates(spark):
                    dt.date(1960, 12, 1)]
 
 
+def test_layouts_that_accept_the_same_text_are_tried_in_order(spark):
+    vals = ["3/4/2025", "3/14/2025", "14/3/2025", "14/14/2025", "2025-2-29", "3/4/2025\n"]
+    got = one_col(spark, vals, lambda c: parse_date_text(c, ("d/M/yyyy", "M/d/yyyy", "yyyy-M-d")))
+    assert got == [dt.date(2025, 4, 3), dt.date(2025, 3, 14), dt.date(2025, 3, 14), None, None, None]
+
+
 def test_month_first_literal_layouts(spark):
     from lodestar.config import AS_WRITTEN
 

@@ -14,10 +14,11 @@ and reruns leave the same table.
 A merge only recomputes what its days can change:
 
 * campaigns: the campaigns that the new rows name;
-* holdings: the customers that new rows name, and those that give their ID to
-  rows of the same name and birth date (a new row can bring a smaller ID, or
-  wait for one).  The global channel mode is applied when the table is read,
-  so a mode that changes with a day reaches every row it fills.
+* holdings: the customers that new rows name, and the one whose ID goes to rows
+  of the same name and birth date (a new row can bring a smaller ID, or wait for
+  one), whatever the number of customers that share both.  The global channel
+  mode is applied when the table is read, so a mode that changes with a day
+  reaches every row it fills.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from __future__ import annotations
 import datetime as _dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,6 +111,19 @@ class CampaignMerge:
         return keep_first(_until(self.versions.read(), day), ["campaign_id"], NEWEST).select(*CAMPAIGN_SILVER_COLUMNS)
 
 
+def _owners(lines: DataFrame) -> DataFrame:
+    """The smallest customer ID of each person in ``lines`` over time: valid from
+    the load day ``since`` to the one before ``until``; ``before`` was valid until then.
+
+    Each person has at most one row per load day here, however many customers
+    share its name and birth date."""
+    daily = lines.groupBy(*PERSON, F.col("_loaded").alias("since")).agg(F.min("customer_id").alias("customer_id"))
+    days = Window.partitionBy(*PERSON).orderBy("since")
+    earlier = F.min("customer_id").over(days.rowsBetween(Window.unboundedPreceding, -1))
+    smaller = daily.withColumn("before", earlier).filter(F.col("before").isNull() | (F.col("customer_id") < F.col("before")))
+    return smaller.withColumn("until", F.lead("since").over(days))
+
+
 class HoldingsMerge:
     """Keeps silver holdings current, one customer at a time."""
 
@@ -132,23 +146,25 @@ class HoldingsMerge:
         lines = lines.withColumns({"_name": upper_text("customer_name"), "_born": F.col("date_of_birth"), "_loaded": F.to_date("loaded_at")})
         known, has_person = F.col("customer_id").isNotNull(), F.col("_name").isNotNull() & F.col("_born").isNotNull()
 
-        # Since when each customer gives its ID to rows of the same person.
-        givers = materialize(lines.filter(known & has_person).groupBy(*PERSON, "customer_id").agg(F.min("_loaded").alias("since")), "givers")
-        new = lines.filter(F.col("batch") == batch).select("customer_id", *PERSON, F.col("_loaded").alias("day")).distinct()
-        through_person = new.drop("customer_id").distinct().join(givers, PERSON).filter("since <= day").select("customer_id", "day")
-        changed = materialize(new.filter(known).select("customer_id", "day").unionByName(through_person).distinct(), "changed")
-
         # Rows without an ID go to the smallest ID that their person had on the day.
-        persons = changed.join(givers, "customer_id").filter("since <= day").select(*PERSON, "day").distinct()
-        owners = persons.join(givers, PERSON).filter("since <= day").groupBy(*PERSON, "day").agg(F.min("customer_id").alias("customer_id"))
-        owners = materialize(owners.join(changed, ["customer_id", "day"], "left_semi"), "owners")
+        owners = materialize(_owners(lines.filter(known & has_person)), "owners")
+        new = lines.filter(F.col("batch") == batch).select("customer_id", *PERSON, F.col("_loaded").alias("day"))
+        now = (F.col("since") <= F.col("day")) & F.coalesce(F.col("day") < F.col("until"), F.lit(True))
+        events = new.select(*PERSON, "day", known.alias("known")).distinct()
+        # A row without an ID changes its owner's holdings; one with an ID, if it takes over the person, those of the owner before, too.
+        held_now = events.join(owners.withColumnRenamed("customer_id", "owner"), PERSON).filter(now)
+        taken = F.col("since") == F.col("day")
+        through_person = held_now.filter(~F.col("known") | taken).select(F.explode(F.array("owner", F.when(taken, F.col("before")))).alias("customer_id"), "day")
+        changed = new.select("customer_id", "day").unionByName(through_person).filter(known)
+        changed = materialize(changed.distinct(), "changed")
+        owned = materialize(changed.join(owners, "customer_id").filter(now).select(*PERSON, "day", "customer_id"), "owned")
 
         # A day's best row per product is all that later days need of it.
         own = lines.filter(known).join(changed.select("customer_id").distinct(), "customer_id", "left_semi")
         own = keep_first(own.drop("batch", *PERSON), ["customer_id", "product_id", "_loaded"], LATEST_ACQUISITION)
-        lent = lines.filter(~known & has_person).join(owners.select(*PERSON).distinct(), PERSON, "left_semi")
+        lent = lines.filter(~known & has_person).join(owned.select(*PERSON).distinct(), PERSON, "left_semi")
         lent = keep_first(lent.drop("batch", "customer_id"), [*PERSON, "product_id", "_loaded"], LATEST_ACQUISITION)
-        held = own.join(changed, "customer_id").unionByName(lent.join(owners, PERSON).drop(*PERSON)).filter("_loaded <= day")
+        held = own.join(changed, "customer_id").unionByName(lent.join(owned, PERSON).drop(*PERSON)).filter("_loaded <= day")
         kept = keep_first(held, ["customer_id", "product_id", "day"], LATEST_ACQUISITION)
         filled = fill_from_group(kept.withColumn("_version", F.struct("customer_id", "day")), "_version", DEMOGRAPHICS)
 

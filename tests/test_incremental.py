@@ -67,6 +67,20 @@ def test_one_call_merges_every_day(spark):
         assert spark_rows(merger.table(day)) == spark_rows(silver_holdings(raw.filter(F.to_date("loaded_at") <= day))), day
 
 
+def test_namesakes_do_not_change_with_each_other(spark):
+    """Made-up customers who share a name and birth date: a new one only changes
+    its own rows, and those of the one who had the rows without an ID."""
+    ids = [5, 7, 3, *range(10, 27)]
+    rows = [_h("P001", f"C{i:09d}", "Ann Lee", "1/1/1990", "App", day, 2) for day, i in enumerate(ids, 1)]
+    rows += [_h("P002", None, "ANN LEE", "1/1/1990", "App", day, 3) for day in (1, 9)]
+    raw = spark.createDataFrame(rows, H_SCHEMA)
+    merger = INC.HoldingsMerge(spark, _root(), raw.schema)
+    merger.merge(raw)
+    for day in _days(raw)[::3]:
+        assert spark_rows(merger.table(day)) == spark_rows(silver_holdings(raw.filter(F.to_date("loaded_at") <= day))), day
+    assert merger.rows.read().select("customer_id", "day").distinct().count() == len(ids) + 2
+
+
 def test_holdings_of_a_year(spark, data_dir):
     raw = spark.read.parquet(os.path.join(data_dir, "sf0.001", "holding_rows.parquet"))
     merger, days = INC.HoldingsMerge(spark, _root(), raw.schema), _days(raw)

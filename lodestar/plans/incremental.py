@@ -186,7 +186,7 @@ class HoldingsMerge:
 
 
 class ContactMerge:
-    """Keeps clean contacts current; only contacts and campaigns that new rows name are visited."""
+    """Keeps clean contacts current; only contacts that new rows name are visited."""
 
     def __init__(self, spark: SparkSession, root: str, raw_schema: T.StructType):
         self.loads = _Loads(spark, os.path.join(root, "loads"))
@@ -194,7 +194,7 @@ class ContactMerge:
 
     def merge(self, raw: DataFrame) -> int:
         """Merge rows that are new; returns the number of the last merge that found any."""
-        batch = self.silver.silver.last_batch() + 1
+        batch = self.silver.kept.last_batch() + 1
         pending = self.loads.pending(raw, batch)
         if pending is None:
             return batch - 1

@@ -96,35 +96,26 @@ def daily_sends(spark: SparkSession, source: str, root: str, files_per_batch: in
 class SilverContacts:
     """Keeps the clean contact table current from arriving raw lines.
 
-    ``kept`` holds, per (customer, campaign), the latest send seen so far
-    (before imputation); ``silver`` holds the finished rows.  A batch only
-    revisits the keys it touches and, since a promotion-type mode can change
-    with any new row, re-imputes every row of the campaigns it touches.
+    ``kept`` holds, per (customer, campaign), the latest send seen so far.  A
+    batch only revisits the contacts it touches.  Missing promotion types are
+    filled when the table is read, since any new row can change a campaign's mode.
     """
 
     def __init__(self, spark: SparkSession, root: str, raw_schema: T.StructType):
-        self.spark = spark
         self.lines = SeenLines(spark, os.path.join(root, "lines"), raw_schema)
-        typed_schema = typed_interactions(spark.createDataFrame([], raw_schema)).schema
-        self.kept = BatchLog(spark, os.path.join(root, "kept"), typed_schema)
-        silver_schema = T.StructType([typed_schema[c] for c in INTERACTION_SILVER_COLUMNS])
-        self.silver = BatchLog(spark, os.path.join(root, "silver"), silver_schema)
+        self.kept = BatchLog(spark, os.path.join(root, "kept"), typed_interactions(spark.createDataFrame([], raw_schema)).schema)
 
-    def update(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Merge one micro-batch; returns the campaigns it touched."""
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge one micro-batch."""
         new = typed_interactions(self.lines.admit(batch, batch_id)).filter(
             F.col("customer_id").isNotNull() & F.col("campaign_id").isNotNull()
         )
-        touched_keys = new.select(*KEYS).distinct()
-        current = self.kept.latest(KEYS, before=batch_id).join(touched_keys, KEYS, "left_semi")
+        current = self.kept.latest(KEYS, before=batch_id).join(new.select(*KEYS).distinct(), KEYS, "left_semi")
         self.kept.write(keep_first(current.unionByName(new), KEYS, LATEST_SEND), batch_id)
-        campaigns = new.select("campaign_id").distinct()
-        rows = self.kept.latest(KEYS).join(campaigns, "campaign_id", "left_semi").select(*INTERACTION_SILVER_COLUMNS)
-        self.silver.write(fill_group_mode(rows, "campaign_id", "promotion_type"), batch_id)
-        return campaigns
 
     def table(self) -> DataFrame:
-        return self.silver.latest(KEYS)
+        contacts = self.kept.latest(KEYS).select(*INTERACTION_SILVER_COLUMNS)
+        return fill_group_mode(contacts, "campaign_id", "promotion_type")
 
 
 def _stored_changes(spark: SparkSession, source: str, root: str, files_per_batch: int | None, also=None) -> BatchLog:

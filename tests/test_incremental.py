@@ -10,7 +10,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from lodestar.plans import incremental as INC
-from lodestar.plans.silver import silver_campaigns, silver_holdings
+from lodestar.plans.silver import silver_campaigns, silver_holdings, silver_interactions
 from lodestar.sources.raw import HOLDING_COLUMNS
 from tests.compare import spark_rows
 
@@ -101,3 +101,18 @@ def test_campaign_merge(spark, data_dir):
     merger.merge(raw)
     for day in days[::10] + days[-1:]:
         assert spark_rows(merger.table(day)) == spark_rows(silver_campaigns(raw.filter(F.to_date("loaded_at") <= day))), day
+
+
+def test_a_contact_merge_stores_only_contacts_that_are_named(spark):
+    """Made-up contacts of one campaign: the third changes how the first one's
+    missing promotion type is filled, but only its own row is stored."""
+    columns = "Customer_ID string, Campaign_ID string, Promotion_Type string, Sent_Date string, Click_Status string, Click_Date string, src_file string, src_line long, loaded_at timestamp_ntz"
+    kinds = [None, "sms", "app", "app"]
+    rows = [(f"C00000000{i}", "CC000001", kind, "3/1/2025", "no", None, f"f{i}", 2, dt.datetime(2025, 1, 4 + i)) for i, kind in enumerate(kinds)]
+    root, raw = _root(), spark.createDataFrame(rows, columns)
+    merger = INC.ContactMerge(spark, root, raw.schema)
+    for part in (raw.filter("src_file < 'f2'"), raw):
+        merger.merge(part)
+        assert spark_rows(merger.table()) == spark_rows(silver_interactions(part))
+    stored = spark.read.option("recursiveFileLookup", True).parquet(root + "/kept")
+    assert stored.count() == 4 and sorted(os.listdir(root)) == ["kept", "lines", "loads"]

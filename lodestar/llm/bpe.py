@@ -4,23 +4,26 @@ from __future__ import annotations
 
 import base64
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lodestar.llm.words import slices
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Distinct pieces whose ids a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 #: Bytes of new pieces that are merged together; a longer piece is merged by itself.
-MERGED_BYTES = 1 << 21
+MERGED_BYTES = 1 << 20
+#: Bytes of texts that are encoded at a time, about.
+ENCODED_BYTES = 1 << 23
 
 
 class RankQueue:
@@ -162,13 +165,16 @@ class _Encoder:
         self.ids, self.bounds = np.empty(0, np.int32), np.zeros(1, np.int64)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *map(self.some, slices(texts, ENCODED_BYTES))])
+
+    def some(self, texts: pa.Array) -> pa.Array:
+        """Ids of a few megabytes of texts.  What is remembered is bounded between them."""
         if len(self.numbers) > REMEMBERED:
             self._forget()
         found = []
-        for some in slices(texts):
-            for text in some.to_pylist():
-                pieces = self.split(text or "")
-                found.append(np.fromiter(map(self.numbers.__getitem__, pieces), np.int32, len(pieces)))
+        for text in texts.to_pylist():
+            pieces = self.split(text or "")
+            found.append(np.fromiter(map(self.numbers.__getitem__, pieces), np.int32, len(pieces)))
         self._merge_new()
         sizes = np.diff(self.bounds)
         ends = np.cumsum([0, *(int(sizes[f].sum()) for f in found)]).astype(np.int32)
@@ -225,6 +231,19 @@ def encoder(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[Column],
     return encode
 
 
+def _token_bytes(ranks: dict[bytes, int]) -> pa.Array:
+    """The bytes of each token, by id."""
+    tokens: list[bytes | None] = [None] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return pa.array(tokens, pa.binary())
+
+
+def _decoded(tokens: pa.Array, ids: pa.Array) -> pa.Array:
+    lists = pc.fill_null(ids, pa.scalar([], ids.type))
+    return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, tokens.take(lists.values)), b"")
+
+
 def decoder(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[Column], Column]:
     """A column function from ids to the bytes that they stand for; null has none."""
     shared = spark.sparkContext.broadcast(ranks)
@@ -233,12 +252,29 @@ def decoder(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[Column],
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
         if not made:
-            tokens: list[bytes | None] = [None] * (max(shared.value.values()) + 1)
-            for token, rank in shared.value.items():
-                tokens[rank] = token
-            made.append(pa.array(tokens, pa.binary()))
-        lists = pc.fill_null(ids, pa.scalar([], ids.type))
-        whole = pa.ListArray.from_arrays(lists.offsets, made[0].take(lists.values))
-        return pc.binary_join(whole, b"")
+            made.append(_token_bytes(shared.value))
+        return _decoded(made[0], ids)
 
     return decode
+
+
+def round_trip(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") -> DataFrame:
+    """``docs`` with two more columns: the ``ids`` of each whole text, as
+    :func:`encoder` gives them, and the bytes that they are ``decoded`` to.
+
+    A text is encoded once for both, and a task holds the results of some
+    megabytes of texts at a time."""
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    added = [T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.BinaryType())]
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, tokens = _held_encoder(shared.value), _token_bytes(shared.value)
+        for batch in batches:
+            at = 0
+            for texts in slices(batch.column(text_col), ENCODED_BYTES):
+                own = batch.slice(at, len(texts))
+                at += len(texts)
+                ids = encoder.some(texts)
+                yield pa.RecordBatch.from_arrays([*own.columns, ids, _decoded(tokens, ids)], [*own.schema.names, "ids", "decoded"])
+
+    return docs.mapInArrow(both, T.StructType([*docs.schema.fields, *added]))

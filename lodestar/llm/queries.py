@@ -58,13 +58,12 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
     """Token ids of each document, and what they decode to."""
     table = bpe.read_ranks(spark, ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    encode, decode = bpe.encoder(spark, table), bpe.decoder(spark, table)
-    ids = _table(spark, folder, "documents").select("doc_id", encode(F.col("text")).alias("ids"))
-    return ids.select(
+    encoded = bpe.round_trip(_table(spark, folder, "documents").select("doc_id", "text"), table)
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

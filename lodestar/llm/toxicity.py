@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm.words import mix, slices, text_bytes
+from lodestar.llm.words import CHUNK_BYTES, mix, slices, text_bytes
 
 #: The kernel compares subsequences of ORDER letters that span at most SPAN; each letter of the span costs DECAY.
 #: Both ends of a word count as letters, so that words of two letters have one. Each weighs
@@ -150,7 +150,7 @@ class ToxicityModel:
         @F.arrow_udf("double")
         def worst(texts: pa.Array) -> pa.Array:
             parts = []
-            for some in slices(texts):
+            for some in slices(texts, CHUNK_BYTES):  # the kernel needs some hundred bytes for each letter
                 edges, data = text_bytes(some)
                 at, margins = word_margins(edges, data, shared.value)
                 top = np.full(len(some), -10.0)

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +57,26 @@ def test_tokens_equal_tiktoken_and_decode(spark, rank_file):
         assert row.ids == library.encode_ordinary(text) and bytes(row.back) == text.encode()
 
 
+def test_many_new_pieces_are_forgotten_within_a_batch(spark, rank_file, monkeypatch):
+    """Made-up words, none of them twice: what a worker remembers must not grow with the batch."""
+    monkeypatch.setattr(bpe, "REMEMBERED", 100)
+    monkeypatch.setattr(bpe, "ENCODED_BYTES", 1000)
+    encoder = bpe._Encoder(bpe.read_ranks(spark, rank_file))
+    texts = [" ".join(f"q{chr(97 + i % 26)}x{i}" for i in range(n, n + 20)) for n in range(0, 4000, 20)]
+    ids = encoder(pa.array([*texts, None]))
+    assert len(encoder.numbers) < 1000
+    tokens = {rank: token for token, rank in encoder.ranks.items()}
+    assert [b"".join(map(tokens.get, own)).decode() for own in ids.to_pylist()] == [*texts, ""]
+
+
+def test_round_trip_keeps_rows_and_equals_encoder_and_decoder(spark, rank_file):
+    ranks = bpe.read_ranks(spark, rank_file)
+    docs = spark.createDataFrame([(1, "a cat's  hat", "en"), (1, None, None), (None, "", "en"), (2, "é漢\n", "fr")], "doc_id int, text string, lang string")
+    got = bpe.round_trip(docs, ranks)
+    want = docs.withColumn("ids", bpe.encoder(spark, ranks)(F.col("text"))).withColumn("decoded", bpe.decoder(spark, ranks)(F.col("ids")))
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
 def test_merging_singly_gives_the_same_tokens(spark, rank_file):
     merger = bpe.Merger(bpe.read_ranks(spark, rank_file))
     rng = random.Random(1)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -21,6 +22,14 @@ def test_dedupe_lines_keeps_earliest_copy(spark):
     assert got == [("a", "f", 2, t1), ("b", "f", 3, t2), ("b", "g", 3, t1)]
 
 
+def test_dedupe_lines_sorts_by_a_hash_before_file_names(spark):
+    rows = [("a", "f", 2, dt.datetime(2025, 1, 1)), ("b", None, 2, dt.datetime(2025, 1, 1)), ("b", None, 2, dt.datetime(2025, 1, 2))]
+    lines = dedupe_lines(spark.createDataFrame(rows, "v string, src_file string, src_line long, loaded_at timestamp_ntz"))
+    sorts = re.findall(r"Sort \[(\w+)#", lines._jdf.queryExecution().executedPlan().toString())
+    assert sorts and "src_file" not in sorts
+    assert sorted(tuple(r)[0] for r in lines.collect()) == ["a", "b"]
+
+
 def test_keep_first_orders_nulls_last_and_ties(spark):
     rows = [("k", None, 5, "f1"), ("k", dt.date(2025, 3, 1), 1, "f2"), ("k", dt.date(2025, 3, 1), 2, "f3"),
             ("k", dt.date(2025, 3, 1), 2, "f0"), ("m", None, 1, "z"), (None, dt.date(2024, 1, 1), 1, "n")]
